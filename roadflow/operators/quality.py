@@ -93,3 +93,30 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
                    F.max("offset").alias("last_offset")))
     return groups.where(F.col("copies") > 1).select(
         "partition", value_text(F.col("value")).alias("value_text"), "copies", "first_offset", "last_offset")
+
+
+# Reference SQL (DuckDB dialect) for the checks, used by the tests.
+VALIDATE_TRAJECTORY_LOG_SQL = """
+SELECT * FROM (
+  SELECT g.*, CASE
+    WHEN g.name IS NULL OR g.dn IS NULL OR g.t IS NULL OR g.link IS NULL OR g.x IS NULL OR g.v IS NULL
+      THEN 'null_field'
+    WHEN g.link NOT IN ('waiting_at_origin_node', 'trip_end') AND l.link IS NULL THEN 'unknown_link'
+    WHEN g.t < 0 THEN 'negative_time'
+    WHEN g.t % 5 <> 0 THEN 'off_grid' END AS reason
+  FROM trajectory_log g LEFT JOIN road_links l ON l.link = g.link) WHERE reason IS NOT NULL
+"""
+
+UNKNOWN_LINK_NAMES_SQL = """
+WITH u AS (
+  SELECT link, COUNT(*) AS rows FROM trajectory_log
+  WHERE link IS NOT NULL AND link NOT IN ('waiting_at_origin_node', 'trip_end')
+    AND link NOT IN (SELECT link FROM road_links) GROUP BY link)
+SELECT u.link, u.rows, l.link AS canonical_link FROM u LEFT JOIN road_links l ON l.link = upper(trim(u.link))
+"""
+
+DUPLICATE_MESSAGE_REPORT_SQL = """
+SELECT partition, decode(value) AS value_text, COUNT(*) AS copies, MIN("offset") AS first_offset,
+       MAX("offset") AS last_offset
+FROM position_messages WHERE value IS NOT NULL GROUP BY partition, value HAVING COUNT(*) > 1
+"""

@@ -111,3 +111,68 @@ def check_bounds(range_start, range_end) -> None:
     """Validate both bounds eagerly (raises before any data is read)."""
     parse_bound(range_start)
     parse_bound(range_end)
+
+
+# Reference SQL (DuckDB dialect) for the default morning-peak range, used by the tests.
+_RANGE = "TIMESTAMPTZ '2026-05-04 07:00:00+00' AND TIMESTAMPTZ '2026-05-04 09:00:00+00'"
+
+TIME_RANGE_SQL = f"""
+SELECT * FROM stored_positions WHERE time BETWEEN {_RANGE}
+"""
+
+LINK_VEHICLE_TOTALS_SQL = f"""
+SELECT link, CAST(SUM(vcount) AS BIGINT) AS vehicle_count
+FROM stored_link_stats WHERE time BETWEEN {_RANGE} AND link IS NOT NULL GROUP BY link
+"""
+
+LINK_AVG_SPEEDS_SQL = f"""
+SELECT link, AVG(vspeed) AS avg_speed, COUNT(vspeed) AS samples
+FROM stored_link_stats WHERE time BETWEEN {_RANGE} AND link IS NOT NULL GROUP BY link
+"""
+
+LEAST_USED_LINKS_SQL = f"""
+WITH t AS ({LINK_VEHICLE_TOTALS_SQL})
+SELECT * FROM t WHERE vehicle_count = (SELECT MIN(vehicle_count) FROM t)
+"""
+
+FASTEST_LINKS_SQL = f"""
+WITH s AS (
+  SELECT link, AVG(vspeed) AS avg_speed FROM stored_link_stats
+  WHERE time BETWEEN {_RANGE} AND link IS NOT NULL AND vspeed IS NOT NULL AND NOT isnan(vspeed)
+  GROUP BY link)
+SELECT * FROM s WHERE round(avg_speed, 9) = (SELECT MAX(round(avg_speed, 9)) FROM s)
+"""
+
+ROUTE_DISTANCES_SQL = f"""
+WITH r AS (
+  SELECT * FROM stored_positions
+  WHERE time BETWEEN {_RANGE} AND name IS NOT NULL AND link IS NOT NULL),
+last AS (
+  SELECT name, arg_max(position, (time, position)) AS last_position
+  FROM r WHERE position IS NOT NULL GROUP BY name)
+SELECT r.name AS vehicle_id, COUNT(DISTINCT link) AS distinct_links, ANY_VALUE(last.last_position) AS last_position,
+       COUNT(DISTINCT link) * 500 - (500 - ANY_VALUE(last.last_position)) AS total_distance
+FROM r LEFT JOIN last USING (name) GROUP BY r.name
+"""
+
+LONGEST_ROUTES_SQL = f"""
+WITH d AS ({ROUTE_DISTANCES_SQL})
+SELECT vehicle_id, total_distance FROM d WHERE total_distance = (SELECT MAX(total_distance) FROM d)
+"""
+
+ROUTE_DISTANCES_BY_LENGTH_SQL = f"""
+WITH r AS (
+  SELECT * FROM stored_positions
+  WHERE time BETWEEN {_RANGE} AND name IS NOT NULL AND link IS NOT NULL),
+lens AS (
+  SELECT DISTINCT r.name, r.link, COALESCE(l.length, 500) AS len
+  FROM r LEFT JOIN road_links l ON l.link = r.link),
+last AS (
+  SELECT name, arg_max(struct_pack(link := link, position := position), (time, position)) AS lr
+  FROM r WHERE position IS NOT NULL GROUP BY name)
+SELECT s.name AS vehicle_id, last.lr.link AS last_link,
+       s.total - (COALESCE(l.length, 500) - last.lr.position) AS total_distance
+FROM (SELECT name, SUM(len) AS total FROM lens GROUP BY name) s
+LEFT JOIN last USING (name)
+LEFT JOIN road_links l ON l.link = last.lr.link
+"""

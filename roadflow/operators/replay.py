@@ -107,3 +107,38 @@ def log_link_stats(log: DataFrame, start: datetime = LOG_START, step: float = sc
     rows = log.where(on_grid(F.col("t"), step) & not_sentinel(F.col("link")))
     return (rows.groupBy("link", log_time(F.col("t"), start).alias("time"))
             .agg(F.count("name").alias("vcount"), F.avg("v").alias("vspeed")))
+
+
+# Reference SQL (DuckDB dialect) for the log jobs, used by the tests.
+_NOT_SENTINEL = "(link IS NULL OR link NOT IN ('waiting_at_origin_node', 'trip_end'))"
+
+TICK_SLICE_SQL = "SELECT * FROM trajectory_log WHERE t = 28800"
+
+LOG_HEAD_SQL = """
+SELECT * FROM trajectory_log
+ORDER BY t NULLS FIRST, name NULLS FIRST, link NULLS FIRST, x NULLS FIRST, v NULLS FIRST, s NULLS FIRST,
+         dn NULLS FIRST, orig NULLS FIRST, dest NULLS FIRST
+LIMIT 20
+"""
+
+LOG_ROWS_SQL = "SELECT * FROM trajectory_log"
+
+LOG_TO_POSITIONS_SQL = f"""
+SELECT name, dn, orig AS origin, dest AS destination,
+       TIMESTAMP '2026-05-04 00:00:00' + to_seconds(CAST(floor(t) AS BIGINT)) AS time,
+       link, x AS position, s AS spacing, v AS speed
+FROM trajectory_log WHERE {_NOT_SENTINEL}
+"""
+
+LOG_LINK_STATS_SQL = f"""
+SELECT link, TIMESTAMP '2026-05-04 00:00:00' + to_seconds(CAST(floor(t) AS BIGINT)) AS time,
+       COUNT(name) AS vcount, AVG(v) AS vspeed
+FROM trajectory_log WHERE t >= 0 AND t % 5 = 0 AND {_NOT_SENTINEL} GROUP BY 1, 2
+"""
+
+REPLAY_IDLE_CUTOFF_SQL = f"""
+WITH grid AS (SELECT * FROM trajectory_log WHERE t >= 0 AND t % 5 = 0),
+ticks AS (SELECT t, COALESCE(lag(t) OVER (ORDER BY t), -5) AS prev FROM (SELECT DISTINCT t FROM grid)),
+cut AS (SELECT MIN(t) AS c FROM ticks WHERE t - prev > 30)
+SELECT grid.* FROM grid, cut WHERE (cut.c IS NULL OR grid.t < cut.c) AND {_NOT_SENTINEL}
+"""

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow import schemas
-from roadflow.operators.trips import link_visits, on_link, ordered_rows
+from roadflow.operators.trips import (CLEAN_LOG_CTE, TRIPS_CTE, VISIT_ROWS_CTE, link_visits, on_link,
+                                     ordered_rows)
 
 
 def _w(dn: str = "dn") -> Column:
@@ -29,7 +30,7 @@ def _weighted_std(value: Column, weight: Column) -> Column:
     wt = F.when(total != 0, total)
     mean = F.try_divide(F.sum(value * weight), wt)
     second = F.try_divide(F.sum(value * value * weight), wt)
-    return F.sqrt(F.greatest(second - mean * mean, F.lit(0.0)))
+    return F.when(mean.isNotNull(), F.sqrt(F.greatest(second - mean * mean, F.lit(0.0))))
 
 
 def network_summary(trips: DataFrame) -> DataFrame:
@@ -175,3 +176,90 @@ def sampled_traces(clean: DataFrame, links: DataFrame, ratio: float = 0.3, lengt
     return rows.select("name", "t", "link", "map_x", "map_y",
                        F.collect_list("map_x").over(trail).alias("trace_x"),
                        F.collect_list("map_y").over(trail).alias("trace_y"))
+
+
+# Reference SQL (DuckDB dialect) for the reports, used by the tests.
+
+NETWORK_SUMMARY_SQL = "WITH " + TRIPS_CTE + """
+SELECT CAST(COALESCE(SUM(COALESCE(dn, 0)), 0) AS BIGINT) AS total_trips,
+       CAST(COALESCE(SUM(CASE WHEN completed THEN COALESCE(dn, 0) END), 0) AS BIGINT) AS completed_trips,
+       SUM(CASE WHEN completed THEN COALESCE(dn, 0) * travel_time END) AS total_travel_time,
+       SUM(CASE WHEN completed THEN COALESCE(dn, 0) * travel_time END)
+         / NULLIF(SUM(CASE WHEN completed THEN COALESCE(dn, 0) END), 0) AS mean_travel_time,
+       SUM(CASE WHEN completed AND delay IS NOT NULL THEN COALESCE(dn, 0) * delay END) AS total_delay,
+       SUM(CASE WHEN completed AND delay IS NOT NULL THEN COALESCE(dn, 0) * delay END)
+         / NULLIF(SUM(CASE WHEN completed AND delay IS NOT NULL THEN COALESCE(dn, 0) END), 0) AS mean_delay
+FROM trips
+"""
+
+LINK_SUMMARY_SQL = "WITH " + VISIT_ROWS_CTE + """,
+agg AS (
+  SELECT link, SUM(CASE WHEN exit_t IS NOT NULL THEN COALESCE(dn, 0) END) AS vol,
+         SUM(CASE WHEN exit_t IS NULL THEN COALESCE(dn, 0) END) AS remain,
+         SUM(CASE WHEN exit_t IS NOT NULL THEN COALESCE(dn, 0) * travel_time END)
+           / NULLIF(SUM(CASE WHEN exit_t IS NOT NULL THEN COALESCE(dn, 0) END), 0) AS m,
+         SUM(CASE WHEN exit_t IS NOT NULL THEN COALESCE(dn, 0) * travel_time * travel_time END)
+           / NULLIF(SUM(CASE WHEN exit_t IS NOT NULL THEN COALESCE(dn, 0) END), 0) AS m2
+  FROM visits GROUP BY link)
+SELECT l.link, CAST(COALESCE(vol, 0) AS BIGINT) AS traffic_volume, CAST(COALESCE(remain, 0) AS BIGINT) AS vehicles_remain,
+       l.length / l.free_flow_speed AS free_flow_time, m AS mean_travel_time,
+       CASE WHEN m IS NOT NULL THEN sqrt(greatest(m2 - m * m, 0)) END AS std_travel_time
+FROM road_links l LEFT JOIN agg USING (link)
+"""
+
+LINK_DEMAND_SQL = """
+SELECT link, traffic_volume, vehicles_remain, (traffic_volume + vehicles_remain) / 3600.0 AS av_demand,
+       CAST(20 AS INT) AS signal_time
+FROM (""" + LINK_SUMMARY_SQL + ")"
+
+LINK_TRAFFIC_STATE_SQL = "WITH " + CLEAN_LOG_CTE + """
+SELECT link, floor(t / 120) * 120.0 AS t_start, floor(x / 100) * 100.0 AS x_start,
+       SUM(dn * 5.0) / 12000.0 AS density, SUM(dn * v * 5.0) / 12000.0 AS flow,
+       SUM(dn * v * 5.0) / SUM(dn * 5.0) AS speed
+FROM clean WHERE link NOT IN ('waiting_at_origin_node', 'trip_end') AND x IS NOT NULL AND v IS NOT NULL
+  AND dn IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+OD_SUMMARY_SQL = "WITH " + TRIPS_CTE + """
+SELECT orig, dest, CAST(COALESCE(SUM(COALESCE(dn, 0)), 0) AS BIGINT) AS total_trips,
+       CAST(COALESCE(SUM(CASE WHEN completed THEN COALESCE(dn, 0) END), 0) AS BIGINT) AS completed_trips,
+       SUM(COALESCE(dn, 0) * free_flow_time)
+         / NULLIF(SUM(CASE WHEN free_flow_time IS NOT NULL THEN COALESCE(dn, 0) END), 0) AS mean_free_flow_time,
+       SUM(CASE WHEN completed THEN COALESCE(dn, 0) * travel_time END)
+         / NULLIF(SUM(CASE WHEN completed THEN COALESCE(dn, 0) END), 0) AS mean_travel_time,
+       CASE WHEN SUM(CASE WHEN completed THEN COALESCE(dn, 0) END) <> 0 THEN
+       sqrt(greatest(SUM(CASE WHEN completed THEN COALESCE(dn, 0) * travel_time * travel_time END)
+         / NULLIF(SUM(CASE WHEN completed THEN COALESCE(dn, 0) END), 0)
+         - power(SUM(CASE WHEN completed THEN COALESCE(dn, 0) * travel_time END)
+         / NULLIF(SUM(CASE WHEN completed THEN COALESCE(dn, 0) END), 0), 2), 0)) END AS std_travel_time
+FROM trips GROUP BY orig, dest
+"""
+
+VEHICLE_LOG_SQL = "WITH " + VISIT_ROWS_CTE + """
+SELECT name, t, link, v, x, CAST(visit_no AS INT) AS visit_no FROM visit_rows WHERE visit_no IS NOT NULL
+"""
+
+NETWORK_FRAMES_SQL = "WITH " + CLEAN_LOG_CTE + """,
+frames AS (SELECT DISTINCT t FROM clean WHERE t % 60 = 0),
+s AS (SELECT t, link, SUM(COALESCE(dn, 0)) AS veh,
+             SUM(CASE WHEN v IS NOT NULL THEN COALESCE(dn, 0) * v END) AS vw,
+             SUM(CASE WHEN v IS NOT NULL THEN COALESCE(dn, 0) END) AS w
+      FROM clean WHERE link NOT IN ('waiting_at_origin_node', 'trip_end') AND t % 60 = 0 GROUP BY t, link)
+SELECT f.t, l.link, CAST(COALESCE(veh, 0) AS BIGINT) AS vehicles, COALESCE(veh, 0) / l.length AS density,
+       vw / NULLIF(w, 0) AS mean_speed
+FROM frames f CROSS JOIN road_links l LEFT JOIN s ON s.t = f.t AND s.link = l.link
+"""
+
+SAMPLED_TRACES_SQL = "WITH " + CLEAN_LOG_CTE + """,
+r AS (
+  SELECT c.name, c.t, c.link, c.x, c.v, l.x0 + (l.x1 - l.x0) * c.x / l.length AS map_x,
+         l.y0 + (l.y1 - l.y0) * c.x / l.length AS map_y
+  FROM clean c JOIN road_links l ON l.link = c.link
+  WHERE c.x IS NOT NULL
+    AND (((CAST(c.name AS HUGEINT) * 2654435761) % 4294967296) + 4294967296) % 4294967296
+        < 0.3 * 4294967296)
+SELECT name, t, link, map_x, map_y,
+       list(map_x) OVER w AS trace_x, list(map_y) OVER w AS trace_y
+FROM r WINDOW w AS (PARTITION BY name ORDER BY t, link, x, v ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""

@@ -167,3 +167,94 @@ def approx_distinct_platoons(positions: DataFrame, rsd: float = 0.01) -> DataFra
     rows = positions.where(F.col("link").isNotNull() & F.col("time").isNotNull() & F.col("name").isNotNull())
     return rows.groupBy("link", F.date_trunc("hour", "time").alias("hour")).agg(
         F.approx_count_distinct("name", rsd).cast("bigint").alias("est_platoons"))
+
+
+# Reference SQL (DuckDB dialect) for the store jobs, used by the tests.
+LINK_STATS_SQL = """
+SELECT link, time, COUNT(name) AS vcount, AVG(speed) AS vspeed
+FROM stored_positions WHERE time IS NOT NULL GROUP BY link, time
+"""
+
+DEDUPE_STORED_POSITIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY name, time ORDER BY _id) AS rn
+  FROM stored_positions WHERE name IS NOT NULL AND time IS NOT NULL) WHERE rn = 1
+"""
+
+UPSERT_LINK_STATS_SQL = """
+WITH d AS (SELECT DISTINCT link, time, vcount, vspeed FROM stored_link_stats WHERE link IS NOT NULL)
+SELECT link, time, CAST(SUM(vcount) AS BIGINT) AS vcount,
+       SUM(CASE WHEN vspeed IS NOT NULL THEN vcount * vspeed END)
+         / NULLIF(SUM(CASE WHEN vspeed IS NOT NULL THEN vcount END), 0) AS vspeed
+FROM d GROUP BY link, time
+"""
+
+PLATOON_LATEST_STATE_SQL = """
+SELECT name, r.time, r.link, r.position, r.speed, observations FROM (
+  SELECT name, arg_max(struct_pack(time := time, link := link, position := position, speed := speed),
+                       (time, position IS NOT NULL, position)) AS r,
+         COUNT(*) AS observations
+  FROM stored_positions WHERE name IS NOT NULL AND time IS NOT NULL GROUP BY name)
+"""
+
+STREAM_BATCH_RECONCILE_SQL = """
+WITH s AS (SELECT link, time, CAST(SUM(vcount) AS BIGINT) AS stored_vcount FROM stored_link_stats
+           WHERE link IS NOT NULL GROUP BY link, time),
+     b AS (SELECT link, time, COUNT(name) AS batch_vcount FROM stored_positions
+           WHERE link IS NOT NULL AND time IS NOT NULL GROUP BY link, time)
+SELECT COALESCE(s.link, b.link) AS link, COALESCE(s.time, b.time) AS time, stored_vcount, batch_vcount,
+       CASE WHEN stored_vcount IS NULL THEN 'missing_in_store' WHEN batch_vcount IS NULL THEN 'missing_in_raw'
+            WHEN stored_vcount <> batch_vcount THEN 'count_differs' ELSE 'match' END AS status
+FROM s FULL OUTER JOIN b ON s.link = b.link AND s.time = b.time
+"""
+
+POSITION_GAPS_SQL = """
+WITH p AS (SELECT name, MIN(time) AS first_time, MAX(time) AS last_time,
+                  COUNT(DISTINCT CASE WHEN epoch_us(time) % 5000000 = 0 THEN time END) AS observed_ticks
+           FROM stored_positions WHERE name IS NOT NULL AND time IS NOT NULL GROUP BY name)
+SELECT *, expected_ticks - observed_ticks AS missing_ticks FROM (
+  SELECT name, first_time, last_time, observed_ticks,
+         CAST(floor((epoch_us(last_time) - epoch_us(first_time)) / 1e6 / 5 + 1) AS BIGINT) AS expected_ticks
+  FROM p) WHERE expected_ticks - observed_ticks > 0
+"""
+
+SPEED_OUTLIERS_SQL = """
+WITH r AS (SELECT * FROM stored_link_stats WHERE link IS NOT NULL AND vspeed IS NOT NULL),
+m AS (SELECT link, AVG(vspeed) AS link_mean, STDDEV_POP(vspeed) AS link_std FROM r GROUP BY link)
+SELECT _id, link, time, vspeed, link_mean, link_std FROM r JOIN m USING (link)
+WHERE link_std > 0 AND abs(vspeed - link_mean) > 3 * link_std
+"""
+
+SPEEDING_OBSERVATIONS_SQL = """
+SELECT p._id, p.name, p.link, p.time, p.speed, l.free_flow_speed, p.speed - l.free_flow_speed AS excess
+FROM stored_positions p JOIN road_links l ON l.link = p.link
+WHERE p.speed IS NOT NULL AND p.speed > l.free_flow_speed
+"""
+
+HOURLY_LINK_REPORT_SQL = """
+SELECT p.link, date_trunc('hour', p.time) AS hour, COUNT(p.name) AS observations,
+       COUNT(DISTINCT p.name) AS platoons, AVG(p.speed) AS mean_speed,
+       AVG(p.speed) / ANY_VALUE(l.free_flow_speed) AS free_flow_ratio
+FROM stored_positions p LEFT JOIN road_links l ON l.link = p.link
+WHERE p.link IS NOT NULL AND p.time IS NOT NULL GROUP BY p.link, date_trunc('hour', p.time)
+"""
+
+BUSIEST_LINKS_PER_HOUR_SQL = """
+SELECT * FROM (
+  SELECT hour, link, observations, CAST(rank() OVER (PARTITION BY hour ORDER BY observations DESC) AS INT) AS rank
+  FROM (SELECT date_trunc('hour', time) AS hour, link, COUNT(*) AS observations FROM stored_positions
+        WHERE link IS NOT NULL AND time IS NOT NULL AND name IS NOT NULL GROUP BY 1, 2)) WHERE rank <= 10
+"""
+
+SLOWEST_LINKS_PER_HOUR_SQL = """
+WITH s AS (SELECT date_trunc('hour', time) AS hour, link, AVG(vspeed) AS avg_speed FROM stored_link_stats
+           WHERE link IS NOT NULL AND vspeed IS NOT NULL GROUP BY 1, 2)
+SELECT * FROM s WHERE round(avg_speed, 9) = (SELECT MIN(round(avg_speed, 9)) FROM s s2 WHERE s2.hour = s.hour)
+"""
+
+LINK_CONGESTION_INDEX_SQL = """
+SELECT s.link, date_trunc('hour', s.time) AS hour, SUM(s.vcount * s.vspeed) / SUM(s.vcount) AS weighted_speed,
+       1 - SUM(s.vcount * s.vspeed) / SUM(s.vcount) / ANY_VALUE(l.free_flow_speed) AS congestion_index
+FROM stored_link_stats s JOIN road_links l ON l.link = s.link
+WHERE s.vspeed IS NOT NULL GROUP BY 1, 2 HAVING SUM(s.vcount) > 0
+"""

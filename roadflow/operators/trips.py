@@ -119,3 +119,48 @@ def trip_table(clean: DataFrame, links: DataFrame) -> DataFrame:
         travel.alias("travel_time"),
         free_flow.alias("free_flow_time"),
         (travel - free_flow).alias("delay"))
+
+
+# Reference SQL (DuckDB dialect) for visits and trips, used by the tests.
+CLEAN_LOG_CTE = "clean AS (SELECT DISTINCT * FROM trajectory_log WHERE link IS NOT NULL)"
+_ONLINK = "({c} IS NOT NULL AND {c} NOT IN ('waiting_at_origin_node', 'trip_end'))"
+VISIT_ROWS_CTE = CLEAN_LOG_CTE + """,
+ordered AS (
+  SELECT *, """ + _ONLINK.format(c="link") + """ AS onl,
+         lag(link) OVER w AS pl, lead(link) OVER w AS nl, lead(t) OVER w AS next_t,
+         MAX(dn) OVER (PARTITION BY name) AS pdn, row_number() OVER w AS rn
+  FROM clean
+  WINDOW w AS (PARTITION BY name ORDER BY t,
+               CASE link WHEN 'waiting_at_origin_node' THEN 0 WHEN 'trip_end' THEN 2 ELSE 1 END, link, x, v)),
+marked AS (
+  SELECT *, CASE WHEN onl AND NOT (""" + _ONLINK.format(c="pl") + """ AND pl = link) THEN 1 ELSE 0 END AS st,
+         onl AND NOT (""" + _ONLINK.format(c="nl") + """ AND nl = link) AS run_end
+  FROM ordered),
+visit_rows AS (
+  SELECT *, CASE WHEN onl THEN SUM(st) OVER (PARTITION BY name ORDER BY rn ROWS UNBOUNDED PRECEDING) END
+         AS visit_no FROM marked),
+visits AS (
+  SELECT name, CAST(visit_no AS INT) AS visit_no, ANY_VALUE(link) AS link, MIN(t) AS entry_t,
+         MAX(CASE WHEN run_end THEN next_t END) AS exit_t,
+         MAX(CASE WHEN run_end THEN next_t END) - MIN(t) AS travel_time, MAX(pdn) AS dn
+  FROM visit_rows WHERE visit_no IS NOT NULL GROUP BY name, visit_no)"""
+
+LINK_VISITS_SQL = "WITH " + VISIT_ROWS_CTE + "\nSELECT * FROM visits"
+
+TRIPS_CTE = VISIT_ROWS_CTE + """,
+trip_rows AS (
+  SELECT name, MIN(orig) AS orig, MIN(dest) AS dest, MAX(dn) AS dn, MIN(t) AS departure_t,
+         BOOL_OR(link = 'trip_end') AS completed, MIN(CASE WHEN link = 'trip_end' THEN t END) AS arrival_t
+  FROM clean GROUP BY name),
+free AS (
+  SELECT v.name, COUNT(*) FILTER (WHERE l.link IS NULL) AS unmatched, SUM(l.length / l.free_flow_speed) AS fft
+  FROM visits v LEFT JOIN road_links l ON l.link = v.link GROUP BY v.name),
+trips AS (
+  SELECT name, orig, dest, dn, departure_t, arrival_t, completed,
+         CASE WHEN completed THEN arrival_t - departure_t END AS travel_time,
+         CASE WHEN f.name IS NULL THEN 0.0 WHEN unmatched > 0 THEN NULL ELSE fft END AS free_flow_time,
+         CASE WHEN completed THEN arrival_t - departure_t END
+           - CASE WHEN f.name IS NULL THEN 0.0 WHEN unmatched > 0 THEN NULL ELSE fft END AS delay
+  FROM trip_rows LEFT JOIN free f USING (name))"""
+
+TRIP_TABLE_SQL = "WITH " + TRIPS_CTE + "\nSELECT * FROM trips"

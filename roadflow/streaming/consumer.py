@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadflow import schemas
 from roadflow.functions.codec import decode_messages, result_message
+from roadflow.operators.messages import DECODED_CTE
 
 
 def decoded(messages: DataFrame, *keep: str) -> DataFrame:
@@ -137,3 +138,75 @@ def arrival_monitor(messages: DataFrame, width: str = "1 minute",
            .groupBy(F.window("timestamp", width).alias("w"))
            .agg(F.count(F.lit(1)).alias("messages"), F.count_if(all_null).alias("undecodable")))
     return agg.select(F.col("w.start").alias("window_start"), "messages", "undecodable")
+
+
+# Reference SQL (DuckDB dialect) for the final state of the streaming jobs after the
+# whole topic arrives as one micro-batch followed by one batch without data.
+_TIMED = "WITH " + DECODED_CTE + """,
+timed AS (SELECT * FROM decoded WHERE time IS NOT NULL),
+horizon AS (SELECT MAX(time) - INTERVAL 10 SECOND AS wm FROM timed)"""
+
+STREAM_LINK_STATS_SQL = _TIMED + """
+SELECT link, time, COUNT(name) AS vcount, AVG(speed) AS vspeed
+FROM timed, horizon WHERE time <= wm GROUP BY link, time
+"""
+
+STREAM_RAW_SINK_SQL = "WITH " + DECODED_CTE + """
+SELECT name, dn, origin, destination, time, link, position, spacing, speed FROM decoded
+"""
+
+STREAM_WINDOWED_LINK_COUNTS_SQL = _TIMED + """
+SELECT link, time_bucket(INTERVAL 1 MINUTE, time) AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, time) + INTERVAL 1 MINUTE AS window_end,
+       COUNT(name) AS observations, AVG(speed) AS mean_speed
+FROM timed, horizon GROUP BY 1, 2, 3 HAVING ANY_VALUE(wm) >= window_end
+"""
+
+STREAM_SLIDING_LINK_SPEED_SQL = _TIMED + """,
+w AS (SELECT *, time_bucket(INTERVAL 1 MINUTE, time) - INTERVAL 1 MINUTE * k AS window_start
+      FROM timed, range(0, 5) r(k))
+SELECT link, window_start, COUNT(name) AS observations, AVG(speed) AS mean_speed
+FROM w, horizon GROUP BY 1, 2 HAVING ANY_VALUE(wm) >= window_start + INTERVAL 5 MINUTE
+"""
+
+STREAM_PLATOON_SESSIONS_SQL = _TIMED + """,
+g AS (SELECT *, CASE WHEN lag(time) OVER w IS NULL OR time - lag(time) OVER w >= INTERVAL 60 SECOND
+                     THEN 1 ELSE 0 END AS brk
+      FROM timed WHERE name IS NOT NULL WINDOW w AS (PARTITION BY name ORDER BY time)),
+s AS (SELECT *, SUM(brk) OVER (PARTITION BY name ORDER BY time, brk DESC ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT name, MIN(time) AS session_start, MAX(time) + INTERVAL 60 SECOND AS session_end,
+       COUNT(*) AS positions, COUNT(DISTINCT link) AS links
+FROM s, horizon GROUP BY name, sid HAVING MAX(time) + INTERVAL 60 SECOND <= ANY_VALUE(wm)
+"""
+
+STREAM_LINK_ALERTS_SQL = _TIMED + """
+SELECT t.link, time_bucket(INTERVAL 1 MINUTE, t.time) AS window_start, AVG(t.speed) AS mean_speed,
+       ANY_VALUE(l.free_flow_speed) AS free_flow_speed, COUNT(t.speed) AS observations
+FROM timed t JOIN road_links l ON l.link = t.link, horizon
+GROUP BY 1, 2
+HAVING window_start + INTERVAL 1 MINUTE <= ANY_VALUE(wm) AND COUNT(t.speed) >= 3
+   AND AVG(t.speed) < 0.3 * ANY_VALUE(l.free_flow_speed)
+"""
+
+STREAM_LINK_ENRICHMENT_SQL = "WITH " + DECODED_CTE + """
+SELECT d.name, d.dn, d.origin, d.destination, d.time, d.link, d.position, d.spacing, d.speed,
+       l.length, l.free_flow_speed, d.position / l.length AS share
+FROM decoded d JOIN road_links l ON l.link = d.link
+"""
+
+STREAM_ARRIVAL_MONITOR_SQL = "WITH " + DECODED_CTE + """,
+h AS (SELECT MAX(timestamp) - INTERVAL 10 SECOND AS wm FROM decoded)
+SELECT time_bucket(INTERVAL 1 MINUTE, timestamp) AS window_start, COUNT(*) AS messages,
+       COUNT(*) FILTER (WHERE name IS NULL AND dn IS NULL AND origin IS NULL AND destination IS NULL
+                        AND time IS NULL AND link IS NULL AND position IS NULL AND spacing IS NULL
+                        AND speed IS NULL) AS undecodable
+FROM decoded, h GROUP BY 1 HAVING window_start + INTERVAL 1 MINUTE <= ANY_VALUE(wm)
+"""
+
+STREAM_PLATOON_STATE_SQL = "WITH " + DECODED_CTE + """
+SELECT name, r.time, r.link, r.position, r.speed, messages FROM (
+  SELECT name, arg_max(struct_pack(time := time, link := link, position := position, speed := speed),
+                       (time, position IS NOT NULL, position, timestamp, partition, "offset")) AS r,
+         COUNT(*) AS messages
+  FROM decoded WHERE time IS NOT NULL AND name IS NOT NULL GROUP BY name)
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.codec import decode_messages
+from roadflow.operators.messages import DECODED_CTE
 from roadflow.functions.ordering import prefix_max_before, range_ordered
 
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
@@ -44,3 +45,23 @@ def stats_without_late(audited: DataFrame, delay_seconds: int = 10) -> DataFrame
     rows = rows.join(F.broadcast(latest),
                      F.col("time") <= F.timestamp_add("SECOND", F.lit(-delay_seconds), F.col("_t")))
     return rows.groupBy("link", "time").agg(F.count("name").alias("vcount"), F.avg("speed").alias("vspeed"))
+
+
+# Reference SQL (DuckDB dialect): the watermark each message meets when every message
+# is its own micro-batch, and the statistics without the late ones.
+_AUDIT = "WITH " + DECODED_CTE + """,
+audit AS (
+  SELECT *, MAX(time) OVER (ORDER BY timestamp, partition, "offset"
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) - INTERVAL 10 SECOND AS watermark
+  FROM decoded),
+marked AS (SELECT *, COALESCE(time IS NOT NULL AND time <= watermark, false) AS late FROM audit)"""
+
+STREAM_LATE_DATA_SQL = _AUDIT + """
+SELECT partition, "offset", name, link, time, watermark FROM marked WHERE late
+"""
+
+STREAM_STATS_EXCLUDING_LATE_SQL = _AUDIT + """
+SELECT link, time, COUNT(name) AS vcount, AVG(speed) AS vspeed FROM marked
+WHERE NOT late AND time IS NOT NULL AND time <= (SELECT MAX(time) FROM decoded) - INTERVAL 10 SECOND
+GROUP BY link, time
+"""
