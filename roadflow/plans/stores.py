@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.functions.codec import result_message
 from roadflow.operators import rangeq, stores
 from roadflow.session import dimension, work_dir
 from roadflow.sources import keyed, tables
@@ -157,3 +158,8 @@ def approx_link_speed_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 def approx_distinct_platoons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stores.approx_distinct_platoons(tables.read_stored_positions(spark, tables_dir))
+
+
+def result_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored link statistics as keyed JSON result messages, one per stored document."""
+    return result_message(tables.read_stored_link_stats(spark, tables_dir))
