@@ -21,17 +21,21 @@ def parse_message_time(text: Column) -> Column:
     return F.try_to_timestamp(text, F.lit(schemas.MESSAGE_TIME_FORMAT))
 
 
-def decode_columns(text: Column) -> list[Column]:
-    """Typed position columns from JSON text.
+def decode_struct(text: Column) -> Column:
+    """JSON text parsed into the position wire struct (time still text).
 
     A field that is absent or of the wrong JSON type is null (a quoted or fractional
     number for an integer field), text that is not a JSON object gives all nulls,
     unknown fields are ignored.
     """
-    parsed = F.from_json(text, schemas.POSITION_JSON)
+    return F.from_json(text, schemas.POSITION_JSON)
+
+
+def typed_fields(parsed: str) -> list[Column]:
+    """Typed position columns from a parsed-struct column named ``parsed``."""
     cols = []
     for field in schemas.POSITION_JSON.fields:
-        c = parsed[field.name]
+        c = F.col(f"{parsed}.{field.name}")
         if field.name == "time":
             c = parse_message_time(c)
         cols.append(c.alias(field.name))
@@ -42,8 +46,11 @@ def decode_messages(messages: DataFrame, *keep: str) -> DataFrame:
     """Decode a topic DataFrame (with a binary ``value``) into position rows.
 
     ``keep`` names topic columns (partition, offset, timestamp, ...) to carry along.
+    The JSON is parsed once per message into a struct column and then expanded;
+    referencing the parser once per field would parse every message nine times.
     """
-    return messages.select(*decode_columns(value_text(F.col("value"))), *keep)
+    parsed = messages.select(decode_struct(value_text(F.col("value"))).alias("_pos"), *keep)
+    return parsed.select(*typed_fields("_pos"), *keep)
 
 
 def position_time_text(time: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow import schemas
-from roadflow.functions.codec import decode_columns, parse_message_time, value_text
+from roadflow.functions.codec import decode_struct, parse_message_time, typed_fields, value_text
 
 # Reasons a trajectory log row fails validation, in the order they are checked.
 LOG_REASONS = ("null_field", "unknown_link", "negative_time", "off_grid")
@@ -46,28 +46,32 @@ def unknown_link_names(log: DataFrame, links: DataFrame) -> DataFrame:
     return canon.select("link", "rows", F.col("_net").alias("canonical_link"))
 
 
-def _variant_type(v: Column, field: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
+_FIELDS = _INTEGER_FIELDS + _NUMBER_FIELDS + _TEXT_FIELDS
 
 
-def message_reason(text: Column) -> Column:
-    """First failed check of a message's text, or null when it decodes cleanly."""
-    v = F.try_parse_json(text)
-    is_object = F.json_object_keys(text).isNotNull()
+def variant_types(v: Column) -> list[Column]:
+    """The JSON type of the whole message and of each position field (``_t_<field>``)."""
+    return [F.schema_of_variant(v).alias("_t_message")] + [
+        F.schema_of_variant(F.variant_get(v, f"$.{f}", "variant")).alias(f"_t_{f}") for f in _FIELDS]
+
+
+def message_reason(time_text: Column) -> Column:
+    """First failed check of a message from the type columns of :func:`variant_types`."""
+    is_object = F.coalesce(F.col("_t_message").startswith("OBJECT"), F.lit(False))
     bad_type = F.lit(False)
     missing = F.lit(False)
-    for f in _INTEGER_FIELDS + _NUMBER_FIELDS + _TEXT_FIELDS:
-        ty = _variant_type(v, f)
+    for f in _FIELDS:
+        ty = F.col(f"_t_{f}")
         present = ty.isNotNull() & (ty != "VOID")
         if f in _INTEGER_FIELDS:
             ok = ty == "BIGINT"
         elif f in _NUMBER_FIELDS:
-            ok = (ty == "BIGINT") | (ty == "DOUBLE") | (ty == "FLOAT") | ty.startswith("DECIMAL")
+            ok = ty.isin("BIGINT", "DOUBLE", "FLOAT") | ty.startswith("DECIMAL")
         else:
             ok = ty == "STRING"
         bad_type = bad_type | (present & ~ok)
         missing = missing | ~present
-    time_ok = parse_message_time(F.variant_get(v, "$.time", "string")).isNotNull()
+    time_ok = parse_message_time(time_text).isNotNull()
     return (F.when(~is_object, "not_json")
             .when(bad_type, "bad_type")
             .when(missing, "missing_field")
@@ -75,13 +79,20 @@ def message_reason(text: Column) -> Column:
 
 
 def split_messages(messages: DataFrame) -> DataFrame:
-    """Messages with their text, decoded columns and quarantine ``reason`` (null if clean)."""
+    """Messages with their text, decoded columns and quarantine ``reason`` (null if clean).
+
+    The text is parsed once into a variant (for the type checks) and once into the
+    position struct; each parse and each field's type sits in its own projection so
+    nothing is recomputed per check.
+    """
     text = value_text(F.col("value"))
-    return messages.select(
-        "partition", "offset", "timestamp",
-        text.alias("value_text"),
-        message_reason(text).alias("reason"),
-        *decode_columns(text))
+    keep = ["partition", "offset", "timestamp", "value_text"]
+    parsed = messages.select(
+        "partition", "offset", "timestamp", text.alias("value_text"),
+        F.try_parse_json(text).alias("_v"), decode_struct(text).alias("_pos"))
+    typed = parsed.select(*keep, "_pos", F.variant_get("_v", "$.time", "string").alias("_time_text"),
+                          *variant_types(F.col("_v")))
+    return typed.select(*keep, message_reason(F.col("_time_text")).alias("reason"), *typed_fields("_pos"))
 
 
 def duplicate_messages(messages: DataFrame) -> DataFrame:
@@ -120,3 +131,31 @@ SELECT partition, decode(value) AS value_text, COUNT(*) AS copies, MIN("offset")
        MAX("offset") AS last_offset
 FROM position_messages WHERE value IS NOT NULL GROUP BY partition, value HAVING COUNT(*) > 1
 """
+
+
+def _quarantine_sql() -> str:
+    def present(f):
+        return f"(json_type(j, '$.{f}') IS NOT NULL AND json_type(j, '$.{f}') <> 'NULL')"
+    wrong = []
+    for f in _INTEGER_FIELDS:
+        wrong.append(f"({present(f)} AND json_type(j, '$.{f}') NOT IN ('UBIGINT', 'BIGINT'))")
+    for f in _NUMBER_FIELDS:
+        wrong.append(f"({present(f)} AND json_type(j, '$.{f}') NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE'))")
+    for f in _TEXT_FIELDS:
+        wrong.append(f"({present(f)} AND json_type(j, '$.{f}') <> 'VARCHAR')")
+    missing = " OR ".join(f"NOT {present(f)}" for f in _FIELDS)
+    return f"""
+SELECT partition, "offset", reason, value_text FROM (
+  SELECT partition, "offset", value_text, CASE
+    WHEN j IS NULL THEN 'not_json'
+    WHEN {' OR '.join(wrong)} THEN 'bad_type'
+    WHEN {missing} THEN 'missing_field'
+    WHEN try_strptime(json_extract_string(j, '$.time'), '%d/%m/%Y %H:%M:%S') IS NULL THEN 'bad_time' END AS reason
+  FROM (SELECT partition, "offset", decode(value) AS value_text,
+               CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+                    THEN CAST(decode(value) AS JSON) END AS j
+        FROM position_messages)) WHERE reason IS NOT NULL
+"""
+
+
+QUARANTINE_BAD_MESSAGES_SQL = _quarantine_sql()

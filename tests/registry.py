@@ -60,6 +60,7 @@ ORACLES = {
     "topic_backfill": (topic.topic_backfill, messages.TOPIC_BACKFILL_SQL),
     "message_arrival_lag": (topic.message_arrival_lag, messages.MESSAGE_ARRIVAL_LAG_SQL),
     "duplicate_message_report": (topic.duplicate_message_report, quality.DUPLICATE_MESSAGE_REPORT_SQL),
+    "quarantine_bad_messages": (topic.quarantine_bad_messages, quality.QUARANTINE_BAD_MESSAGES_SQL),
     "stream_link_stats": (streams.stream_link_stats, consumer.STREAM_LINK_STATS_SQL),
     "traffic_stream_consumer": (streams.traffic_stream_consumer, consumer.STREAM_LINK_STATS_SQL),
     "stream_stats_upsert": (streams.stream_stats_upsert, consumer.STREAM_LINK_STATS_SQL),
