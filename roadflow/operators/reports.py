@@ -168,10 +168,9 @@ def sampled_traces(clean: DataFrame, links: DataFrame, ratio: float = 0.3, lengt
                        F.col("length").alias("_len"))
     rows = clean.where(sampled(F.col("name"), ratio) & on_link(F.col("link")) & F.col("x").isNotNull())
     rows = rows.join(net, rows["link"] == net["_lk"])
-    frac = F.col("x") / F.col("_len")
     rows = rows.select("name", "t", "link", "x", "v",
-                       (F.col("x0") + (F.col("x1") - F.col("x0")) * frac).alias("map_x"),
-                       (F.col("y0") + (F.col("y1") - F.col("y0")) * frac).alias("map_y"))
+                       (F.col("x0") + (F.col("x1") - F.col("x0")) * F.col("x") / F.col("_len")).alias("map_x"),
+                       (F.col("y0") + (F.col("y1") - F.col("y0")) * F.col("x") / F.col("_len")).alias("map_y"))
     trail = Window.partitionBy("name").orderBy("t", "link", "x", "v").rowsBetween(1 - length, 0)
     return rows.select("name", "t", "link", "map_x", "map_y",
                        F.collect_list("map_x").over(trail).alias("trace_x"),
