@@ -48,13 +48,16 @@ def _kind_order(link: Column) -> Column:
 def ordered_rows(clean: DataFrame) -> DataFrame:
     """Clean log rows with their visit number and the t of the platoon's next row.
 
-    Adds ``visit_no`` (null on sentinel rows), ``next_t``, ``run_end`` (last row of
-    its visit) and ``platoon_dn`` (largest non-null dn of the platoon).
+    Adds ``visit_no`` (null on sentinel rows), ``next_t``, ``visit_start`` and
+    ``run_end`` (first and last row of its visit) and ``platoon_dn`` (largest non-null
+    dn of the platoon).
     """
     link = F.col("link")
-    order = Window.partitionBy("name").orderBy("t", _kind_order(link), "link", "x", "v")
+    # Order by plain columns only, so every window below shares one sort.
+    order = Window.partitionBy("name").orderBy("t", "_kind", "link", "x", "v")
     whole = Window.partitionBy("name")
     rows = (clean
+            .withColumn("_kind", _kind_order(link))
             .withColumn("_on", on_link(link))
             .withColumn("_prev_link", F.lag("link").over(order))
             .withColumn("_next_link", F.lead("link").over(order))
@@ -68,53 +71,54 @@ def ordered_rows(clean: DataFrame) -> DataFrame:
             .withColumn("run_end", F.col("_on") & ~(next_on & (F.col("_next_link") == link)))
             .withColumn("visit_no", F.when(F.col("_on"), F.sum("_start").over(
                 order.rowsBetween(Window.unboundedPreceding, 0))).cast("int")))
-    return rows.drop("_on", "_prev_link", "_next_link", "_start")
+    return (rows.withColumn("visit_start", F.col("_start") == 1)
+            .drop("_kind", "_on", "_prev_link", "_next_link", "_start"))
 
 
 def link_visits(clean: DataFrame) -> DataFrame:
     """One row per visit: name, visit_no, link, entry_t, exit_t, travel_time, dn."""
     rows = ordered_rows(clean).where(F.col("visit_no").isNotNull())
-    # Grouping by (name, visit_no) is satisfied by the platoon partitioning: no shuffle.
-    visits = rows.groupBy("name", "visit_no").agg(
-        F.first("link").alias("link"),
+    # Grouping by (name, visit_no, link) is satisfied by the platoon partitioning: no
+    # shuffle; a visit has one link, and only its last row carries the exit time.
+    visits = rows.groupBy("name", "visit_no", "link").agg(
         F.min("t").alias("entry_t"),
-        F.max(F.when(F.col("run_end"), F.struct(F.lit(1).alias("k"), F.col("next_t").alias("v"))))
-        .alias("_exit"),
+        F.max(F.when(F.col("run_end"), F.col("next_t"))).alias("exit_t"),
         F.max("platoon_dn").alias("dn"))
     return visits.select(
-        "name", "visit_no", "link", "entry_t",
-        F.col("_exit.v").alias("exit_t"),
-        (F.col("_exit.v") - F.col("entry_t")).alias("travel_time"),
+        "name", "visit_no", "link", "entry_t", "exit_t",
+        (F.col("exit_t") - F.col("entry_t")).alias("travel_time"),
         "dn")
 
 
 def trip_table(clean: DataFrame, links: DataFrame) -> DataFrame:
     """One row per platoon trip with travel, free-flow and delay times.
 
-    ``links`` is the (broadcast) network with link, length and free_flow_speed.
+    ``links`` is the (broadcast) network with link, length and free_flow_speed.  Each
+    visit's first row picks up its link's free-flow time through the broadcast join,
+    so the trip aggregate runs on the same platoon partitioning as the visits: the log
+    is shuffled once.
     """
     is_end = F.col("link") == schemas.TRIP_END
-    trips = clean.groupBy("name").agg(
+    fft = links.select(F.col("link").alias("_lk"),
+                       (F.col("length") / F.col("free_flow_speed")).alias("_fft"))
+    rows = ordered_rows(clean)
+    rows = rows.join(fft, (rows["link"] == fft["_lk"]) & rows["visit_start"], "left")
+    trips = rows.groupBy("name").agg(
         F.min("orig").alias("orig"),
         F.min("dest").alias("dest"),
         F.max("dn").alias("dn"),
         F.min("t").alias("departure_t"),
         F.max(is_end).alias("completed"),
-        F.min(F.when(is_end, F.col("t"))).alias("arrival_t"))
-    fft = links.select(F.col("link").alias("_lk"),
-                       (F.col("length") / F.col("free_flow_speed")).alias("_fft"))
-    visits = link_visits(clean).select("name", "link")
-    per_visit = visits.join(fft, visits["link"] == fft["_lk"], "left")
-    free = per_visit.groupBy("name").agg(
-        F.count_if(F.col("_lk").isNull()).alias("_unmatched"),
+        F.min(F.when(is_end, F.col("t"))).alias("arrival_t"),
+        F.count_if(F.col("visit_start")).alias("_visits"),
+        F.count_if(F.col("visit_start") & F.col("_lk").isNull()).alias("_unmatched"),
         F.sum("_fft").alias("_fft_sum"))
-    out = trips.join(free, "name", "left")
     travel = F.when(F.col("completed"), F.col("arrival_t") - F.col("departure_t"))
     # No visit: free-flow time 0.  A visit on a link missing from the network: unknown.
-    free_flow = (F.when(F.col("_unmatched").isNull(), F.lit(0.0))
+    free_flow = (F.when(F.col("_visits") == 0, F.lit(0.0))
                  .when(F.col("_unmatched") > 0, F.lit(None).cast("double"))
                  .otherwise(F.col("_fft_sum")))
-    return out.select(
+    return trips.select(
         "name", "orig", "dest", "dn", "departure_t", "arrival_t", "completed",
         travel.alias("travel_time"),
         free_flow.alias("free_flow_time"),

@@ -28,7 +28,10 @@ def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _positions(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
-    return consumer.decoded(_topic(spark, tables_dir), *keep)
+    # A topic file is one split; spread each micro-batch before parsing its JSON.  A broker
+    # source gets its parallelism from topic partitions (or the minPartitions option).
+    topic_rows = _topic(spark, tables_dir).repartition(spark.sparkContext.defaultParallelism)
+    return consumer.decoded(topic_rows, *keep)
 
 
 def _run(spark: SparkSession, df: DataFrame, job: str, out_dir: str | None,
@@ -100,7 +103,8 @@ def stream_link_enrichment(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def stream_arrival_monitor(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _run(spark, consumer.arrival_monitor(_topic(spark, tables_dir)), "arrival-monitor", out_dir)
+    topic_rows = _topic(spark, tables_dir).repartition(spark.sparkContext.defaultParallelism)
+    return _run(spark, consumer.arrival_monitor(topic_rows), "arrival-monitor", out_dir)
 
 
 def _upsert_sink(target: str):

@@ -62,3 +62,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise an iterative result in the shared checkpoint folder."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when its input yields fewer splits than cores.
+
+    CPU-heavy row work (JSON parsing) right after a scan of few, large Parquet row
+    groups would otherwise run in a handful of tasks.  A large input already has more
+    splits than cores and is returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow import schemas
-from roadflow.session import ensure_utc
+from roadflow.session import ensure_utc, spread
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -34,8 +34,11 @@ def read_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The position topic as read from the broker: key, value bytes and coordinates."""
-    return read_table(spark, tables_dir, "position_messages", schemas.MESSAGES)
+    """The position topic as read from the broker: key, value bytes and coordinates.
+
+    Every job on it parses JSON per message, so the scan is spread over all cores.
+    """
+    return spread(read_table(spark, tables_dir, "position_messages", schemas.MESSAGES))
 
 
 def read_stored_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
