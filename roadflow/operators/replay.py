@@ -72,7 +72,9 @@ def replay(log: DataFrame, start: datetime = LOG_START, step: float = schemas.ST
     """Messages in sending order: on-grid, non-sentinel rows, ordered by tick."""
     rows = log.where(on_grid(F.col("t"), step) & not_sentinel(F.col("link")))
     sent = rows.select(F.col("t").alias("tick"), *_position_cols(start))
-    return sent.select("tick", encode_position(sent).alias("value")).orderBy("tick")
+    # Order within a tick is free; sorting by the message too lets the range partitioner
+    # split a crowded tick over several tasks.
+    return sent.select("tick", encode_position(sent).alias("value")).orderBy("tick", "value")
 
 
 def _position_cols(start: datetime) -> list[Column]:

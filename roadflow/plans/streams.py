@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadflow import schemas
 from roadflow.functions.ordering import range_ordered, with_global_index
+from roadflow.operators.messages import DECODED_CTE
 from roadflow.session import dimension, ensure_utc, work_dir
 from roadflow.sources import keyed, tables
 from roadflow.streaming import consumer, lateness
@@ -190,3 +191,17 @@ def stream_restart(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     run()
     return spark.read.parquet(stats_sink)
 
+
+
+# Reference SQL (DuckDB dialect) for the restarted stream: run 2 drops what is at or
+# before run 1's final watermark; the rest is closed by the final watermark.
+STREAM_RESTART_SQL = "WITH " + DECODED_CTE + """,
+ordered AS (SELECT *, row_number() OVER (ORDER BY timestamp, partition, "offset") AS i,
+                   COUNT(*) OVER () AS n FROM decoded),
+run1 AS (SELECT MAX(time) - INTERVAL 10 SECOND AS wm1 FROM ordered WHERE i <= (n + 1) // 2),
+kept AS (SELECT o.* FROM ordered o, run1
+         WHERE o.time IS NOT NULL AND (o.i <= (o.n + 1) // 2 OR run1.wm1 IS NULL OR o.time > run1.wm1))
+SELECT link, time, COUNT(name) AS vcount, AVG(speed) AS vspeed FROM kept
+WHERE time <= (SELECT MAX(time) FROM decoded) - INTERVAL 10 SECOND
+GROUP BY link, time
+"""

@@ -73,5 +73,6 @@ ORACLES = {
     "stream_arrival_monitor": (streams.stream_arrival_monitor, consumer.STREAM_ARRIVAL_MONITOR_SQL),
     "stream_platoon_state": (streams.stream_platoon_state, consumer.STREAM_PLATOON_STATE_SQL),
     "stream_late_data": (streams.stream_late_data, lateness.STREAM_LATE_DATA_SQL),
+    "stream_restart": (streams.stream_restart, streams.STREAM_RESTART_SQL),
     "stream_stats_excluding_late": (streams.stream_stats_excluding_late, lateness.STREAM_STATS_EXCLUDING_LATE_SQL),
 }
