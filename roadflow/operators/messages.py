@@ -45,7 +45,7 @@ def heavy_hitter_links(messages: DataFrame, share: float = 0.01) -> DataFrame:
             .select("link", "est_count"))
 
 
-# Reference SQL (DuckDB dialect) for decoding and the topic reports, used by the tests.
+# Expected-result SQL (DuckDB dialect) for decoding and the topic reports, used by the tests.
 def _field(name: str, kind: str) -> str:
     path = f"'$.{name}'"
     if kind == "int":

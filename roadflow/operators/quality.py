@@ -106,7 +106,7 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
         "partition", value_text(F.col("value")).alias("value_text"), "copies", "first_offset", "last_offset")
 
 
-# Reference SQL (DuckDB dialect) for the checks, used by the tests.
+# Expected-result SQL (DuckDB dialect) for the checks, used by the tests.
 VALIDATE_TRAJECTORY_LOG_SQL = """
 SELECT * FROM (
   SELECT g.*, CASE

@@ -113,7 +113,7 @@ def check_bounds(range_start, range_end) -> None:
     parse_bound(range_end)
 
 
-# Reference SQL (DuckDB dialect) for the default morning-peak range, used by the tests.
+# Expected-result SQL (DuckDB dialect) for the default morning-peak range, used by the tests.
 _RANGE = "TIMESTAMPTZ '2026-05-04 07:00:00+00' AND TIMESTAMPTZ '2026-05-04 09:00:00+00'"
 
 TIME_RANGE_SQL = f"""

@@ -111,7 +111,7 @@ def log_link_stats(log: DataFrame, start: datetime = LOG_START, step: float = sc
             .agg(F.count("name").alias("vcount"), F.avg("v").alias("vspeed")))
 
 
-# Reference SQL (DuckDB dialect) for the log jobs, used by the tests.
+# Expected-result SQL (DuckDB dialect) for the log jobs, used by the tests.
 _NOT_SENTINEL = "(link IS NULL OR link NOT IN ('waiting_at_origin_node', 'trip_end'))"
 
 TICK_SLICE_SQL = "SELECT * FROM trajectory_log WHERE t = 28800"

@@ -177,7 +177,7 @@ def sampled_traces(clean: DataFrame, links: DataFrame, ratio: float = 0.3, lengt
                        F.collect_list("map_y").over(trail).alias("trace_y"))
 
 
-# Reference SQL (DuckDB dialect) for the reports, used by the tests.
+# Expected-result SQL (DuckDB dialect) for the reports, used by the tests.
 
 NETWORK_SUMMARY_SQL = "WITH " + TRIPS_CTE + """
 SELECT CAST(COALESCE(SUM(COALESCE(dn, 0)), 0) AS BIGINT) AS total_trips,

@@ -169,7 +169,7 @@ def approx_distinct_platoons(positions: DataFrame, rsd: float = 0.01) -> DataFra
         F.approx_count_distinct("name", rsd).cast("bigint").alias("est_platoons"))
 
 
-# Reference SQL (DuckDB dialect) for the store jobs, used by the tests.
+# Expected-result SQL (DuckDB dialect) for the store jobs, used by the tests.
 LINK_STATS_SQL = """
 SELECT link, time, COUNT(name) AS vcount, AVG(speed) AS vspeed
 FROM stored_positions WHERE time IS NOT NULL GROUP BY link, time

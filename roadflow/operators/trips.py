@@ -125,7 +125,7 @@ def trip_table(clean: DataFrame, links: DataFrame) -> DataFrame:
         (travel - free_flow).alias("delay"))
 
 
-# Reference SQL (DuckDB dialect) for visits and trips, used by the tests.
+# Expected-result SQL (DuckDB dialect) for visits and trips, used by the tests.
 CLEAN_LOG_CTE = "clean AS (SELECT DISTINCT * FROM trajectory_log WHERE link IS NOT NULL)"
 _ONLINK = "({c} IS NOT NULL AND {c} NOT IN ('waiting_at_origin_node', 'trip_end'))"
 VISIT_ROWS_CTE = CLEAN_LOG_CTE + """,

@@ -193,7 +193,7 @@ def stream_restart(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 
-# Reference SQL (DuckDB dialect) for the restarted stream: run 2 drops what is at or
+# Expected-result SQL (DuckDB dialect) for the restarted stream: run 2 drops what is at or
 # before run 1's final watermark; the rest is closed by the final watermark.
 STREAM_RESTART_SQL = "WITH " + DECODED_CTE + """,
 ordered AS (SELECT *, row_number() OVER (ORDER BY timestamp, partition, "offset") AS i,

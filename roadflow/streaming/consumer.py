@@ -140,7 +140,7 @@ def arrival_monitor(messages: DataFrame, width: str = "1 minute",
     return agg.select(F.col("w.start").alias("window_start"), "messages", "undecodable")
 
 
-# Reference SQL (DuckDB dialect) for the final state of the streaming jobs after the
+# Expected-result SQL (DuckDB dialect) for the final state of the streaming jobs after the
 # whole topic arrives as one micro-batch followed by one batch without data.
 _TIMED = "WITH " + DECODED_CTE + """,
 timed AS (SELECT * FROM decoded WHERE time IS NOT NULL),

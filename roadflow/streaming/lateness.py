@@ -47,7 +47,7 @@ def stats_without_late(audited: DataFrame, delay_seconds: int = 10) -> DataFrame
     return rows.groupBy("link", "time").agg(F.count("name").alias("vcount"), F.avg("speed").alias("vspeed"))
 
 
-# Reference SQL (DuckDB dialect): the watermark each message meets when every message
+# Expected-result SQL (DuckDB dialect): the watermark each message meets when every message
 # is its own micro-batch, and the statistics without the late ones.
 _AUDIT = "WITH " + DECODED_CTE + """,
 audit AS (

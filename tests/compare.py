@@ -1,4 +1,4 @@
-"""Helpers: run reference SQL with DuckDB over the same Parquet tables and compare results."""
+"""Helpers: run expected-result SQL with DuckDB over the same Parquet tables and compare results."""
 
 from __future__ import annotations
 
@@ -51,7 +51,7 @@ def sql_rows(con, sql: str, cols: list[str]) -> Counter:
     names = rel.columns
     missing = [c for c in cols if c not in names]
     if missing:
-        raise AssertionError(f"reference SQL lacks columns {missing}; has {names}")
+        raise AssertionError(f"expected-result SQL lacks columns {missing}; has {names}")
     idx = [names.index(c) for c in cols]
     return Counter(tuple(_norm(r[i]) for i in idx) for r in rel.fetchall())
 
@@ -59,4 +59,4 @@ def sql_rows(con, sql: str, cols: list[str]) -> Counter:
 def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
-    return f"only in query ({sum((a - b).values())}): {only_a}\nonly in reference ({sum((b - a).values())}): {only_b}"
+    return f"only in query ({sum((a - b).values())}): {only_a}\nonly in expected ({sum((b - a).values())}): {only_b}"

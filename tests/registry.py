@@ -1,4 +1,4 @@
-"""Queries that have reference SQL: name -> (job, SQL)."""
+"""Queries that have expected-result SQL: name -> (job, SQL)."""
 
 from roadflow.operators import logstats, messages, quality, rangeq, replay, reports, stores, trips
 from roadflow.plans import logs, streams, topic

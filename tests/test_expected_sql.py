@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly what DuckDB computes from the same tables."""
+"""Every query with expected-result SQL returns exactly what DuckDB computes from the same tables."""
 
 import os
 
@@ -24,7 +24,7 @@ def connections(data_root):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql(spark, connections, name):
+def test_matches_expected_sql(spark, connections, name):
     job, sql = ORACLES[name]
     for tables_dir, con in connections.items():
         cols, got = spark_rows(job(spark, tables_dir))
