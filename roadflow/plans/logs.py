@@ -167,3 +167,13 @@ def link_volume_15min(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def headway_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logstats.headway_stats(_clean(spark, tables_dir))
+
+
+def link_saturation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per link and hour: peak cell density against jam density times lanes."""
+    return logstats.link_saturation(link_traffic_state(spark, tables_dir), _links(spark, tables_dir))
+
+
+def signal_group_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay of closed visits over free-flow time, per signal group and entry hour."""
+    return logstats.signal_group_delay(link_visits(spark, tables_dir), _links(spark, tables_dir))

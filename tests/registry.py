@@ -56,6 +56,8 @@ ORACLES = {
     "od_travel_time_percentiles": (logs.od_travel_time_percentiles, logstats.OD_TRAVEL_TIME_PERCENTILES_SQL),
     "link_volume_15min": (logs.link_volume_15min, logstats.LINK_VOLUME_15MIN_SQL),
     "headway_stats": (logs.headway_stats, logstats.HEADWAY_STATS_SQL),
+    "link_saturation": (logs.link_saturation, logstats.LINK_SATURATION_SQL),
+    "signal_group_delay": (logs.signal_group_delay, logstats.SIGNAL_GROUP_DELAY_SQL),
     "decode_positions": (topic.decode_positions, messages.DECODE_POSITIONS_SQL),
     "topic_backfill": (topic.topic_backfill, messages.TOPIC_BACKFILL_SQL),
     "message_arrival_lag": (topic.message_arrival_lag, messages.MESSAGE_ARRIVAL_LAG_SQL),
