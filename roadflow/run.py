@@ -1,6 +1,6 @@
 """Command line: run one job over a tables folder and write its result as Parquet.
 
-    spark-submit -m roadflow.run fastest_links /data/tables /data/out/fastest \\
+    spark-submit --py-files roadflow.zip roadflow/run.py fastest_links /data/tables /data/out/fastest \\
         --param range_start="2026-05-04 07:00:00" --param range_end="2026-05-04 09:00:00"
 
 ``python -m roadflow.run --list`` prints the available jobs.
