@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roadflow import schemas
 from roadflow.operators import logstats, quality, replay, reports, trips
 from roadflow.session import dimension, work_dir
-from roadflow.sources import csvlog, tables
+from roadflow.sources import csvlog, tables, topic
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,8 +56,19 @@ def encode_position_messages(spark: SparkSession, tables_dir: str, start=replay.
 
 
 def replay_positions(spark: SparkSession, tables_dir: str, start=replay.LOG_START,
-                     step: float = schemas.STEP_SECONDS) -> DataFrame:
-    return replay.replay(tables.read_log(spark, tables_dir), start, step)
+                     step: float = schemas.STEP_SECONDS, out_dir: str | None = None) -> DataFrame:
+    """Publish the log's on-grid, on-link rows as position messages, tick by tick.
+
+    The messages are range-sorted by tick and written to a file-backed topic whose part
+    files follow tick order; the published topic is returned in sending order.
+    """
+    out_dir = out_dir or work_dir(spark, "replayed-topic")
+    sent = replay.replay(tables.read_log(spark, tables_dir), start, step)
+    topic.publish(sent.select(F.lit(None).cast("binary").alias("key"), "value", "tick"), out_dir,
+                  extra=("tick",))
+    published = spark.read.parquet(out_dir)
+    return (published.select("tick", F.col("value").cast("string").alias("value"))
+            .orderBy("tick", "value"))
 
 
 def replay_idle_cutoff(spark: SparkSession, tables_dir: str, step: float = schemas.STEP_SECONDS,

@@ -43,21 +43,29 @@ def _run(spark: SparkSession, df: DataFrame, job: str, out_dir: str | None,
     return spark.read.parquet(f"{out_dir}/table")
 
 
-def traffic_stream_consumer(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def traffic_stream_consumer(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            show_batches: bool = False) -> DataFrame:
     """Decode the topic, store raw positions, keep and store watermarked link statistics
-    and publish them keyed by link, as three independently checkpointed queries."""
+    and publish them keyed by link, as three independently checkpointed queries.
+
+    ``show_batches`` adds a console sink printing up to 20 statistics rows per batch.
+    """
     out_dir = out_dir or work_dir(spark, "traffic-consumer")
     positions = _positions(spark, tables_dir)
     stats = consumer.link_stats(positions)
     results = consumer.result_messages(stats)
-    drain_all(spark, [
+    queries = [
         (positions.writeStream.format("parquet").outputMode("append").queryName("raw_positions"),
          f"{out_dir}/_checkpoints/raw", f"{out_dir}/raw_positions"),
         (stats.writeStream.format("parquet").outputMode("append").queryName("link_stats"),
          f"{out_dir}/_checkpoints/stats", f"{out_dir}/link_stats"),
         (results.writeStream.format("parquet").outputMode("append").queryName("results_topic"),
          f"{out_dir}/_checkpoints/results", f"{out_dir}/results_topic"),
-    ])
+    ]
+    if show_batches:
+        queries.append((stats.writeStream.format("console").outputMode("append").option("numRows", 20),
+                        f"{out_dir}/_checkpoints/console", None))
+    drain_all(spark, queries)
     return spark.read.parquet(f"{out_dir}/link_stats")
 
 

@@ -92,3 +92,26 @@ def test_late_audit_against_a_message_by_message_replay(spark, scratch):
             expected.add(i)
     assert late == expected
     assert audited.where(F.col("late")).count() == len(expected)
+
+
+def test_consumer_writes_all_three_sinks(spark, data_root, scratch):
+    from roadflow.plans import streams
+    d = f"{data_root}/sf0.001"
+    stats = streams.traffic_stream_consumer(spark, d, out_dir=scratch + "/c", show_batches=True)
+    raw = spark.read.parquet(scratch + "/c/raw_positions")
+    results = spark.read.parquet(scratch + "/c/results_topic")
+    assert raw.count() == spark.read.parquet(f"{d}/position_messages.parquet").count()
+    assert results.count() == stats.count() > 0
+
+
+def test_queries_on_a_fresh_store_return_empty_results(spark, scratch):
+    from roadflow import schemas
+    from roadflow.operators import rangeq
+    from roadflow.sources.topic import ensure_table
+    stats = ensure_table(spark, scratch + "/stats", schemas.STORED_LINK_STATS)
+    positions = ensure_table(spark, scratch + "/positions", schemas.STORED_POSITION)
+    ensure_table(spark, scratch + "/stats", schemas.STORED_LINK_STATS)
+    lo, hi = "2026-05-04 00:00:00", "2026-05-05 00:00:00"
+    assert rangeq.least_used_links(stats, lo, hi).collect() == []
+    assert rangeq.fastest_links(stats, lo, hi).columns == ["link", "avg_speed"]
+    assert rangeq.longest_routes(positions, lo, hi).collect() == []
