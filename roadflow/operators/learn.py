@@ -38,8 +38,14 @@ def _pairs(bins: DataFrame) -> DataFrame:
 
 
 def fit_speed_model(bins: DataFrame):
-    """Linear model of next quarter-hour speed from the last one, the link mean and free flow."""
-    train = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(_pairs(bins))
+    """Linear model of next quarter-hour speed from the last one, the link mean and free flow.
+
+    None when no link has two consecutive quarter hours to learn from.
+    """
+    pairs = _pairs(bins)
+    if pairs.isEmpty():
+        return None
+    train = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(pairs)
     return LinearRegression(featuresCol="features", labelCol="next_speed", solver="normal",
                             regParam=0.01).fit(train)
 
@@ -50,8 +56,12 @@ def forecast_speeds(bins: DataFrame, model) -> DataFrame:
     last = last.select("link", F.col("_b.bin").alias("bin"), F.col("_b.speed").alias("last_speed"),
                        F.col("_b.link_mean").alias("link_mean"),
                        F.col("_b.free_flow_speed").alias("free_flow_speed"))
-    feats = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(last)
-    pred = model.transform(feats)
+    if model is None:
+        # Nothing learnt: persistence, the last observed speed.
+        pred = last.withColumn("prediction", F.col("last_speed"))
+    else:
+        feats = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(last)
+        pred = model.transform(feats)
     start = F.timestamp_add("SECOND", F.lit(BIN_SECONDS), F.col("bin"))
     bounded = F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.col("free_flow_speed"))
     return pred.select("link", start.alias("forecast_start"),

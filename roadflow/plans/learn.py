@@ -13,8 +13,7 @@ def link_speed_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit a next-quarter-hour speed model on the statistics store and forecast every link."""
     links = dimension(tables.read_links(spark, tables_dir))
     bins = learn.speed_bins(tables.read_stored_link_stats(spark, tables_dir), links).cache()
-    model = learn.fit_speed_model(bins)
-    return learn.forecast_speeds(bins, model)
+    return learn.forecast_speeds(bins, learn.fit_speed_model(bins))
 
 
 def travel_time_estimator(spark: SparkSession, tables_dir: str, test_share: float = 0.2) -> DataFrame:

@@ -66,7 +66,7 @@ def replay_positions(spark: SparkSession, tables_dir: str, start=replay.LOG_STAR
     sent = replay.replay(tables.read_log(spark, tables_dir), start, step)
     topic.publish(sent.select(F.lit(None).cast("binary").alias("key"), "value", "tick"), out_dir,
                   extra=("tick",))
-    published = spark.read.parquet(out_dir)
+    published = spark.read.schema("key binary, value binary, tick double").parquet(out_dir)
     return (published.select("tick", F.col("value").cast("string").alias("value"))
             .orderBy("tick", "value"))
 
@@ -87,7 +87,7 @@ def validate_trajectory_log(spark: SparkSession, tables_dir: str, out_dir: str |
     checked = checked.withColumn("_ok", F.col("reason").isNull())
     # One pass over the log writes both tables, split by a partition column.
     checked.write.mode("overwrite").partitionBy("_ok").parquet(out_dir)
-    return spark.read.parquet(out_dir).where(~F.col("_ok")).drop("_ok")
+    return spark.read.schema(checked.schema).parquet(out_dir).where(~F.col("_ok")).drop("_ok")
 
 
 def unknown_link_names(spark: SparkSession, tables_dir: str) -> DataFrame:

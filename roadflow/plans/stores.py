@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow import schemas
 from roadflow.functions.codec import result_message
 from roadflow.operators import rangeq, stores
 from roadflow.session import dimension, work_dir
@@ -83,7 +84,8 @@ def dedupe_stored_positions(spark: SparkSession, tables_dir: str, target: str |
     keyed.write_batch(stores.dedupe_positions(positions), target, batch_id)
     aside = positions.where(F.col("name").isNull() | F.col("time").isNull())
     aside.write.mode("overwrite").parquet(target + "-set-aside")
-    return stores.dedupe_positions(keyed.read_batches(spark, target).drop("batch_id"))
+    merged = keyed.read_batches(spark, target, schemas.STORED_POSITION).drop("batch_id")
+    return stores.dedupe_positions(merged)
 
 
 def upsert_link_stats(spark: SparkSession, tables_dir: str, target: str | None = None,
@@ -93,7 +95,7 @@ def upsert_link_stats(spark: SparkSession, tables_dir: str, target: str | None =
     docs = (tables.read_stored_link_stats(spark, tables_dir).where(F.col("link").isNotNull())
             .select("link", "time", "vcount", "vspeed").distinct())
     keyed.write_batch(docs, target, batch_id)
-    return stores.merge_link_stats(keyed.read_batches(spark, target).drop("batch_id"))
+    return stores.merge_link_stats(keyed.read_batches(spark, target, schemas.LINK_STATS).drop("batch_id"))
 
 
 def platoon_latest_state(spark: SparkSession, tables_dir: str, target: str | None = None,
@@ -102,7 +104,7 @@ def platoon_latest_state(spark: SparkSession, tables_dir: str, target: str | Non
     target = target or work_dir(spark, "platoon-state")
     state = stores.latest_state(tables.read_stored_positions(spark, tables_dir))
     keyed.write_batch(state, target, batch_id)
-    return merge_platoon_states(keyed.read_batches(spark, target))
+    return merge_platoon_states(keyed.read_batches(spark, target, state.schema))
 
 
 def merge_platoon_states(batches: DataFrame) -> DataFrame:

@@ -132,7 +132,7 @@ def stream_stats_upsert(spark: SparkSession, tables_dir: str, out_dir: str | Non
     stats = consumer.link_stats(_positions(spark, tables_dir))
     drain(stats.writeStream.outputMode("append").foreachBatch(_upsert_sink(f"{out_dir}/table")),
           checkpoint=f"{out_dir}/_checkpoint")
-    return latest_per_key(spark.read.parquet(f"{out_dir}/table"), ["link", "time"])
+    return latest_per_key(keyed.read_batches(spark, f"{out_dir}/table", schemas.LINK_STATS), ["link", "time"])
 
 
 def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
@@ -151,7 +151,7 @@ def stream_platoon_state(spark: SparkSession, tables_dir: str, out_dir: str | No
                           "messages")
     drain(rows.writeStream.outputMode("update").foreachBatch(_upsert_sink(f"{out_dir}/table")),
           checkpoint=f"{out_dir}/_checkpoint")
-    return latest_per_key(spark.read.parquet(f"{out_dir}/table"), ["name"])
+    return latest_per_key(keyed.read_batches(spark, f"{out_dir}/table", rows.schema), ["name"])
 
 
 def stream_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:

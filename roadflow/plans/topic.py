@@ -38,7 +38,7 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str, out_dir: str |
     split = quality.split_messages(tables.read_messages(spark, tables_dir))
     split = split.withColumn("_ok", F.col("reason").isNull())
     split.write.mode("overwrite").partitionBy("_ok").parquet(out_dir + "/split")
-    done = spark.read.parquet(out_dir + "/split")
+    done = spark.read.schema(split.schema).parquet(out_dir + "/split")
     return done.where(~F.col("_ok")).select("partition", "offset", "reason", "value_text")
 
 
@@ -48,4 +48,4 @@ def store_positions_partitioned(spark: SparkSession, tables_dir: str, out_dir: s
     dec = decode_messages(tables.read_messages(spark, tables_dir))
     dec = dec.withColumn("event_date", F.to_date("time"))
     dec.write.mode("overwrite").partitionBy("event_date").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    return spark.read.schema(dec.schema).parquet(out_dir)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -22,9 +23,14 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """All rows of the keyed table with their ``batch_id``."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows of the keyed table with their ``batch_id``; empty if nothing was written.
+
+    ``schema`` is the schema of the written rows (without ``batch_id``).
+    """
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
