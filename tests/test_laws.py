@@ -107,3 +107,46 @@ def test_keyed_merges_are_idempotent(spark, data_root, scratch):
     a = Counter(tuple(r) for r in stores.dedupe_stored_positions(spark, d, target=scratch + "/p").collect())
     b = Counter(tuple(r) for r in stores.dedupe_stored_positions(spark, d, target=scratch + "/p", batch_id=1).collect())
     assert a == b
+
+
+def test_results_topic_carries_the_stream_statistics(spark, data_root, scratch):
+    d = f"{data_root}/odd"
+    msgs = streams.stream_results_topic(spark, d, out_dir=scratch + "/r").collect()
+    stats = streams.stream_link_stats(spark, d, out_dir=scratch + "/s").collect()
+    want = Counter((r["link"], r["time"].strftime("%Y-%m-%dT%H:%M:%S.000Z"), r["vcount"], r["vspeed"])
+                   for r in stats)
+    got = Counter()
+    for m in msgs:
+        doc = json.loads(m["value"])
+        assert m["key"] == doc.get("link")
+        got[(doc.get("link"), doc["time"], doc["vcount"], doc.get("vspeed"))] += 1
+    assert got == want
+
+
+def test_encoded_messages_decode_back_to_positions(spark, data_root):
+    from roadflow.functions.codec import decode_messages
+    d = f"{data_root}/odd"
+    encoded = logs.encode_position_messages(spark, d).withColumn("value", F.col("value").cast("binary"))
+    back = Counter(tuple(r) for r in decode_messages(encoded).collect())
+    assert back == Counter(tuple(r) for r in logs.log_to_positions(spark, d).collect())
+
+
+def test_detours_are_never_shorter_than_the_shortest_route(spark, data_root):
+    from roadflow.plans import network
+    rows = network.route_detour_ratio(spark, f"{data_root}/sf0.01").collect()
+    assert rows and all(r["route_length"] >= r["shortest_length"] - 1e-9 for r in rows)
+
+
+def test_shortest_paths_obey_the_triangle_inequality(spark, data_root):
+    from roadflow.plans import network
+    d = f"{data_root}/sf0.001"
+    paths = {(r["origin"], r["destination"]): r["travel_time"]
+             for r in network.free_flow_shortest_paths(spark, d).collect()}
+    links = spark.read.parquet(f"{d}/road_links.parquet").collect()
+    for link in links:
+        direct = link["length"] / link["free_flow_speed"]
+        assert paths[(link["start_node"], link["end_node"])] <= direct + 1e-9
+    for (a, b), ab in list(paths.items())[:3000]:
+        for link in links[:50]:
+            if link["start_node"] == b and (a, link["end_node"]) in paths and a != link["end_node"]:
+                assert paths[(a, link["end_node"])] <= ab + link["length"] / link["free_flow_speed"] + 1e-9
