@@ -57,8 +57,9 @@ def position_time_text(time: Column) -> Column:
     return F.date_format(time, schemas.MESSAGE_TIME_FORMAT)
 
 
-def encode_position(df: DataFrame) -> Column:
-    """JSON text of a position row with day-first time; null fields are left out."""
+def position_json() -> Column:
+    """JSON text of a position row (columns named as position fields) with day-first time;
+    null fields are left out."""
     return F.to_json(F.struct(
         F.col("name").alias("name"),
         F.col("dn").alias("dn"),

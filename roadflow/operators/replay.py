@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow import schemas
-from roadflow.functions.codec import encode_position
+from roadflow.functions.codec import position_json
 
 # Instant that log second 0 stands for: the start of the logged day, UTC.
 LOG_START = datetime(2026, 5, 4, 0, 0, 0, tzinfo=timezone.utc)
@@ -49,38 +49,31 @@ def log_time(t: Column, start: datetime = LOG_START) -> Column:
     return F.timestamp_add("SECOND", F.floor(t).cast("long"), F.lit(start))
 
 
+def position_columns(start: datetime = LOG_START) -> list[Column]:
+    """Log columns renamed to position fields, with log seconds rebased to UTC time."""
+    return [F.col("name"), F.col("dn"), F.col("orig").alias("origin"), F.col("dest").alias("destination"),
+            log_time(F.col("t"), start).alias("time"), F.col("link"), F.col("x").alias("position"),
+            F.col("s").alias("spacing"), F.col("v").alias("speed")]
+
+
 def to_positions(log: DataFrame, start: datetime = LOG_START) -> DataFrame:
     """Non-sentinel log rows as position records with absolute time."""
-    return log.where(not_sentinel(F.col("link"))).select(
-        "name", "dn",
-        F.col("orig").alias("origin"),
-        F.col("dest").alias("destination"),
-        log_time(F.col("t"), start).alias("time"),
-        "link",
-        F.col("x").alias("position"),
-        F.col("s").alias("spacing"),
-        F.col("v").alias("speed"))
+    return log.where(not_sentinel(F.col("link"))).select(*position_columns(start))
 
 
 def encode_messages(log: DataFrame, start: datetime = LOG_START) -> DataFrame:
     """Unkeyed JSON position messages, one per non-sentinel log row."""
     pos = to_positions(log, start)
-    return pos.select(F.lit(None).cast("binary").alias("key"), encode_position(pos).alias("value"))
+    return pos.select(F.lit(None).cast("binary").alias("key"), position_json().alias("value"))
 
 
 def replay(log: DataFrame, start: datetime = LOG_START, step: float = schemas.STEP_SECONDS) -> DataFrame:
     """Messages in sending order: on-grid, non-sentinel rows, ordered by tick."""
     rows = log.where(on_grid(F.col("t"), step) & not_sentinel(F.col("link")))
-    sent = rows.select(F.col("t").alias("tick"), *_position_cols(start))
+    sent = rows.select(F.col("t").alias("tick"), *position_columns(start))
     # Order within a tick is free; sorting by the message too lets the range partitioner
     # split a crowded tick over several tasks.
-    return sent.select("tick", encode_position(sent).alias("value")).orderBy("tick", "value")
-
-
-def _position_cols(start: datetime) -> list[Column]:
-    return [F.col("name"), F.col("dn"), F.col("orig").alias("origin"), F.col("dest").alias("destination"),
-            log_time(F.col("t"), start).alias("time"), F.col("link"), F.col("x").alias("position"),
-            F.col("s").alias("spacing"), F.col("v").alias("speed")]
+    return sent.select("tick", position_json().alias("value")).orderBy("tick", "value")
 
 
 def idle_cutoff(log: DataFrame, step: float = schemas.STEP_SECONDS, max_idle: int = 5) -> DataFrame:
