@@ -20,21 +20,34 @@ from roadflow.functions.extremes import keep_extreme
 TIE_DIGITS = 9
 
 
+def in_window(df: DataFrame, range_start, range_end):
+    """The closed time-range predicate for a stored table.
+
+    On a table partitioned by ``event_date`` the matching date range is added too, so
+    only the partitions of the range are listed and read (Catalyst does not derive a
+    partition predicate from one on ``time``).
+    """
+    cond = in_range(F.col("time"), range_start, range_end)
+    if "event_date" in df.columns:
+        first, last = parse_bound(range_start).date(), parse_bound(range_end).date()
+        cond = cond & F.col("event_date").between(F.lit(first), F.lit(last))
+    return cond
+
+
 def time_range(positions: DataFrame, range_start, range_end) -> DataFrame:
     """Stored rows whose time lies in the closed range; bounds validated first."""
-    cond = in_range(F.col("time"), range_start, range_end)
-    return positions.where(cond)
+    return positions.where(in_window(positions, range_start, range_end))
 
 
 def link_vehicle_totals(stats: DataFrame, range_start, range_end) -> DataFrame:
     """Summed vcount per link over the range; every stored document counts."""
-    return (stats.where(in_range(F.col("time"), range_start, range_end) & F.col("link").isNotNull())
+    return (stats.where(in_window(stats, range_start, range_end) & F.col("link").isNotNull())
             .groupBy("link").agg(F.sum("vcount").cast("bigint").alias("vehicle_count")))
 
 
 def link_avg_speeds(stats: DataFrame, range_start, range_end) -> DataFrame:
     """Plain mean of the per-instant mean speeds per link (not weighted by vcount)."""
-    return (stats.where(in_range(F.col("time"), range_start, range_end) & F.col("link").isNotNull())
+    return (stats.where(in_window(stats, range_start, range_end) & F.col("link").isNotNull())
             .groupBy("link")
             .agg(F.avg("vspeed").alias("avg_speed"), F.count("vspeed").alias("samples")))
 
@@ -47,7 +60,7 @@ def least_used_links(stats: DataFrame, range_start, range_end) -> DataFrame:
 
 def fastest_links(stats: DataFrame, range_start, range_end) -> DataFrame:
     """Links tied for the highest mean of per-instant mean speeds in the range."""
-    rows = stats.where(in_range(F.col("time"), range_start, range_end)
+    rows = stats.where(in_window(stats, range_start, range_end)
                        & F.col("link").isNotNull()
                        & F.col("vspeed").isNotNull() & ~F.isnan("vspeed"))
     speeds = rows.groupBy("link").agg(F.avg("vspeed").alias("avg_speed"))
@@ -63,7 +76,7 @@ def _last_row(position: str = "position"):
 def route_distances(positions: DataFrame, range_start, range_end,
                     link_length: float = schemas.LINK_LENGTH) -> DataFrame:
     """Per platoon: distinct links, last position and the fixed-length route distance."""
-    rows = positions.where(in_range(F.col("time"), range_start, range_end)
+    rows = positions.where(in_window(positions, range_start, range_end)
                            & F.col("name").isNotNull() & F.col("link").isNotNull())
     per = rows.groupBy("name").agg(
         F.count_distinct("link").alias("distinct_links"),
@@ -89,7 +102,7 @@ def route_distances_by_length(positions: DataFrame, links: DataFrame, range_star
 
     ``links`` should be a (size-checked) broadcast of the network's link and length.
     """
-    rows = positions.where(in_range(F.col("time"), range_start, range_end)
+    rows = positions.where(in_window(positions, range_start, range_end)
                            & F.col("name").isNotNull() & F.col("link").isNotNull())
     lengths = links.select(F.col("link").alias("_lk"), F.col("length").alias("_len"))
     # First per (platoon, link): each visited link meets the network once, and its own last row.

@@ -1,8 +1,9 @@
 """Maintenance and reports over the position and statistics stores.
 
-The merge jobs keep a keyed target table (upsert semantics): the first write builds
-it, later writes merge into a new snapshot so that re-running with the same input
-leaves the same table.
+The merge jobs keep keyed target tables (upsert semantics, see
+:mod:`roadflow.sources.keyed`): each write lands in its own batch partition and readers
+reduce by key with the rules below, so re-running with the same input leaves the same
+table.
 """
 
 from __future__ import annotations

@@ -150,3 +150,12 @@ def test_shortest_paths_obey_the_triangle_inequality(spark, data_root):
         for link in links[:50]:
             if link["start_node"] == b and (a, link["end_node"]) in paths and a != link["end_node"]:
                 assert paths[(a, link["end_node"])] <= ab + link["length"] / link["free_flow_speed"] + 1e-9
+
+
+def test_range_questions_prune_date_partitions(spark, data_root, scratch):
+    from roadflow.operators import rangeq
+    table = topic.store_positions_partitioned(spark, f"{data_root}/odd", out_dir=scratch + "/by-date")
+    rows = rangeq.time_range(table, "2026-05-04 07:00:00", "2026-05-04 09:00:00")
+    assert "PartitionFilters: [isnotnull(event_date" in rows._jdf.queryExecution().executedPlan().toString()
+    want = table.where(F.col("time").between("2026-05-04 07:00:00", "2026-05-04 09:00:00")).count()
+    assert rows.count() == want > 0
