@@ -40,7 +40,17 @@ def _run(spark: SparkSession, df: DataFrame, job: str, out_dir: str | None,
     out_dir = out_dir or work_dir(spark, job)
     drain(df.writeStream.format("parquet").outputMode(mode),
           checkpoint=f"{out_dir}/_checkpoint", path=f"{out_dir}/table")
-    return spark.read.parquet(f"{out_dir}/table")
+    return spark.read.schema(df.schema).parquet(f"{out_dir}/table")
+
+
+def _by_date(df: DataFrame) -> DataFrame:
+    """Add the UTC event date that stored tables are partitioned by."""
+    return df.withColumn("event_date", F.to_date("time"))
+
+
+def _store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """A stored table written by a date-partitioned sink, read back without the date."""
+    return spark.read.schema(_by_date(df).schema).parquet(path).select(*df.columns)
 
 
 def traffic_stream_consumer(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -55,10 +65,10 @@ def traffic_stream_consumer(spark: SparkSession, tables_dir: str, out_dir: str |
     stats = consumer.link_stats(positions)
     results = consumer.result_messages(stats)
     queries = [
-        (positions.writeStream.format("parquet").outputMode("append").queryName("raw_positions"),
-         f"{out_dir}/_checkpoints/raw", f"{out_dir}/raw_positions"),
-        (stats.writeStream.format("parquet").outputMode("append").queryName("link_stats"),
-         f"{out_dir}/_checkpoints/stats", f"{out_dir}/link_stats"),
+        (_by_date(positions).writeStream.format("parquet").outputMode("append").partitionBy("event_date")
+         .queryName("raw_positions"), f"{out_dir}/_checkpoints/raw", f"{out_dir}/raw_positions"),
+        (_by_date(stats).writeStream.format("parquet").outputMode("append").partitionBy("event_date")
+         .queryName("link_stats"), f"{out_dir}/_checkpoints/stats", f"{out_dir}/link_stats"),
         (results.writeStream.format("parquet").outputMode("append").queryName("results_topic"),
          f"{out_dir}/_checkpoints/results", f"{out_dir}/results_topic"),
     ]
@@ -66,12 +76,20 @@ def traffic_stream_consumer(spark: SparkSession, tables_dir: str, out_dir: str |
         queries.append((stats.writeStream.format("console").outputMode("append").option("numRows", 20),
                         f"{out_dir}/_checkpoints/console", None))
     drain_all(spark, queries)
-    return spark.read.parquet(f"{out_dir}/link_stats")
+    return _store(spark, stats, f"{out_dir}/link_stats")
 
 
 def stream_raw_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append every decoded message, late or malformed, to the raw positions table."""
-    return _run(spark, _positions(spark, tables_dir), "raw-sink", out_dir)
+    """Append every decoded message, late or malformed, to the raw positions table.
+
+    The table is partitioned by event date, so time-range questions read only the days
+    they ask about.
+    """
+    out_dir = out_dir or work_dir(spark, "raw-sink")
+    positions = _positions(spark, tables_dir)
+    drain(_by_date(positions).writeStream.format("parquet").outputMode("append").partitionBy("event_date"),
+          checkpoint=f"{out_dir}/_checkpoint", path=f"{out_dir}/table")
+    return _store(spark, positions, f"{out_dir}/table")
 
 
 def stream_link_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

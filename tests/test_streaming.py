@@ -99,6 +99,7 @@ def test_consumer_writes_all_three_sinks(spark, data_root, scratch):
     d = f"{data_root}/sf0.001"
     stats = streams.traffic_stream_consumer(spark, d, out_dir=scratch + "/c", show_batches=True)
     raw = spark.read.parquet(scratch + "/c/raw_positions")
+    assert "event_date" in raw.columns
     results = spark.read.parquet(scratch + "/c/results_topic")
     assert raw.count() == spark.read.parquet(f"{d}/position_messages.parquet").count()
     assert results.count() == stats.count() > 0
