@@ -60,7 +60,7 @@ def _field(name: str, kind: str) -> str:
 DECODED_CTE = f"""decoded AS (
   SELECT {_field('name', 'int')} AS name, CAST({_field('dn', 'int')} AS INT) AS dn,
          {_field('origin', 'str')} AS origin, {_field('destination', 'str')} AS destination,
-         try_strptime({_field('time', 'str')}, '%d/%m/%Y %H:%M:%S') AS time,
+         timezone('UTC', try_strptime({_field('time', 'str')}, '%d/%m/%Y %H:%M:%S')) AS time,
          {_field('link', 'str')} AS link, {_field('position', 'num')} AS position,
          {_field('spacing', 'num')} AS spacing, {_field('speed', 'num')} AS speed,
          partition, "offset", timestamp

@@ -120,13 +120,13 @@ LOG_ROWS_SQL = "SELECT * FROM trajectory_log"
 
 LOG_TO_POSITIONS_SQL = f"""
 SELECT name, dn, orig AS origin, dest AS destination,
-       TIMESTAMP '2026-05-04 00:00:00' + to_seconds(CAST(floor(t) AS BIGINT)) AS time,
+       TIMESTAMPTZ '2026-05-04 00:00:00+00' + to_seconds(CAST(floor(t) AS BIGINT)) AS time,
        link, x AS position, s AS spacing, v AS speed
 FROM trajectory_log WHERE {_NOT_SENTINEL}
 """
 
 LOG_LINK_STATS_SQL = f"""
-SELECT link, TIMESTAMP '2026-05-04 00:00:00' + to_seconds(CAST(floor(t) AS BIGINT)) AS time,
+SELECT link, TIMESTAMPTZ '2026-05-04 00:00:00+00' + to_seconds(CAST(floor(t) AS BIGINT)) AS time,
        COUNT(name) AS vcount, AVG(v) AS vspeed
 FROM trajectory_log WHERE t >= 0 AND t % 5 = 0 AND {_NOT_SENTINEL} GROUP BY 1, 2
 """
