@@ -1,10 +1,11 @@
 """Streaming jobs over the position topic.
 
-Each job reads the topic as a stream, runs its query over everything available
-(``availableNow``: the data as one micro-batch, then a batch without data that lets
-the watermark close finished groups), writes to a checkpointed sink below
-``out_dir`` and returns the sink read back.  Pointing ``topic`` at a broker
-(``fmt="kafka"``) or using a processing-time trigger runs the same plans live.
+Each job reads the topic table of a tables folder as a stream, runs its query over
+everything available (``availableNow``: the data as one micro-batch, then a batch
+without data that lets the watermark close finished groups), writes to a checkpointed
+sink below ``out_dir`` and returns the sink read back.  The operators of
+:mod:`roadflow.streaming.consumer` run unchanged on a broker stream from
+``topic_stream(spark, ..., fmt="kafka", options=...)`` under a processing-time trigger.
 """
 
 from __future__ import annotations
