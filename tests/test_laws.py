@@ -93,6 +93,9 @@ def test_partitioned_store_prunes_by_date(spark, data_root, scratch):
     out = scratch + "/by-date"
     table = topic.store_positions_partitioned(spark, f"{data_root}/odd", out_dir=out)
     assert table.count() == spark.read.parquet(f"{data_root}/odd/position_messages.parquet").count()
+    part = sorted(glob.glob(out + "/event_date=2026-05-04/*.parquet"))[0]
+    import pyarrow.parquet as pq
+    assert str(pq.read_schema(part).field("time").type) == "timestamp[us, tz=UTC]"
     day = table.where(F.col("event_date") == "2026-05-04")
     assert "PartitionFilters: [isnotnull(event_date" in day._jdf.queryExecution().executedPlan().toString()
     assert day.count() == table.where(F.to_date("time") == "2026-05-04").count()
