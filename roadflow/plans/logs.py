@@ -188,3 +188,13 @@ def link_saturation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def signal_group_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delay of closed visits over free-flow time, per signal group and entry hour."""
     return logstats.signal_group_delay(link_visits(spark, tables_dir), _links(spark, tables_dir))
+
+
+def link_fundamental_diagram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per link, fitted free-flow speed and jam density from the time-space cells."""
+    return logstats.fundamental_diagram(link_traffic_state(spark, tables_dir))
+
+
+def od_demand_profile(spark: SparkSession, tables_dir: str, interval: float = 900.0) -> DataFrame:
+    """Departures per origin and destination per quarter hour: the demand a replay carries."""
+    return logstats.od_demand_profile(trip_table(spark, tables_dir), interval)

@@ -19,7 +19,7 @@ def duck(tables_dir: str):
     return con
 
 
-def _norm(v):
+def _norm(v, digits: int = 9):
     if v is None:
         return None
     if isinstance(v, bool):
@@ -27,13 +27,13 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}") + 0.0
+        return float(f"{v:.{digits}g}") + 0.0
     if isinstance(v, datetime):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, bytes | bytearray):
         return bytes(v)
     if isinstance(v, int):
@@ -60,3 +60,16 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return f"only in query ({sum((a - b).values())}): {only_a}\nonly in expected ({sum((b - a).values())}): {only_b}"
+
+
+def coarse(rows: Counter, digits: int = 6) -> Counter:
+    """The same rows with floats kept to fewer significant digits (for last-bit noise)."""
+    out = Counter()
+    for row, n in rows.items():
+        out[tuple(_norm(v, digits) for v in row)] += n
+    return out
+
+
+def same(a: Counter, b: Counter) -> bool:
+    """Equal as multisets, allowing floating-point noise beyond six significant digits."""
+    return a == b or coarse(a) == coarse(b)

@@ -58,6 +58,8 @@ ORACLES = {
     "headway_stats": (logs.headway_stats, logstats.HEADWAY_STATS_SQL),
     "link_saturation": (logs.link_saturation, logstats.LINK_SATURATION_SQL),
     "signal_group_delay": (logs.signal_group_delay, logstats.SIGNAL_GROUP_DELAY_SQL),
+    "link_fundamental_diagram": (logs.link_fundamental_diagram, logstats.LINK_FUNDAMENTAL_DIAGRAM_SQL),
+    "od_demand_profile": (logs.od_demand_profile, logstats.OD_DEMAND_PROFILE_SQL),
     "decode_positions": (topic.decode_positions, messages.DECODE_POSITIONS_SQL),
     "topic_backfill": (topic.topic_backfill, messages.TOPIC_BACKFILL_SQL),
     "message_arrival_lag": (topic.message_arrival_lag, messages.MESSAGE_ARRIVAL_LAG_SQL),

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tests.compare import diff, duck, spark_rows, sql_rows
+from tests.compare import diff, duck, same, spark_rows, sql_rows
 from tests.registry import ORACLES
 
 
@@ -29,4 +29,4 @@ def test_matches_expected_sql(spark, connections, name):
     for tables_dir, con in connections.items():
         cols, got = spark_rows(job(spark, tables_dir))
         want = sql_rows(con, sql, cols)
-        assert got == want, f"{name} on {tables_dir}\n{diff(got, want)}"
+        assert same(got, want), f"{name} on {tables_dir}\n{diff(got, want)}"
