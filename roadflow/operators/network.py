@@ -201,6 +201,7 @@ def congested_chains(link_speeds: DataFrame, links: DataFrame, ratio: float = 0.
     edges = _materialise(edges, CHECKPOINT_EVERY)
     labels = hot.select("t", "link", F.col("link").alias("label"))
     round_no = 0
+    previous = None
     while True:
         round_no += 1
         offered = (edges.join(labels.withColumnRenamed("link", "u"), ["t", "u"])
@@ -209,10 +210,16 @@ def congested_chains(link_speeds: DataFrame, links: DataFrame, ratio: float = 0.
                    .select("t", "link", F.least("label", F.coalesce("_offer", "label")).alias("label"),
                            (F.col("_offer") < F.col("label")).alias("_changed")))
         updated = _materialise(updated, round_no)
-        if not updated.where(F.col("_changed")).take(1):
-            labels = updated.drop("_changed")
-            break
+        # A full pass (fills the cache on every partition) that also tells whether any
+        # label moved.
+        changed = bool(updated.agg(F.max(F.col("_changed").cast("int"))).first()[0])
+        if previous is not None:
+            # The new round is materialised; the one before it is no longer needed.
+            previous.unpersist()
+        previous = updated
         labels = updated.drop("_changed")
+        if not changed:
+            break
     chains = labels.join(hot.select("t", "link", "length"), ["t", "link"]).groupBy("t", "label").agg(
         F.count(F.lit(1)).alias("links"), F.sum("length").alias("total_length"))
     return chains.where(F.col("links") >= 2).select("t", F.col("label").alias("chain_id"), "links",
