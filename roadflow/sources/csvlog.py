@@ -1,7 +1,8 @@
 """The trajectory log as a headed CSV folder (export and re-import).
 
-Blanks around text are kept on both sides and nulls are written as empty fields,
-so a log read back under its schema equals the one written.
+Blanks around text are kept on both sides, quotes are doubled as in RFC 4180, nulls are
+written as empty fields and empty text as "", so a log read back under its schema equals
+the one written, row for row.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from roadflow import schemas
 
 _CSV_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -22,4 +24,7 @@ def write_log_csv(log: DataFrame, path: str) -> None:
 
 
 def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.LOG).options(mode="FAILFAST", **_CSV_OPTIONS).csv(path)
+    # multiLine: a quoted field may hold a line break; each part file is then one task,
+    # which the writer's one file per partition already sizes.
+    return (spark.read.schema(schemas.LOG)
+            .options(mode="FAILFAST", multiLine="true", nullValue="\u0000", **_CSV_OPTIONS).csv(path))
