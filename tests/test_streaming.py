@@ -116,3 +116,18 @@ def test_queries_on_a_fresh_store_return_empty_results(spark, scratch):
     assert rangeq.least_used_links(stats, lo, hi).collect() == []
     assert rangeq.fastest_links(stats, lo, hi).columns == ["link", "avg_speed"]
     assert rangeq.longest_routes(positions, lo, hi).collect() == []
+
+
+def test_stream_over_the_replayed_log_equals_its_batch_twin(spark, data_root, scratch):
+    from roadflow.plans import logs
+    d = f"{data_root}/sf0.001"
+    logs.replay_positions(spark, d, out_dir=scratch + "/topic")
+    stream = topic_stream(spark, scratch + "/topic")
+    stats = consumer.link_stats(consumer.decoded(stream))
+    drain(stats.writeStream.format("parquet").outputMode("append"),
+          checkpoint=scratch + "/ck", path=scratch + "/stats")
+    streamed = {tuple(r) for r in spark.read.parquet(scratch + "/stats").collect()}
+    batch = logs.log_link_stats(spark, d)
+    latest = batch.agg(F.max("time")).first()[0]
+    closed = {tuple(r) for r in batch.where(F.col("time") <= latest - timedelta(seconds=10)).collect()}
+    assert streamed == closed and streamed
