@@ -55,11 +55,14 @@ def _store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def traffic_stream_consumer(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                            show_batches: bool = False) -> DataFrame:
+                            show_batches: bool = False, results_format: str = "parquet",
+                            results_options: dict | None = None) -> DataFrame:
     """Decode the topic, store raw positions, keep and store watermarked link statistics
     and publish them keyed by link, as three independently checkpointed queries.
 
     ``show_batches`` adds a console sink printing up to 20 statistics rows per batch.
+    ``results_format="kafka"`` with ``results_options`` (servers, topic) publishes the
+    results to a broker instead of the ``results_topic`` folder.
     """
     out_dir = out_dir or work_dir(spark, "traffic-consumer")
     positions = _positions(spark, tables_dir)
@@ -70,8 +73,9 @@ def traffic_stream_consumer(spark: SparkSession, tables_dir: str, out_dir: str |
          .queryName("raw_positions"), f"{out_dir}/_checkpoints/raw", f"{out_dir}/raw_positions"),
         (_by_date(stats).writeStream.format("parquet").outputMode("append").partitionBy("event_date")
          .queryName("link_stats"), f"{out_dir}/_checkpoints/stats", f"{out_dir}/link_stats"),
-        (results.writeStream.format("parquet").outputMode("append").queryName("results_topic"),
-         f"{out_dir}/_checkpoints/results", f"{out_dir}/results_topic"),
+        (results.writeStream.format(results_format).options(**(results_options or {}))
+         .outputMode("append").queryName("results_topic"),
+         f"{out_dir}/_checkpoints/results", None if results_format == "kafka" else f"{out_dir}/results_topic"),
     ]
     if show_batches:
         queries.append((stats.writeStream.format("console").outputMode("append").option("numRows", 20),
