@@ -131,3 +131,21 @@ def test_stream_over_the_replayed_log_equals_its_batch_twin(spark, data_root, sc
     latest = batch.agg(F.max("time")).first()[0]
     closed = {tuple(r) for r in batch.where(F.col("time") <= latest - timedelta(seconds=10)).collect()}
     assert streamed == closed and streamed
+
+
+def test_a_replayed_micro_batch_leaves_the_keyed_table_unchanged(spark, scratch):
+    from roadflow import schemas
+    from roadflow.plans.streams import latest_per_key
+    from roadflow.sources import keyed
+    T = datetime(2026, 5, 4)
+    first = spark.createDataFrame([("A", T, 2, 5.0), ("B", T, 1, None)], schemas.LINK_STATS)
+    second = spark.createDataFrame([("A", T + timedelta(seconds=5), 3, 4.0)], schemas.LINK_STATS)
+    path = scratch + "/stats"
+    keyed.write_batch(first, path, 0)
+    keyed.write_batch(second, path, 1)
+    before = sorted(map(tuple, latest_per_key(keyed.read_batches(spark, path, schemas.LINK_STATS),
+                                              ["link", "time"]).collect()))
+    keyed.write_batch(second, path, 1)
+    after = sorted(map(tuple, latest_per_key(keyed.read_batches(spark, path, schemas.LINK_STATS),
+                                             ["link", "time"]).collect()))
+    assert before == after and len(after) == 3
