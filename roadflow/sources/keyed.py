@@ -9,6 +9,7 @@ MERGE support (Delta Lake, Iceberg) can replace this by the same write and read
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,8 +30,8 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     ``schema`` is the schema of the written rows (without ``batch_id``).
     """
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    try:
+        return spark.read.schema(full).parquet(path)
+    except AnalysisException:
+        # Nothing written yet (a stream without any batch): the table is empty.
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path)
