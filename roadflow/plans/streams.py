@@ -196,9 +196,10 @@ def stream_stats_excluding_late(spark: SparkSession, tables_dir: str, out_dir: s
 def stream_restart(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Link statistics over a stream stopped after half the topic and resumed from its checkpoint.
 
-    The topic is split at half its messages in arrival order.  Run 1 reads the first
-    half, closes what its watermark allows and stops; run 2 restarts on the same
-    checkpoint once the second half has arrived.
+    The topic is split at half its messages in arrival order (a global row number from
+    a range-partitioned scan) and copied below ``out_dir`` as two arrivals.  Run 1 reads
+    the first half, closes what its watermark allows and stops; run 2 restarts on the
+    same checkpoint once the second half has arrived.
     """
     ensure_utc(spark)
     out_dir = out_dir or work_dir(spark, "stream-restart")

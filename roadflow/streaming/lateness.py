@@ -22,7 +22,8 @@ ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
 def with_watermark_seen(messages: DataFrame, delay_seconds: int = 10) -> DataFrame:
     """Decoded messages with the watermark each one meets and whether it is late."""
-    dec = decode_messages(messages, *ARRIVAL_ORDER)
+    # Only what the audit and the statistics need is materialised by the ordered scan.
+    dec = decode_messages(messages, *ARRIVAL_ORDER).select("name", "link", "time", "speed", *ARRIVAL_ORDER)
     tagged = range_ordered(dec, ARRIVAL_ORDER)
     seen = prefix_max_before(tagged, "time", lag=2, name="_latest_before")
     wm = F.timestamp_add("SECOND", F.lit(-delay_seconds), F.col("_latest_before"))
