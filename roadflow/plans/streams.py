@@ -10,6 +10,8 @@ sink below ``out_dir`` and returns the sink read back.  The operators of
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,11 +38,37 @@ def _positions(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
     return consumer.decoded(topic_rows, *keep)
 
 
-def _run(spark: SparkSession, df: DataFrame, job: str, out_dir: str | None,
+# Topic messages per state partition that a streaming query is sized for.
+MESSAGES_PER_STATE_PARTITION = 500_000
+
+
+@contextmanager
+def state_width(spark: SparkSession, tables_dir: str):
+    """Size the state partitions of streaming queries started inside the block.
+
+    A streaming query fixes its shuffle (state) partition count when its checkpoint is
+    first created.  It is sized to the topic: one partition per
+    MESSAGES_PER_STATE_PARTITION messages, at least one per core and never above the
+    session's setting, which is restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(key)
+    messages = tables.read_messages(spark, tables_dir).count()
+    wanted = -(-messages // MESSAGES_PER_STATE_PARTITION)
+    width = min(int(configured), max(spark.sparkContext.defaultParallelism, wanted))
+    spark.conf.set(key, str(width))
+    try:
+        yield width
+    finally:
+        spark.conf.set(key, configured)
+
+
+def _run(spark: SparkSession, tables_dir: str, df: DataFrame, job: str, out_dir: str | None,
          mode: str = "append") -> DataFrame:
     out_dir = out_dir or work_dir(spark, job)
-    drain(df.writeStream.format("parquet").outputMode(mode),
-          checkpoint=f"{out_dir}/_checkpoint", path=f"{out_dir}/table")
+    with state_width(spark, tables_dir):
+        drain(df.writeStream.format("parquet").outputMode(mode),
+              checkpoint=f"{out_dir}/_checkpoint", path=f"{out_dir}/table")
     return spark.read.schema(df.schema).parquet(f"{out_dir}/table")
 
 
@@ -80,7 +108,8 @@ def traffic_stream_consumer(spark: SparkSession, tables_dir: str, out_dir: str |
     if show_batches:
         queries.append((stats.writeStream.format("console").outputMode("append").option("numRows", 20),
                         f"{out_dir}/_checkpoints/console", None))
-    drain_all(spark, queries)
+    with state_width(spark, tables_dir):
+        drain_all(spark, queries)
     return _store(spark, stats, f"{out_dir}/link_stats")
 
 
@@ -92,51 +121,58 @@ def stream_raw_sink(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or work_dir(spark, "raw-sink")
     positions = _positions(spark, tables_dir)
-    drain(_by_date(positions).writeStream.format("parquet").outputMode("append").partitionBy("event_date"),
-          checkpoint=f"{out_dir}/_checkpoint", path=f"{out_dir}/table")
+    with state_width(spark, tables_dir):
+        drain(_by_date(positions).writeStream.format("parquet").outputMode("append").partitionBy("event_date"),
+              checkpoint=f"{out_dir}/_checkpoint", path=f"{out_dir}/table")
     return _store(spark, positions, f"{out_dir}/table")
 
 
 def stream_link_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _run(spark, consumer.link_stats(_positions(spark, tables_dir)), "stream-link-stats", out_dir)
+    return _run(spark, tables_dir,
+                consumer.link_stats(_positions(spark, tables_dir)), "stream-link-stats", out_dir)
 
 
 def stream_results_topic(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Finalised link statistics published keyed by link; a repeated delivery counts once."""
     stats = consumer.link_stats(_positions(spark, tables_dir))
-    return _run(spark, consumer.result_messages(stats), "results-topic", out_dir).distinct()
+    return _run(spark, tables_dir, consumer.result_messages(stats), "results-topic", out_dir).distinct()
 
 
 def stream_windowed_link_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _run(spark, consumer.windowed_link_counts(_positions(spark, tables_dir)), "windowed-counts", out_dir)
+    return _run(spark, tables_dir,
+                consumer.windowed_link_counts(_positions(spark, tables_dir)), "windowed-counts", out_dir)
 
 
 def stream_sliding_link_speed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _run(spark, consumer.sliding_link_speed(_positions(spark, tables_dir)), "sliding-speed", out_dir)
+    return _run(spark, tables_dir,
+                consumer.sliding_link_speed(_positions(spark, tables_dir)), "sliding-speed", out_dir)
 
 
 def stream_platoon_sessions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _run(spark, consumer.platoon_sessions(_positions(spark, tables_dir)), "platoon-sessions", out_dir)
+    return _run(spark, tables_dir,
+                consumer.platoon_sessions(_positions(spark, tables_dir)), "platoon-sessions", out_dir)
 
 
 def stream_dedup_positions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     rows = consumer.dedup_positions(_positions(spark, tables_dir, "partition", "offset"))
-    return _run(spark, rows, "dedup-positions", out_dir)
+    return _run(spark, tables_dir, rows, "dedup-positions", out_dir)
 
 
 def stream_link_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     links = dimension(tables.read_links(spark, tables_dir))
-    return _run(spark, consumer.link_alerts(_positions(spark, tables_dir), links), "link-alerts", out_dir)
+    return _run(spark, tables_dir,
+                consumer.link_alerts(_positions(spark, tables_dir), links), "link-alerts", out_dir)
 
 
 def stream_link_enrichment(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     links = dimension(tables.read_links(spark, tables_dir))
-    return _run(spark, consumer.link_enrichment(_positions(spark, tables_dir), links), "enrichment", out_dir)
+    return _run(spark, tables_dir,
+                consumer.link_enrichment(_positions(spark, tables_dir), links), "enrichment", out_dir)
 
 
 def stream_arrival_monitor(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     topic_rows = _topic(spark, tables_dir).repartition(spark.sparkContext.defaultParallelism)
-    return _run(spark, consumer.arrival_monitor(topic_rows), "arrival-monitor", out_dir)
+    return _run(spark, tables_dir, consumer.arrival_monitor(topic_rows), "arrival-monitor", out_dir)
 
 
 def _upsert_sink(target: str):
@@ -153,8 +189,9 @@ def stream_stats_upsert(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """
     out_dir = out_dir or work_dir(spark, "stats-upsert")
     stats = consumer.link_stats(_positions(spark, tables_dir))
-    drain(stats.writeStream.outputMode("append").foreachBatch(_upsert_sink(f"{out_dir}/table")),
-          checkpoint=f"{out_dir}/_checkpoint")
+    with state_width(spark, tables_dir):
+        drain(stats.writeStream.outputMode("append").foreachBatch(_upsert_sink(f"{out_dir}/table")),
+              checkpoint=f"{out_dir}/_checkpoint")
     return latest_per_key(keyed.read_batches(spark, f"{out_dir}/table", schemas.LINK_STATS), ["link", "time"])
 
 
@@ -172,8 +209,9 @@ def stream_platoon_state(spark: SparkSession, tables_dir: str, out_dir: str | No
     rows = updates.select("name", F.col("latest.time").alias("time"), F.col("latest.link").alias("link"),
                           F.col("latest.position").alias("position"), F.col("latest.speed").alias("speed"),
                           "messages")
-    drain(rows.writeStream.outputMode("update").foreachBatch(_upsert_sink(f"{out_dir}/table")),
-          checkpoint=f"{out_dir}/_checkpoint")
+    with state_width(spark, tables_dir):
+        drain(rows.writeStream.outputMode("update").foreachBatch(_upsert_sink(f"{out_dir}/table")),
+              checkpoint=f"{out_dir}/_checkpoint")
     return latest_per_key(keyed.read_batches(spark, f"{out_dir}/table", rows.schema), ["name"])
 
 
@@ -217,7 +255,8 @@ def stream_restart(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         stats = consumer.link_stats(consumer.decoded(stream))
         drain(stats.writeStream.format("parquet").outputMode("append"), checkpoint=checkpoint, path=stats_sink)
 
-    run()
+    with state_width(spark, tables_dir):
+        run()
     indexed.where(F.col("row_index") >= half).select(*schemas.MESSAGES.fieldNames()) \
         .write.mode("append").parquet(f"{source}/part=2")
     run()
