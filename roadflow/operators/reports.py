@@ -136,12 +136,15 @@ def network_frames(clean: DataFrame, links: DataFrame, every: float = 60.0) -> D
     frames = clean.where(F.pmod(F.col("t"), F.lit(float(every))) == 0).select("t").distinct()
     w = _w()
     v_ok = F.col("v").isNotNull()
+    # With the log partitioned by t (clean_log(key="t")) the frames, the statistics and
+    # the grid (the broadcast network keeps the frames' partitioning) all share one
+    # partitioning, so the grid joins the statistics without another shuffle.
     stats = (clean.where(on_link(F.col("link")) & (F.pmod(F.col("t"), F.lit(float(every))) == 0))
              .groupBy("t", "link")
              .agg(F.sum(w).alias("_veh"),
                   F.sum(F.when(v_ok, w * F.col("v"))).alias("_vw"),
                   F.sum(F.when(v_ok, w)).alias("_w")))
-    grid = frames.crossJoin(links.select("link", "length"))
+    grid = frames.crossJoin(F.broadcast(links.select("link", "length")))
     out = grid.join(stats, ["t", "link"], "left")
     vehicles = F.coalesce("_veh", F.lit(0)).cast("bigint")
     return out.select(

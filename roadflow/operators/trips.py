@@ -29,13 +29,15 @@ def on_link(link: Column) -> Column:
     return link.isNotNull() & ~link.isin(*schemas.SENTINELS)
 
 
-def clean_log(log: DataFrame) -> DataFrame:
+def clean_log(log: DataFrame, key: str = "name") -> DataFrame:
     """Exact duplicate rows count once; rows with a null link are dropped.
 
-    Partitioned by platoon so per-platoon steps downstream need no further shuffle.
+    The rows are hash-partitioned by ``key`` and de-duplicated within that partitioning,
+    so steps keyed by it downstream (per platoon by default, per instant for the network
+    frames) need no further shuffle.
     """
     return (log.where(F.col("link").isNotNull())
-            .repartition("name")
+            .repartition(key)
             .dropDuplicates())
 
 

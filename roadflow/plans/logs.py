@@ -127,7 +127,8 @@ def vehicle_log(spark: SparkSession, tables_dir: str, names: list[int] | None =
 
 
 def network_frames(spark: SparkSession, tables_dir: str, every: float = 60.0) -> DataFrame:
-    return reports.network_frames(_clean(spark, tables_dir), _links(spark, tables_dir), every)
+    clean = trips.clean_log(tables.read_log(spark, tables_dir), key="t")
+    return reports.network_frames(clean, _links(spark, tables_dir), every)
 
 
 def sampled_traces(spark: SparkSession, tables_dir: str, ratio: float = 0.3, length: int = 5) -> DataFrame:

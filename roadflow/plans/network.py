@@ -34,7 +34,8 @@ def route_detour_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def congestion_spillback_chains(spark: SparkSession, tables_dir: str, ratio: float = 0.25) -> DataFrame:
     links = dimension(tables.read_links(spark, tables_dir))
-    log = tables.read_log(spark, tables_dir).dropDuplicates()
+    # Partitioned by instant once: de-duplication and the per-(t, link) means share it.
+    log = trips.clean_log(tables.read_log(spark, tables_dir), key="t")
     rows = log.where(trips.on_link(F.col("link")) & (F.pmod("t", F.lit(float(schemas.STEP_SECONDS))) == 0))
     speeds = rows.groupBy("t", "link").agg(F.avg("v").alias("mean_speed"))
     return network.congested_chains(speeds, links, ratio)
