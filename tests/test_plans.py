@@ -25,3 +25,15 @@ def test_no_python_udf(spark, data_root, job):
 def test_visits_shuffle_the_log_once(spark, data_root):
     plan = _plan(logs.link_visits(spark, f"{data_root}/sf0.001"))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_trips_reuse_the_visit_partitioning(spark, data_root):
+    plan = _plan(logs.trip_table(spark, f"{data_root}/sf0.001"))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Sort [") == 1
+
+
+def test_decoding_parses_each_message_once(spark, data_root):
+    from roadflow.plans import topic
+    plan = _plan(topic.decode_positions(spark, f"{data_root}/sf0.001"))
+    assert plan.count("from_json(") == 1
