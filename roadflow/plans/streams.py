@@ -43,7 +43,7 @@ MESSAGES_PER_STATE_PARTITION = 500_000
 
 
 @contextmanager
-def state_width(spark: SparkSession, tables_dir: str):
+def _state_width(spark: SparkSession, tables_dir: str):
     """Size the state partitions of streaming queries started inside the block.
 
     A streaming query fixes its shuffle (state) partition count when its checkpoint is
@@ -66,7 +66,7 @@ def state_width(spark: SparkSession, tables_dir: str):
 def _run(spark: SparkSession, tables_dir: str, df: DataFrame, job: str, out_dir: str | None,
          mode: str = "append") -> DataFrame:
     out_dir = out_dir or work_dir(spark, job)
-    with state_width(spark, tables_dir):
+    with _state_width(spark, tables_dir):
         drain(df.writeStream.format("parquet").outputMode(mode),
               checkpoint=f"{out_dir}/_checkpoint", path=f"{out_dir}/table")
     return spark.read.schema(df.schema).parquet(f"{out_dir}/table")
@@ -108,7 +108,7 @@ def traffic_stream_consumer(spark: SparkSession, tables_dir: str, out_dir: str |
     if show_batches:
         queries.append((stats.writeStream.format("console").outputMode("append").option("numRows", 20),
                         f"{out_dir}/_checkpoints/console", None))
-    with state_width(spark, tables_dir):
+    with _state_width(spark, tables_dir):
         drain_all(spark, queries)
     return _store(spark, stats, f"{out_dir}/link_stats")
 
@@ -121,7 +121,7 @@ def stream_raw_sink(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or work_dir(spark, "raw-sink")
     positions = _positions(spark, tables_dir)
-    with state_width(spark, tables_dir):
+    with _state_width(spark, tables_dir):
         drain(_by_date(positions).writeStream.format("parquet").outputMode("append").partitionBy("event_date"),
               checkpoint=f"{out_dir}/_checkpoint", path=f"{out_dir}/table")
     return _store(spark, positions, f"{out_dir}/table")
@@ -189,7 +189,7 @@ def stream_stats_upsert(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """
     out_dir = out_dir or work_dir(spark, "stats-upsert")
     stats = consumer.link_stats(_positions(spark, tables_dir))
-    with state_width(spark, tables_dir):
+    with _state_width(spark, tables_dir):
         drain(stats.writeStream.outputMode("append").foreachBatch(_upsert_sink(f"{out_dir}/table")),
               checkpoint=f"{out_dir}/_checkpoint")
     return latest_per_key(keyed.read_batches(spark, f"{out_dir}/table", schemas.LINK_STATS), ["link", "time"])
@@ -209,7 +209,7 @@ def stream_platoon_state(spark: SparkSession, tables_dir: str, out_dir: str | No
     rows = updates.select("name", F.col("latest.time").alias("time"), F.col("latest.link").alias("link"),
                           F.col("latest.position").alias("position"), F.col("latest.speed").alias("speed"),
                           "messages")
-    with state_width(spark, tables_dir):
+    with _state_width(spark, tables_dir):
         drain(rows.writeStream.outputMode("update").foreachBatch(_upsert_sink(f"{out_dir}/table")),
               checkpoint=f"{out_dir}/_checkpoint")
     return latest_per_key(keyed.read_batches(spark, f"{out_dir}/table", rows.schema), ["name"])
@@ -255,7 +255,7 @@ def stream_restart(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         stats = consumer.link_stats(consumer.decoded(stream))
         drain(stats.writeStream.format("parquet").outputMode("append"), checkpoint=checkpoint, path=stats_sink)
 
-    with state_width(spark, tables_dir):
+    with _state_width(spark, tables_dir):
         run()
     indexed.where(F.col("row_index") >= half).select(*schemas.MESSAGES.fieldNames()) \
         .write.mode("append").parquet(f"{source}/part=2")
