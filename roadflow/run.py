@@ -31,6 +31,9 @@ def jobs() -> dict:
 
 
 def _value(text: str):
+    """A parameter from text: int, float, a comma-separated list of those, or the text."""
+    if "," in text:
+        return [_value(part.strip()) for part in text.split(",")]
     for cast in (int, float):
         try:
             return cast(text)
