@@ -9,6 +9,7 @@ import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
 _FACTOR = 0x9E3779B97F4A7C15
+_INVERSE = pow(_FACTOR, -1, 1 << 64)
 _BYTE = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
 
 
@@ -52,3 +53,15 @@ def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
             return mixed(total)
         part = part[:-width] * factor + part[width:]
         width *= 2
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.cumprod(out, dtype=np.uint64)
+
+
+def range_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of ``data[begin:end]`` for many ranges, from one running sum."""
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE[data] * _powers(_FACTOR, len(data)), dtype=np.uint64)])
+    return mixed((sums[ends] - sums[begins]) * _powers(_INVERSE, len(data) + 1)[begins])

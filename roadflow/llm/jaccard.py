@@ -25,21 +25,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadflow.llm.components import components
-from roadflow.llm.grams import blocks, mixed
+from roadflow.llm.grams import blocks, mixed, range_hashes
 from roadflow.session import dimension, work_dir
 
 FAMILY_BLOCK = 1500  # classes that one search holds at once
 _LETTER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-_BYTE = np.random.default_rng(11).integers(0, 1 << 64, 256, np.uint64)
 _STEP = 0x9E3779B97F4A7C15
-_BACK = pow(_STEP, -1, 1 << 64)
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, dtype=np.uint64)
 
 
 def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,8 +41,7 @@ def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     first[at] = True  # a word ends with its text
     begins = np.flatnonzero(~gap[1:-1] & (gap[:-2] | first[:-1]))
     ends = np.flatnonzero(~gap[1:-1] & (gap[2:] | first[1:])) + 1
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE[_LETTER[data]] * _powers(_STEP, len(data)), dtype=np.uint64)])
-    return mixed((sums[ends] - sums[begins]) * _powers(_BACK, len(data) + 1)[begins]), np.searchsorted(begins, at)
+    return range_hashes(_LETTER[data], begins, ends), np.searchsorted(begins, at)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 SMALL_BYTES = 32 << 20
 SPANS = "array<struct<start:bigint,end:bigint>>"
@@ -28,6 +29,22 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[new].tolist(), ends[np.append(new[1:], len(ends)) - 1].tolist()))
 
 
+def by_document(ranges: DataFrame, target: str, least: int = 1) -> DataFrame:
+    """Write one row per document with its ranges (doc_id, start, end), touching ones joined and
+    those of fewer than ``least`` bytes left out, and read them back."""
+    @F.arrow_udf(SPANS)
+    def joined(lists: pa.Array) -> pa.Array:
+        flat, stops = lists.flatten(), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+        starts, ends = (flat.field(k).to_numpy() for k in (0, 1))
+        return pa.array([[{"start": i, "end": j} for i, j in merged(starts[a:b], ends[a:b]) if j - i >= least]
+                         for a, b in zip(stops, stops[1:])],
+                        pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+
+    (ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("all"))
+     .select("doc_id", joined("all").alias("spans")).where(F.size("spans") > 0).write.parquet(target))
+    return ranges.sparkSession.read.parquet(target)
+
+
 def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Documents without the bytes in ``spans`` (doc_id, spans), a written table.
 
@@ -57,3 +74,9 @@ def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     joined = docs.join(small(spans, "spans").withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left")
     return (joined.withColumn("_cut", cut("text", F.coalesce("spans", F.array().cast(SPANS))))
             .select(*(docs[c] for c in docs.columns), "_cut.*"))
+
+
+@F.arrow_udf(StringType())
+def decoded(values: pa.Array) -> pa.Array:
+    """Text of UTF-8 bytes, without characters that a cut left incomplete."""
+    return pa.array([v.as_py().decode(errors="ignore") for v in values], pa.string())

@@ -24,10 +24,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from roadflow.llm.grams import blocks, window_hashes
-from roadflow.llm.spans import SPANS, merged, small, without_spans
+from roadflow.llm.spans import by_document, decoded, merged, small, without_spans
 from roadflow.session import work_dir
 
 LENGTH = 50
@@ -233,21 +232,6 @@ def _removed(length: int):
     return run
 
 
-def _by_document(ranges: DataFrame, target: str) -> DataFrame:
-    """Write one row per document with its longest ranges, and read them back."""
-    @F.arrow_udf(SPANS)
-    def joined(lists: pa.Array) -> pa.Array:
-        flat, stops = lists.flatten(), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
-        starts, ends = (flat.field(k).to_numpy() for k in (0, 1))
-        return pa.array([[{"start": i, "end": j} for i, j in merged(starts[a:b], ends[a:b])]
-                         for a, b in zip(stops, stops[1:])],
-                        pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
-
-    (ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("all"))
-     .select("doc_id", joined("all").alias("spans")).write.parquet(target))
-    return ranges.sparkSession.read.parquet(target)
-
-
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Byte ranges (doc_id, spans) under strings of ``length`` bytes that also start in a
     document with a smaller id."""
@@ -259,7 +243,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     buckets = max(16, 2 * texts.rdd.getNumPartitions())
     shared = (texts.mapInArrow(_messages(length, buckets), "bucket int, ids binary, counts binary, names binary, first binary, more binary")
               .groupBy("bucket").applyInArrow(_shared, "doc_id bigint, start bigint, end bigint"))
-    stretches = _by_document(shared, f"{place}/stretches")
+    stretches = by_document(shared, f"{place}/stretches")
     (texts.join(small(stretches, "spans"), "doc_id").select("doc_id", "text", "spans")
      .mapInArrow(_strings(length), "anchor bigint, digest bigint, doc_id bigint, start bigint, n int, string binary")
      .write.parquet(f"{place}/strings"))
@@ -272,23 +256,18 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             .withColumn("bits", F.when(F.col("doc_id") > F.col("first"), -1).otherwise(F.col("bits"))).where("bits != 0")
             .select("doc_id", "start", "n", "bits")
             .mapInArrow(_removed(length), "doc_id bigint, start bigint, end bigint"))
-    return _by_document(hits, f"{place}/spans")
+    return by_document(hits, f"{place}/spans")
 
 
 def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Documents without what an earlier one holds as well. Characters that a cut leaves
     incomplete go too, and so do documents of which nothing remains."""
     cut = without_spans(docs, repeated_spans(docs, length))
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(_decoded("kept"))
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(decoded("kept"))
     return (cut.withColumn("text", text).where("n_removed = 0 or text != ''")
             .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
-@F.arrow_udf(StringType())
-def _decoded(values: pa.Array) -> pa.Array:
-    return pa.array([v.as_py().decode(errors="ignore") for v in values], pa.string())
-
-
 def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove repeated 50-byte strings from all documents and digest what remains."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
