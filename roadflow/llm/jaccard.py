@@ -34,13 +34,18 @@ _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _STEP = 0x9E3779B97F4A7C15
 
 
-def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word of a run of texts, A-Z in lower case, and where each text's begin."""
+def word_ranges(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a run of texts begin and end."""
     gap = np.concatenate([[True], _SPACE[data], [True]])
     first = np.zeros(len(data) + 1, bool)
     first[at] = True  # a word ends with its text
     begins = np.flatnonzero(~gap[1:-1] & (gap[:-2] | first[:-1]))
-    ends = np.flatnonzero(~gap[1:-1] & (gap[2:] | first[1:])) + 1
+    return begins, np.flatnonzero(~gap[1:-1] & (gap[2:] | first[1:])) + 1
+
+
+def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word of a run of texts, A-Z in lower case, and where each text's begin."""
+    begins, ends = word_ranges(data, at)
     return range_hashes(_LETTER[data], begins, ends), np.searchsorted(begins, at)
 
 
