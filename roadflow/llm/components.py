@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.session import shared_dir
+from roadflow.session import work_dir
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -15,10 +15,17 @@ def components(links: DataFrame) -> DataFrame:
     node below the smallest of them, first the larger ones, then the smaller ones, until all
     components are stars; the number of rounds grows with the logarithm of a component.
     Returns ``node`` and ``component`` for all nodes of links between different nodes."""
-    shared_dir(links.sparkSession)
+    place, rounds = work_dir(links.sparkSession, "components"), 0
+
+    def written(table: DataFrame) -> DataFrame:
+        nonlocal rounds
+        rounds += 1
+        table.distinct().write.parquet(f"{place}/{rounds}")
+        return links.sparkSession.read.parquet(f"{place}/{rounds}")
+
     a, b = links.columns
-    edges = (links.where(F.col(a) != F.col(b))
-             .select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high")).distinct().checkpoint())
+    edges = written(links.where(F.col(a) != F.col(b))
+                    .select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high")))
     before = None
     while True:
         mark = edges.agg(F.count("*"), F.sum(F.xxhash64("low", "high").cast("decimal(20,0)"))).first()
@@ -30,7 +37,7 @@ def components(links: DataFrame) -> DataFrame:
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         hung = both.where("v > u").join(least, "u").select(F.col("m").alias("low"), F.col("v").alias("high")).distinct()
         least = hung.groupBy("high").agg(F.min("low").alias("m"))
-        edges = (hung.join(least, "high").select(F.col("m").alias("low"), F.col("low").alias("high"))
-                 .where("low < high").union(least.select("m", "high")).distinct().checkpoint())
+        edges = written(hung.join(least, "high").select(F.col("m").alias("low"), F.col("low").alias("high"))
+                        .where("low < high").union(least.select(F.col("m").alias("low"), "high")))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
         edges.select("low", "low")).distinct()

@@ -117,7 +117,7 @@ def _shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         own = [np.frombuffer(p, np.int64) for p in batch.column(1).to_pylist()]
         part = np.concatenate(own) if own else np.empty(0, np.int64)
         name = np.repeat(batch.column(0).to_numpy(), [len(p) for p in own])
-        order = np.argsort(part, kind="stable")
+        order = np.lexsort((name, part))
         part, name = part[order], name[order]
         new = np.concatenate([[True], part[1:] != part[:-1]])[:len(part)]
         leader = name[np.maximum.accumulate(np.where(new, np.arange(len(part)), 0))] if len(part) else name
@@ -182,8 +182,8 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80,
     classes = (described.where("n_shingles > 0").groupBy("class")
                .agg(F.any_value("parts").alias("parts")))
     parts = classes.mapInArrow(_shared_parts, "part bigint, class bigint, other bigint")
-    before = F.lag("class").over(Window.partitionBy("part").orderBy("class"))
-    maybe = parts.select("class", F.coalesce("other", before).alias("other")).where("other is not null").distinct()
+    least = F.min("class").over(Window.partitionBy("part"))
+    maybe = parts.select("class", F.coalesce("other", least).alias("other")).where("class != other").distinct()
     families = components(maybe).withColumnsRenamed({"node": "class", "component": "family"})
     first = described.where("doc_id is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     families.join(first, "class").write.parquet(f"{place}/members")
