@@ -26,12 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.llm.grams import blocks, window_hashes
-from roadflow.llm.spans import by_document, decoded, merged, small, without_spans
+from roadflow.llm.spans import by_document, decoded, small, without_spans
 from roadflow.session import work_dir
 
 LENGTH = 50
 ANCHOR = 16
-SORTED_BYTES = 1 << 20  # text whose suffixes are sorted at once
+SORTED_BYTES = 1 << 18  # text whose suffixes are sorted at once
 _PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -110,14 +110,15 @@ def _strings(length: int):
             # In order of ids, so that the row with the string has the batch's smallest document.
             for doc, text, spans in zip(*(c.to_pylist() for c in batch.sort_by("doc_id").columns)):
                 data = text.encode()
-                for a, b in merged(*np.array([(s["start"], s["end"]) for s in spans], np.int64).T):
-                    part = np.frombuffer(data, np.uint8)[a:b + length - 1]
-                    first, last, _, name = anchors(part, length)
-                    for i, j, anchor in zip(first.tolist(), last.tolist(), name.view(np.int64).tolist()):
-                        string = data[a + i:a + j + length]
-                        known = hash(string)
-                        rows.append((anchor, string if known not in seen else None, string, doc, a + i, j - i + 1))
-                        seen.add(known)
+                first, last, _, name = anchors(np.frombuffer(data, np.uint8), length)
+                # A stretch begins and ends with whole runs of windows.
+                bounds = np.searchsorted(first, [(s["start"], s["end"]) for s in spans])
+                kept = np.concatenate([np.arange(a, b) for a, b in bounds])
+                for i, j, anchor in zip(first[kept].tolist(), last[kept].tolist(), name[kept].view(np.int64).tolist()):
+                    string = data[i:j + length]
+                    known = hash(string)
+                    rows.append((anchor, string if known not in seen else None, string, doc, i, j - i + 1))
+                    seen.add(known)
             if rows:
                 anchor, string, whole, doc, start, n = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
