@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from roadflow import schemas
 
@@ -26,9 +27,12 @@ def decode_struct(text: Column) -> Column:
 
     A field that is absent or of the wrong JSON type is null (a quoted or fractional
     number for an integer field), text that is not a JSON object gives all nulls,
-    unknown fields are ignored.
+    unknown fields are ignored.  The text is read as the only element of a list, which
+    anything behind the object would spoil.
     """
-    return F.from_json(text, schemas.POSITION_JSON)
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schemas.POSITION_JSON), strict)
+    return F.when(F.size(found) == 1, F.get(found, 0))
 
 
 def typed_fields(parsed: str) -> list[Column]:

@@ -63,7 +63,7 @@ def forecast_speeds(bins: DataFrame, model) -> DataFrame:
         feats = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(last)
         pred = model.transform(feats)
     start = F.timestamp_add("SECOND", F.lit(BIN_SECONDS), F.col("bin"))
-    bounded = F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.col("free_flow_speed"))
+    bounded = F.greatest(F.col("prediction"), F.lit(0.0))
     return pred.select("link", start.alias("forecast_start"),
                        F.timestamp_add("SECOND", F.lit(BIN_SECONDS), start).alias("forecast_end"),
                        bounded.alias("forecast_speed"), "last_speed", "link_mean", "free_flow_speed")

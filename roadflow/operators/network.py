@@ -99,11 +99,6 @@ def shortest_paths(links: DataFrame, sources: DataFrame, cost: F.Column) -> Data
     return spread.groupBy("_bucket").applyInPandas(search, _PATHS)
 
 
-def link_edges(links: DataFrame, cost: F.Column) -> DataFrame:
-    return links.select(F.col("start_node").alias("src"), F.col("end_node").alias("dst"),
-                        F.col("link"), cost.alias("cost"))
-
-
 def junctions(links: DataFrame) -> DataFrame:
     return (links.select(F.col("start_node").alias("junction"))
             .union(links.select(F.col("end_node").alias("junction"))).distinct())

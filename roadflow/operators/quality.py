@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from roadflow import schemas
 from roadflow.functions.codec import decode_struct, parse_message_time, typed_fields, value_text
 
-# Reasons a trajectory log row fails validation, in the order they are checked.
-LOG_REASONS = ("null_field", "unknown_link", "negative_time", "off_grid")
-# Reasons a position message is quarantined, in the order they are checked.
-MESSAGE_REASONS = ("not_json", "bad_type", "missing_field", "bad_time")
-
 _INTEGER_FIELDS = ("name", "dn")
 _NUMBER_FIELDS = ("position", "spacing", "speed")
 _TEXT_FIELDS = ("origin", "destination", "time", "link")
@@ -89,7 +84,10 @@ def split_messages(messages: DataFrame) -> DataFrame:
     keep = ["partition", "offset", "timestamp", "value_text"]
     parsed = messages.select(
         "partition", "offset", "timestamp", text.alias("value_text"),
-        F.try_parse_json(text).alias("_v"), decode_struct(text).alias("_pos"))
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_list"), decode_struct(text).alias("_pos"))
+    # Text with anything behind its first value is no JSON.
+    alone = F.variant_get("_list", "$[1]", "variant").isNull()
+    parsed = parsed.withColumn("_v", F.when(alone, F.variant_get("_list", "$[0]", "variant")))
     typed = parsed.select(*keep, "_pos", F.variant_get("_v", "$.time", "string").alias("_time_text"),
                           *variant_types(F.col("_v")))
     return typed.select(*keep, message_reason(F.col("_time_text")).alias("reason"), *typed_fields("_pos"))

@@ -19,11 +19,6 @@ from pyspark.sql import functions as F
 from roadflow import schemas
 
 
-def is_sentinel(link: Column) -> Column:
-    """True for the two sentinel link values; null for a null link."""
-    return link.isin(*schemas.SENTINELS)
-
-
 def on_link(link: Column) -> Column:
     """True for rows on a real link (not a sentinel, not null)."""
     return link.isNotNull() & ~link.isin(*schemas.SENTINELS)

@@ -122,8 +122,8 @@ def od_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.od_summary(trip_table(spark, tables_dir))
 
 
-def vehicle_log(spark: SparkSession, tables_dir: str, names: list[int] | None = None) -> DataFrame:
-    return reports.vehicle_log(_clean(spark, tables_dir), names)
+def vehicle_log(spark: SparkSession, tables_dir: str, names: int | list[int] | None = None) -> DataFrame:
+    return reports.vehicle_log(_clean(spark, tables_dir), [names] if isinstance(names, int) else names)
 
 
 def network_frames(spark: SparkSession, tables_dir: str, every: float = 60.0) -> DataFrame:

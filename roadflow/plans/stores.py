@@ -76,34 +76,39 @@ def link_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_stored_positions(spark: SparkSession, tables_dir: str, target: str | None = None,
-                            batch_id: int = 0) -> DataFrame:
+                            batch_id: int | None = None) -> DataFrame:
     """Merge the position store into a table keyed on (name, time); rows without either
-    are set aside in ``<target>-set-aside``."""
+    are set aside in ``<target>-set-aside``.
+
+    Without a ``batch_id`` (as in the other upserts) the input's content names the batch, so
+    new input adds to the table and repeated input changes nothing."""
     target = target or work_dir(spark, "positions-by-key")
     positions = tables.read_stored_positions(spark, tables_dir)
+    batch_id = keyed.content_id(positions) if batch_id is None else batch_id
     keyed.write_batch(stores.dedupe_positions(positions), target, batch_id)
     aside = positions.where(F.col("name").isNull() | F.col("time").isNull())
-    aside.write.mode("overwrite").parquet(target + "-set-aside")
+    keyed.write_batch(aside, target + "-set-aside", batch_id)
     merged = keyed.read_batches(spark, target, schemas.STORED_POSITION).drop("batch_id")
     return stores.dedupe_positions(merged)
 
 
 def upsert_link_stats(spark: SparkSession, tables_dir: str, target: str | None = None,
-                      batch_id: int = 0) -> DataFrame:
+                      batch_id: int | None = None) -> DataFrame:
     """Merge statistics documents keyed on (link, time): copies once, writers summed."""
     target = target or work_dir(spark, "link-stats-by-key")
     docs = (tables.read_stored_link_stats(spark, tables_dir).where(F.col("link").isNotNull())
             .select("link", "time", "vcount", "vspeed").distinct())
-    keyed.write_batch(docs, target, batch_id)
+    keyed.write_batch(docs, target, keyed.content_id(docs) if batch_id is None else batch_id)
     return stores.merge_link_stats(keyed.read_batches(spark, target, schemas.LINK_STATS).drop("batch_id"))
 
 
 def platoon_latest_state(spark: SparkSession, tables_dir: str, target: str | None = None,
-                         batch_id: int = 0) -> DataFrame:
+                         batch_id: int | None = None) -> DataFrame:
     """Current state per platoon, kept in a table upserted by platoon."""
     target = target or work_dir(spark, "platoon-state")
-    state = stores.latest_state(tables.read_stored_positions(spark, tables_dir))
-    keyed.write_batch(state, target, batch_id)
+    positions = tables.read_stored_positions(spark, tables_dir)
+    state = stores.latest_state(positions)
+    keyed.write_batch(state, target, keyed.content_id(positions) if batch_id is None else batch_id)
     return merge_platoon_states(keyed.read_batches(spark, target, state.schema))
 
 

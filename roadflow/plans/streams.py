@@ -32,30 +32,26 @@ def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _positions(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
-    # A topic file is one split; spread each micro-batch before parsing its JSON.  A broker
-    # source gets its parallelism from topic partitions (or the minPartitions option).
-    topic_rows = _topic(spark, tables_dir).repartition(spark.sparkContext.defaultParallelism)
-    return consumer.decoded(topic_rows, *keep)
+    # The source sets the splits: file splits, topic partitions or the minPartitions option.
+    return consumer.decoded(_topic(spark, tables_dir), *keep)
 
 
-# Topic messages per state partition that a streaming query is sized for.
-MESSAGES_PER_STATE_PARTITION = 500_000
+# Setting for the number of state partitions of a streaming query; one per core if unset.
+STATE_PARTITIONS = "spark.roadflow.statePartitions"
 
 
 @contextmanager
-def _state_width(spark: SparkSession, tables_dir: str):
+def _state_width(spark: SparkSession):
     """Size the state partitions of streaming queries started inside the block.
 
     A streaming query fixes its shuffle (state) partition count when its checkpoint is
-    first created.  It is sized to the topic: one partition per
-    MESSAGES_PER_STATE_PARTITION messages, at least one per core and never above the
-    session's setting, which is restored afterwards.
+    first created, so it must suit what the topic may grow to, not what it holds now: it
+    comes from STATE_PARTITIONS or the cluster's cores.  The session's own setting is
+    restored afterwards.
     """
     key = "spark.sql.shuffle.partitions"
     configured = spark.conf.get(key)
-    messages = tables.read_messages(spark, tables_dir).count()
-    wanted = -(-messages // MESSAGES_PER_STATE_PARTITION)
-    width = min(int(configured), max(spark.sparkContext.defaultParallelism, wanted))
+    width = int(spark.conf.get(STATE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
     spark.conf.set(key, str(width))
     try:
         yield width
@@ -66,7 +62,7 @@ def _state_width(spark: SparkSession, tables_dir: str):
 def _run(spark: SparkSession, tables_dir: str, df: DataFrame, job: str, out_dir: str | None,
          mode: str = "append") -> DataFrame:
     out_dir = out_dir or work_dir(spark, job)
-    with _state_width(spark, tables_dir):
+    with _state_width(spark):
         drain(df.writeStream.format("parquet").outputMode(mode),
               checkpoint=f"{out_dir}/_checkpoint", path=f"{out_dir}/table")
     return spark.read.schema(df.schema).parquet(f"{out_dir}/table")
@@ -108,7 +104,7 @@ def traffic_stream_consumer(spark: SparkSession, tables_dir: str, out_dir: str |
     if show_batches:
         queries.append((stats.writeStream.format("console").outputMode("append").option("numRows", 20),
                         f"{out_dir}/_checkpoints/console", None))
-    with _state_width(spark, tables_dir):
+    with _state_width(spark):
         drain_all(spark, queries)
     return _store(spark, stats, f"{out_dir}/link_stats")
 
@@ -121,7 +117,7 @@ def stream_raw_sink(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or work_dir(spark, "raw-sink")
     positions = _positions(spark, tables_dir)
-    with _state_width(spark, tables_dir):
+    with _state_width(spark):
         drain(_by_date(positions).writeStream.format("parquet").outputMode("append").partitionBy("event_date"),
               checkpoint=f"{out_dir}/_checkpoint", path=f"{out_dir}/table")
     return _store(spark, positions, f"{out_dir}/table")
@@ -171,8 +167,7 @@ def stream_link_enrichment(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def stream_arrival_monitor(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    topic_rows = _topic(spark, tables_dir).repartition(spark.sparkContext.defaultParallelism)
-    return _run(spark, tables_dir, consumer.arrival_monitor(topic_rows), "arrival-monitor", out_dir)
+    return _run(spark, tables_dir, consumer.arrival_monitor(_topic(spark, tables_dir)), "arrival-monitor", out_dir)
 
 
 def _upsert_sink(target: str):
@@ -189,7 +184,7 @@ def stream_stats_upsert(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """
     out_dir = out_dir or work_dir(spark, "stats-upsert")
     stats = consumer.link_stats(_positions(spark, tables_dir))
-    with _state_width(spark, tables_dir):
+    with _state_width(spark):
         drain(stats.writeStream.outputMode("append").foreachBatch(_upsert_sink(f"{out_dir}/table")),
               checkpoint=f"{out_dir}/_checkpoint")
     return latest_per_key(keyed.read_batches(spark, f"{out_dir}/table", schemas.LINK_STATS), ["link", "time"])
@@ -209,7 +204,7 @@ def stream_platoon_state(spark: SparkSession, tables_dir: str, out_dir: str | No
     rows = updates.select("name", F.col("latest.time").alias("time"), F.col("latest.link").alias("link"),
                           F.col("latest.position").alias("position"), F.col("latest.speed").alias("speed"),
                           "messages")
-    with _state_width(spark, tables_dir):
+    with _state_width(spark):
         drain(rows.writeStream.outputMode("update").foreachBatch(_upsert_sink(f"{out_dir}/table")),
               checkpoint=f"{out_dir}/_checkpoint")
     return latest_per_key(keyed.read_batches(spark, f"{out_dir}/table", rows.schema), ["name"])
@@ -255,7 +250,7 @@ def stream_restart(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         stats = consumer.link_stats(consumer.decoded(stream))
         drain(stats.writeStream.format("parquet").outputMode("append"), checkpoint=checkpoint, path=stats_sink)
 
-    with _state_width(spark, tables_dir):
+    with _state_width(spark):
         run()
     indexed.where(F.col("row_index") >= half).select(*schemas.MESSAGES.fieldNames()) \
         .write.mode("append").parquet(f"{source}/part=2")

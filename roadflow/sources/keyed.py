@@ -24,6 +24,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .parquet(path))
 
 
+def content_id(df: DataFrame) -> int:
+    """A batch id that follows from the rows: equal inputs share it, others have their own."""
+    row = F.xxhash64(F.struct(*df.columns)).cast("decimal(38,0)")
+    count, total = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(row), F.lit(0))).first()
+    return (int(total) * 1_000_003 + count) % (1 << 62)
+
+
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All rows of the keyed table with their ``batch_id``; empty if nothing was written.
 
@@ -32,6 +39,8 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     try:
         return spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         # Nothing written yet (a stream without any batch): the table is empty.
         return spark.createDataFrame([], full)

@@ -70,8 +70,10 @@ def platoon_sessions(positions: DataFrame, gap_seconds: int = SESSION_GAP_SECOND
                      delay: str = schemas.WATERMARK_DELAY) -> DataFrame:
     """Activity sessions per platoon: rows, distinct links, start and end."""
     gap = f"{gap_seconds - 1} seconds 999999 microseconds"
-    agg = (positions.where(F.col("time").isNotNull() & F.col("name").isNotNull())
-           .withWatermark("time", delay)
+    # Rows without a name advance the watermark too, so they go only behind it; naming the
+    # time in the condition keeps Spark from moving it forward.
+    agg = (positions.withWatermark("time", delay)
+           .where(F.col("name").isNotNull() | F.col("time").isNull())
            .groupBy("name", F.session_window("time", gap).alias("s"))
            .agg(F.count(F.lit(1)).alias("positions"), F.collect_set("link").alias("_links"),
                 F.max("time").alias("_last")))
@@ -108,9 +110,10 @@ def link_alerts(positions: DataFrame, links: DataFrame, width: str = "1 minute",
     ``links`` is the static, size-checked network joined to the stream.
     """
     net = links.select(F.col("link").alias("_lk"), "free_flow_speed")
-    rows = positions.where(F.col("time").isNotNull())
-    rows = rows.join(net, rows["link"] == net["_lk"])
-    agg = (rows.withWatermark("time", delay)
+    # Rows on unknown links or without one advance the watermark too: it comes before the
+    # join, and a null-safe condition keeps Spark from filtering links in front of it.
+    rows = positions.where(F.col("time").isNotNull()).withWatermark("time", delay)
+    agg = (rows.join(net, rows["link"].eqNullSafe(net["_lk"]))
            .groupBy("link", "free_flow_speed", F.window("time", width).alias("w"))
            .agg(F.avg("speed").alias("mean_speed"), F.count("speed").alias("observations")))
     return (agg.where((F.col("observations") >= min_obs)
