@@ -1,11 +1,9 @@
 """Path and connectivity questions on the road network.
 
-Shortest paths: the network is a bounded dimension (a city's links), so after a size
-check it is shipped to every task as a broadcast variable, and Spark spreads the
-*sources* over tasks; each task runs Dijkstra for its sources with the standard
-library heap.  Per-hour link costs are computed by Spark and cogrouped with the
-sources of that hour.  Work grows with the number of (hour, source) searches and is
-spread across the cluster; nothing but the size-checked network passes the driver.
+Shortest paths: the searches are dealt into buckets by their origin (and hour), and each
+bucket is cogrouped with a copy of the road network, which reaches it by a shuffle.  A task
+runs Dijkstra for its origins with the standard library heap.  Work grows with the number of
+searches and is spread over the cluster; the network never passes the driver.
 
 Chains of congested links use min-label propagation as an iterative DataFrame plan.
 """
@@ -18,14 +16,15 @@ import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from roadflow.session import BROADCAST_ROW_LIMIT, shared_dir
+from roadflow.session import shared_dir
 
 # Digits path costs are rounded to when equal-cost paths are compared by hop count.
 COST_DIGITS = 9
 # Rounds between two checkpoints of an iteration.
 CHECKPOINT_EVERY = 5
+# Groups that the searches of one hour are dealt into.
+HOUR_BUCKETS = 8
 
 
 def _materialise(df: DataFrame, round_no: int) -> DataFrame:
@@ -35,14 +34,13 @@ def _materialise(df: DataFrame, round_no: int) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def dijkstra(adjacency: dict, origin: str, override: dict | None = None) -> dict:
+def dijkstra(adjacency: dict, origin: str, budget: float = float("inf")) -> dict:
     """Best (cost, hops) from ``origin`` to every reachable node.
 
-    ``adjacency`` maps a node to [(link, next node, cost)]; ``override`` maps a link to
-    a cost replacing its own.  Paths compare by cost rounded to COST_DIGITS, then by
+    ``adjacency`` maps a node to [(link, next node, cost)].  Nodes farther than ``budget``
+    may be left out.  Paths compare by cost rounded to COST_DIGITS, then by
     hop count.  Returns {node: (cost, hops)}.
     """
-    override = override or {}
     best = {origin: (0.0, 0, 0.0)}
     heap = [(0.0, 0, 0.0, origin)]
     settled = set()
@@ -52,8 +50,10 @@ def dijkstra(adjacency: dict, origin: str, override: dict | None = None) -> dict
             continue
         settled.add(node)
         for link, nxt, own in adjacency.get(node, ()):
-            c = cost + override.get(link, own)
+            c = cost + own
             key = (round(c, COST_DIGITS), hops + 1)
+            if key[0] > budget:
+                continue
             seen = best.get(nxt)
             if seen is None or key < seen[:2]:
                 best[nxt] = (key[0], key[1], c)
@@ -61,42 +61,37 @@ def dijkstra(adjacency: dict, origin: str, override: dict | None = None) -> dict
     return {n: (v[2], v[1]) for n, v in best.items()}
 
 
-def network_broadcast(links: DataFrame, cost: F.Column, limit: int = BROADCAST_ROW_LIMIT):
-    """Ship the network (link, start, end, cost) to the executors after a size check."""
-    edges = links.select("link", "start_node", "end_node", cost.alias("cost"))
-    n = edges.count()
-    if n > limit:
-        raise ValueError(f"road network has {n} links, more than the broadcast limit {limit}")
-    adjacency: dict = {}
-    for row in edges.toLocalIterator():
-        adjacency.setdefault(row["start_node"], []).append((row["link"], row["end_node"], float(row["cost"])))
-    return links.sparkSession.sparkContext.broadcast(adjacency)
+def _edges(links: DataFrame, cost: F.Column) -> DataFrame:
+    return links.select("link", "start_node", "end_node", cost.cast("double").alias("cost"))
 
 
-_PATHS = T.StructType([
-    T.StructField("origin", T.StringType()),
-    T.StructField("node", T.StringType()),
-    T.StructField("cost", T.DoubleType()),
-    T.StructField("hops", T.IntegerType()),
-])
+def _searches(sources: DataFrame, edges: DataFrame, keys: dict[str, str], width: int,
+              budget: float = float("inf")) -> DataFrame:
+    """Run a search for every row of ``sources`` (keys, origin) on the ``edges`` of its keys.
 
+    ``keys`` maps key columns to their types; ``width`` is the number of buckets per key."""
+    names = [*keys, "origin", "node", "cost", "hops"]
 
-def shortest_paths(links: DataFrame, sources: DataFrame, cost: F.Column) -> DataFrame:
-    """(origin, node, cost, hops) for every source in ``sources.origin`` and reachable node."""
-    adjacency = network_broadcast(links, cost)
-    width = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def search(origins: pd.DataFrame, network: pd.DataFrame) -> pd.DataFrame:
+        adjacency: dict = {}
+        for link, start, end, cost in zip(*(network[c] for c in ("link", "start_node", "end_node", "cost"))):
+            adjacency.setdefault(start, []).append((link, end, cost))
+        rows = [(*row, node, cost, hops) for row in origins[[*keys, "origin"]].itertuples(index=False, name=None)
+                for node, (cost, hops) in dijkstra(adjacency, row[-1], budget).items()]
+        return pd.DataFrame(rows, columns=names)
 
-    def search(batch: pd.DataFrame) -> pd.DataFrame:
-        adj = adjacency.value
-        out = []
-        for origin in batch["origin"]:
-            for node, (c, h) in dijkstra(adj, origin).items():
-                out.append((origin, node, c, h))
-        return pd.DataFrame(out, columns=["origin", "node", "cost", "hops"])
+    dealt = sources.withColumn("_bucket", F.pmod(F.xxhash64("origin"), F.lit(width)).cast("int"))
+    copies = edges.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
+    schema = ", ".join([*(f"{k} {t}" for k, t in keys.items()), "origin string, node string, cost double, hops int"])
+    return (dealt.groupBy(*keys, "_bucket").cogroup(copies.groupBy(*keys, "_bucket"))
+            .applyInPandas(search, schema))
 
-    spread = sources.select("origin").distinct().withColumn(
-        "_bucket", F.pmod(F.xxhash64("origin"), F.lit(width)))
-    return spread.groupBy("_bucket").applyInPandas(search, _PATHS)
+
+def shortest_paths(links: DataFrame, sources: DataFrame, cost: F.Column,
+                   budget: float = float("inf")) -> DataFrame:
+    """(origin, node, cost, hops) for every source in ``sources.origin`` and reachable node."""
+    width = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _searches(sources.select("origin").distinct(), _edges(links, cost), {}, width, budget)
 
 
 def junctions(links: DataFrame) -> DataFrame:
@@ -104,10 +99,11 @@ def junctions(links: DataFrame) -> DataFrame:
             .union(links.select(F.col("end_node").alias("junction"))).distinct())
 
 
-def free_flow_paths(links: DataFrame) -> DataFrame:
-    """Shortest free-flow time and its hop count between every ordered junction pair."""
+def free_flow_paths(links: DataFrame, budget: float = float("inf")) -> DataFrame:
+    """Shortest free-flow time and its hop count between every ordered junction pair, at
+    least those within ``budget`` seconds."""
     sources = junctions(links).select(F.col("junction").alias("origin"))
-    paths = shortest_paths(links, sources, F.col("length") / F.col("free_flow_speed"))
+    paths = shortest_paths(links, sources, F.col("length") / F.col("free_flow_speed"), budget)
     return (paths.where(F.col("node") != F.col("origin"))
             .select("origin", F.col("node").alias("destination"),
                     F.col("cost").alias("travel_time"), F.col("hops").cast("int").alias("hops")))
@@ -123,15 +119,12 @@ def isochrones(links: DataFrame, paths: DataFrame, budget: float = 300.0) -> Dat
                       "farthest")
 
 
-_HOURLY_PATHS = T.StructType([T.StructField("hour", T.IntegerType())] + _PATHS.fields)
-
-
 def observed_paths(links: DataFrame, visits: DataFrame, trips: DataFrame) -> DataFrame:
     """Per departure hour, shortest travel time between the trips' origins and destinations.
 
     A link costs the mean travel time of its closed visits entered in that hour, or its
     free-flow time when it has none.  Only the (hour, origin) searches that trips need
-    are run; each hour's observed costs are cogrouped with that hour's sources.
+    are run, each on the network with that hour's costs.
     """
     observed = (visits.where(F.col("exit_t").isNotNull())
                 .groupBy(F.floor(F.col("entry_t") / 3600).cast("int").alias("hour"), "link")
@@ -140,21 +133,13 @@ def observed_paths(links: DataFrame, visits: DataFrame, trips: DataFrame) -> Dat
               .select(F.floor(F.col("departure_t") / 3600).cast("int").alias("hour"), "orig", "dest")
               .distinct())
     sources = wanted.select("hour", F.col("orig").alias("origin")).distinct()
-    adjacency = network_broadcast(links, F.col("length") / F.col("free_flow_speed"))
-
-    def search(srcs: pd.DataFrame, costs: pd.DataFrame) -> pd.DataFrame:
-        if srcs.empty:
-            return pd.DataFrame(columns=[f.name for f in _HOURLY_PATHS.fields])
-        hour = int(srcs["hour"].iloc[0])
-        override = dict(zip(costs["link"], costs["cost"])) if not costs.empty else {}
-        adj = adjacency.value
-        out = []
-        for origin in srcs["origin"].unique():
-            for node, (c, h) in dijkstra(adj, origin, override).items():
-                out.append((hour, origin, node, c, h))
-        return pd.DataFrame(out, columns=[f.name for f in _HOURLY_PATHS.fields])
-
-    paths = sources.groupBy("hour").cogroup(observed.groupBy("hour")).applyInPandas(search, _HOURLY_PATHS)
+    # One row: the hours that have searches.
+    hours = sources.agg(F.collect_set("hour").alias("hours"))
+    edges = (_edges(links, F.col("length") / F.col("free_flow_speed")).crossJoin(F.broadcast(hours))
+             .withColumn("hour", F.explode("hours")).drop("hours")
+             .join(observed.withColumnRenamed("cost", "_seen"), ["hour", "link"], "left")
+             .withColumn("cost", F.coalesce("_seen", "cost")).drop("_seen"))
+    paths = _searches(sources, edges, {"hour": "int"}, HOUR_BUCKETS)
     paths = paths.select("hour", F.col("origin").alias("orig"), F.col("node").alias("dest"),
                          F.col("cost").alias("travel_time"))
     return wanted.join(paths, ["hour", "orig", "dest"]).select("hour", "orig", "dest", "travel_time")

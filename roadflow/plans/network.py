@@ -17,7 +17,7 @@ def free_flow_shortest_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def free_flow_isochrones(spark: SparkSession, tables_dir: str, budget: float = 300.0) -> DataFrame:
     links = tables.read_links(spark, tables_dir)
-    return network.isochrones(links, network.free_flow_paths(links), budget)
+    return network.isochrones(links, network.free_flow_paths(links, budget), budget)
 
 
 def observed_shortest_paths(spark: SparkSession, tables_dir: str) -> DataFrame:

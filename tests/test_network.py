@@ -72,3 +72,15 @@ def test_congested_chains_join_links_through_junctions(spark):
            for r in network.congested_chains(speeds, links).collect()}
     assert got == {(5.0, "AB", 2, 200.0), (10.0, "CD", 2, 200.0)}
     assert network.congested_chains(speeds.where(F.col("t") == 99), links).count() == 0
+
+
+def test_observed_paths_use_the_hour_and_fall_back_to_free_flow(spark):
+    # A-B-C takes 20 s at free flow, A-C 30 s. In hour 1 link AB was driven in 25 and 35 s.
+    links = _links(spark, [("A", "B", 100.0, 10.0), ("B", "C", 100.0, 10.0), ("A", "C", 300.0, 10.0)])
+    visits = spark.createDataFrame(
+        [("AB", 3700.0, 3725.0, 25.0), ("AB", 3800.0, 3835.0, 35.0), ("AB", 3900.0, None, None)],
+        "link string, entry_t double, exit_t double, travel_time double")
+    trips = spark.createDataFrame([("A", "C", 10.0), ("A", "C", 3650.0), ("A", "B", 3650.0), ("C", "A", 3650.0)],
+                                  "orig string, dest string, departure_t double")
+    got = {tuple(r) for r in network.observed_paths(links, visits, trips).collect()}
+    assert got == {(0, "A", "C", 20.0), (1, "A", "C", 30.0), (1, "A", "B", 30.0)}
