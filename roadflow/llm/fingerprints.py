@@ -26,7 +26,8 @@ def with_fingerprint(df: DataFrame, text: str, name: str, size: int = SIZE) -> D
     value = F.coalesce(F.col(text), F.lit(""))
     words = F.array_remove(F.split(value, r"[\x20\x09-\x0D]+"), "")
     units = df.withColumn("_words", words).withColumn("_units", F.transform(
-        F.when(F.size("_words") * UNSPACED < F.length(value), F.regexp_extract_all(value, F.lit("(?s).{1,8}"), F.lit(0)))
+        F.when((F.size("_words") > 0) & (F.size("_words") * UNSPACED < F.length(value)),
+                F.regexp_extract_all(value, F.lit("(?s).{1,8}"), F.lit(0)))
         .otherwise(F.col("_words")), lambda w: F.xxhash64(w)))
 
     def unit(i: Column) -> Column:
