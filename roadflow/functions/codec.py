@@ -22,17 +22,23 @@ def parse_message_time(text: Column) -> Column:
     return F.try_to_timestamp(text, F.lit(schemas.MESSAGE_TIME_FORMAT))
 
 
-def decode_struct(text: Column) -> Column:
-    """JSON text parsed into the position wire struct (time still text).
+def decode_list(text: Column) -> Column:
+    """JSON text parsed into a list that holds the position wire struct (time still text).
 
     A field that is absent or of the wrong JSON type is null (a quoted or fractional
     number for an integer field), text that is not a JSON object gives all nulls,
     unknown fields are ignored.  The text is read as the only element of a list, which
-    anything behind the object would spoil.
+    anything behind the object would spoil; take it with :func:`only_element`.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schemas.POSITION_JSON), strict)
-    return F.when(F.size(found) == 1, F.get(found, 0))
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schemas.POSITION_JSON), strict)
+
+
+def only_element(parsed: str) -> Column:
+    """The element of a list column if it has exactly one.
+
+    The list must be a column of its own: used twice as an expression it would be parsed twice."""
+    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
 
 
 def typed_fields(parsed: str) -> list[Column]:
@@ -53,8 +59,8 @@ def decode_messages(messages: DataFrame, *keep: str) -> DataFrame:
     The JSON is parsed once per message into a struct column and then expanded;
     referencing the parser once per field would parse every message nine times.
     """
-    parsed = messages.select(decode_struct(value_text(F.col("value"))).alias("_pos"), *keep)
-    return parsed.select(*typed_fields("_pos"), *keep)
+    parsed = messages.select(decode_list(value_text(F.col("value"))).alias("_parsed"), *keep)
+    return parsed.select(only_element("_parsed").alias("_pos"), *keep).select(*typed_fields("_pos"), *keep)
 
 
 def position_time_text(time: Column) -> Column:
