@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from roadflow.session import work_dir
 
-WHITE_SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50  # texts with fewer words fail the fixed rule
 MAX_REPEAT_PERCENT = 50  # as do those with a larger share of repeated words
@@ -48,45 +47,46 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """Replace the text by counts of its words, lines, symbols and repetitions."""
     value = F.coalesce(F.col(text), F.lit(""))
     others = [c for c in docs.columns if c != text]
-    hashed = docs.select(
+    split = docs.select(
         *others,
         F.length(value).alias("n_chars"),
-        F.length(F.translate(value, WHITE_SPACE, "")).alias("word_chars"),
-        _count_of(value, SYMBOLS).alias("n_symbols"),
-        _count_of(value, "!?").alias("n_marks"),
-        _count_of(value, "0123456789").alias("n_digits"),
-        (F.length(value) - F.length(F.regexp_replace(value, r"\p{Lu}", ""))).alias("n_upper"),
-        F.filter(F.split(value, "\n"), lambda x: F.translate(x, WHITE_SPACE, "") != "").alias("_lines"),
-        F.transform(F.array_remove(F.split(value, r"[\x20\x09-\x0D]+"), ""), lambda w: F.xxhash64(w)).alias("_words"))
+        # What the character counts below look at, usually a small part of the text.
+        F.regexp_replace(value, rf"[^\p{{Lu}}0-9!?{SYMBOLS}]+", "").alias("_marks"),
+        F.filter(F.split(value, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("_lines"),
+        F.array_remove(F.split(value, r"[\x20\x09-\x0D]+"), "").alias("_words"))
     # Each 3-word window becomes one number: its hash above, its place in the low bits.
     n = F.size("_words")
-    place_bits = F.length(F.bin(n))
-    keyed = hashed.select(
-        "*", n.alias("n_words"), place_bits.alias("_bits")).withColumn(
-        "_windows", F.when(F.col("n_words") < 3, F.array().cast("array<bigint>")).otherwise(F.sort_array(F.transform(
-            F.sequence(F.lit(0), F.col("n_words") - 3),
-            lambda i: F.call_function("shiftleft", F.xxhash64(
-                F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2)), F.col("_bits"))
-            .bitwiseOR(i.cast("bigint"))))))
-
-    def hash_at(i: Column) -> Column:
-        return F.call_function("shiftright", F.get("_windows", i), F.col("_bits"))
-
-    repeated = F.filter(F.sequence(F.lit(0), F.size("_windows") - 1), lambda i: (
-        F.coalesce(hash_at(i) == hash_at(i + 1), F.lit(False))
-        | F.coalesce(hash_at(i) == hash_at(i - 1), F.lit(False))))
-    place = F.transform(repeated, lambda i: F.get("_windows", i).bitwiseAND(
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_bits")) - 1))
-    placed = keyed.withColumn(
-        "_starts", F.when(F.size("_windows") > 1, place).otherwise(F.array().cast("array<bigint>")))
+    hashed = split.select("*", n.alias("n_words"), F.length(F.bin(n)).alias("_bits")).withColumn(
+        "_windows", F.when(F.col("n_words") < 4, F.array().cast("array<bigint>")).otherwise(F.sort_array(F.slice(
+            F.transform("_words", lambda w, i: F.call_function(
+                "shiftleft", F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)), F.col("_bits"))
+                .bitwiseOR(i.cast("bigint"))), 1, F.col("n_words") - 2))))
+
+    def like_neighbour(step: int) -> Column:
+        """Windows with the same hash as the one ``step`` places on in sorted order."""
+        return F.filter("_windows", lambda x, i: F.call_function(
+            "shiftrightunsigned", x.bitwiseXOR(F.get("_windows", i + step)), F.col("_bits")) == 0)
+
+    low_bits = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_bits")) - 1
+    found = hashed.withColumn("_found", like_neighbour(1)).withColumn(
+        "_starts", F.when(F.size("_found") > 0, F.transform(
+            F.concat("_found", like_neighbour(-1)), lambda x: x.bitwiseAND(low_bits)))
+        .otherwise(F.array().cast("array<bigint>")))
     covered = F.size(F.array_distinct(F.concat(
         "_starts", F.transform("_starts", lambda p: p + 1), F.transform("_starts", lambda p: p + 2))))
-    counts = ["n_words", "word_chars", "n_symbols", "n_marks", "n_digits", "n_upper", "n_chars"]
-    return placed.select(
-        *others, *(F.col(c).cast("long") for c in counts),
-        F.size("_lines").cast("long").alias("n_lines"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        covered.cast("long").alias("n_repeat_words"))
+    counts = {
+        "n_words": F.col("n_words"),
+        "word_chars": F.length(F.array_join("_words", "")),
+        "n_symbols": _count_of(F.col("_marks"), SYMBOLS),
+        "n_marks": _count_of(F.col("_marks"), "!?"),
+        "n_digits": _count_of(F.col("_marks"), "0123456789"),
+        "n_upper": F.length(F.translate("_marks", f"0123456789!?{SYMBOLS}", "")),
+        "n_chars": F.col("n_chars"),
+        "n_lines": F.size("_lines"),
+        "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
+        "n_repeat_words": covered,
+    }
+    return found.select(*others, *(c.cast("long").alias(name) for name, c in counts.items()))
 
 
 def with_shares(stats: DataFrame) -> DataFrame:
