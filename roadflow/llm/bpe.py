@@ -18,7 +18,9 @@ import os
 import unicodedata
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 CACHED_WORDS = 500_000  # words whose ids a Python worker remembers; then it starts anew
+NO_IDS = np.empty(0, np.int32)
 NO_SPACE, SEPARATORS = regex.compile(r"\S+"), regex.compile("[\x1c-\x1f]")
 
 
@@ -42,6 +45,22 @@ def byte_letters() -> list[str]:
     return [chr(b if b in plain else next(spare)) for b in range(256)]
 
 
+class KnownWords(dict):
+    """Ids of each run of characters without white space, as 32-bit numbers; new ones are encoded
+    when first asked for."""
+
+    def __init__(self, bpe: Bpe):
+        super().__init__()
+        self.bpe = bpe
+
+    def __missing__(self, run: str) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        words = self.bpe.words.findall(run)
+        self[run] = ids = np.array([i for w in words for i in self.bpe.encode_word(w.encode())], np.int32).tobytes()
+        return ids
+
+
 class Bpe:
     """Encoder and decoder for one tokenizer file with word-end tokens."""
 
@@ -63,7 +82,7 @@ class Bpe:
         splits = [p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
         self.words = regex.compile(splits[0])
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.known: dict[str, list[int]] = {}
+        self.known = KnownWords(self)
 
     def sufficient_lookahead(self) -> int:
         """How many bytes behind a token decide whether it is final.
@@ -112,28 +131,21 @@ class Bpe:
         rest = word[start:]
         return out + self._merge([self.inner[b] for b in rest[:-1]] + [self.last[rest[-1]]])
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a text, control tokens in it included."""
-        out: list[int] = []
+        out: list[bytes] = []
         for k, part in enumerate(self.specials.split(text) if "<|" in text else [text]):
             if k % 2:
-                out.append(self.special[part])
+                out.append(np.int32(self.special[part]).tobytes())
                 continue
             if not part.isascii():
                 # Capital sigma has one lower-case form here, wherever it stands.
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
             part = part.lower()
-            known = self.known
             # Python also splits at four control characters that are no white space here.
-            for run in NO_SPACE.findall(part) if SEPARATORS.search(part) else part.split():
-                ids = known.get(run)
-                if ids is None:
-                    ids = [i for word in self.words.findall(run) for i in self.encode_word(word.encode())]
-                    if len(known) >= CACHED_WORDS:
-                        known.clear()
-                    known[run] = ids
-                out += ids
-        return out
+            runs = NO_SPACE.findall(part) if SEPARATORS.search(part) else part.split()
+            out.extend(map(self.known.__getitem__, runs))
+        return np.frombuffer(b"".join(out), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The tokens as the vocabulary writes them, joined by spaces."""
@@ -162,7 +174,9 @@ def encode(text: Column, tokenizer_json: str) -> Column:
     @F.arrow_udf(ArrayType(IntegerType(), False))
     def ids(texts: pa.Array) -> pa.Array:
         bpe = _bpe(tokenizer_json)
-        return pa.array((bpe.encode(t.as_py() or "") for t in texts), pa.list_(pa.int32()))
+        found = [bpe.encode(t.as_py() or "") for t in texts]
+        ends = np.cumsum([0, *map(len, found)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([NO_IDS, *found])))
 
     return ids(text)
 
@@ -171,8 +185,11 @@ def decode(ids: Column, tokenizer_json: str) -> Column:
     """The text of a column of token ids, as the vocabulary writes it."""
     @F.arrow_udf(StringType())
     def text(lists: pa.Array) -> pa.Array:
-        bpe = _bpe(tokenizer_json)
-        return pa.array((bpe.decode(x.as_py() or []) for x in lists), pa.string())
+        tokens = _bpe(tokenizer_json).tokens
+        names = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.string())
+        sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        ends = pa.array(np.cumsum([0, *sizes]), pa.int32())
+        return pc.binary_join(pa.ListArray.from_arrays(ends, names.take(lists.flatten())), " ")
 
     return text(ids)
 
