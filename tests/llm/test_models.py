@@ -83,6 +83,29 @@ def test_scores_prefer_what_was_learned(spark, docs, by_id, empty):
     assert scoring.score(empty.select("doc_id", "text"), F.lit(True)).count() == 0
 
 
+def test_word_order_counts(spark):
+    # Made-up texts: a long passage copied from a training text, and its words in another order.
+    learnt = prose(1, 400)
+    copied = learnt.split()[100:300]
+    mixed_up = random.Random(2).sample(copied, len(copied))
+    rows = [(0, learnt), (1, " ".join(copied)), (2, " ".join(mixed_up)), (None, " ".join(copied))]
+    rows += [(k, prose(k, 200)) for k in range(3, 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    held = F.coalesce(F.col("doc_id").isin(1, 2), F.lit(True))
+    found = {r["doc_id"]: r["score"] for r in scoring.score(docs, ~held).collect()}
+    assert len(found) == len(rows)
+    assert found[1] == pytest.approx(found[None])
+    assert found[1] > 0.5 * found[2]
+
+
+def test_long_words_are_learned_to_their_end():
+    r = random.Random(3)
+    stem = "".join(r.choice("abcdefgh") for _ in range(300)).encode()
+    words = [stem + b"a" * 50, stem + b"b" * 70]
+    even = scoring.np.full(scoring.CLASSES ** scoring.DEPTH * 256, 0.5, scoring.np.float32)
+    assert scoring.word_bits(words, scoring.np.array([500, 500]), even).max() < 0.05 * 8 * 350
+
+
 def test_archives_come_back_whole(spark, scratch):
     # Made-up pages: equal payloads, a short one, null fields, a payload that looks like a record.
     big = "<p>page</p>" * 30
