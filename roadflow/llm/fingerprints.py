@@ -2,8 +2,9 @@
 
 A k-mer of three words is an anchor if its smallest word (by hash) stands first or last.
 That depends on nothing but the k-mer, so an unchanged passage keeps its anchors wherever it
-moves.  A fingerprint is the smallest anchor hashes of the whole text; the share of common
-ones among the smallest of two texts estimates how much of their anchors they share.
+moves.  All anchors are kept with their places, so a passage that two texts share is found in
+both however long they are, and likeness is the exact share of common anchors.  A fingerprint is
+a short name for a text: its smallest anchor hashes.
 
 Null counts as empty.  Empty texts have an empty fingerprint, and two of these are alike (1).
 Texts of one or two words are a single anchor.  Texts with hardly any white space are cut
@@ -22,7 +23,8 @@ UNSPACED = 40  # mean characters a word from which a text counts as unspaced
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str, size: int = SIZE) -> DataFrame:
-    """Add the fingerprint of ``text`` as a sorted array of at most ``size`` numbers."""
+    """Add all anchors of ``text`` in their order (``name`` + "_anchors"), the number of the word
+    where each begins ("_at") and the fingerprint, a sorted array of at most ``size`` numbers."""
     value = F.coalesce(F.col(text), F.lit(""))
     words = F.array_remove(F.split(value, r"[\x20\x09-\x0D]+"), "")
     units = df.withColumn("_words", words).withColumn("_units", F.transform(
@@ -36,13 +38,15 @@ def with_fingerprint(df: DataFrame, text: str, name: str, size: int = SIZE) -> D
     def short(value: Column) -> Column:
         return F.shiftrightunsigned(value, 32)
 
+    at, anchors = f"{name}_at", f"{name}_anchors"
     closed = F.filter(F.sequence(F.lit(0), F.size("_units") - 3),
                       lambda i: F.least(unit(i), unit(i + 2)) <= unit(i + 1))
-    anchors = (F.when(F.size("_units") > 2, F.transform(
-        closed, lambda i: short(F.xxhash64(unit(i), unit(i + 1), unit(i + 2)))))
-        .when(F.size("_units") > 0, F.array(short(F.xxhash64("_units"))))
-        .otherwise(F.array().cast("array<bigint>")))
-    return (units.withColumn(name, F.slice(F.sort_array(F.array_distinct(anchors)), 1, size))
+    placed = units.withColumn(at, F.when(F.size("_units") > 2, closed).when(F.size("_units") > 0, F.array(F.lit(0)))
+                              .otherwise(F.array().cast("array<int>")))
+    found = placed.withColumn(anchors, F.when(F.size("_units") > 2, F.transform(
+        at, lambda i: F.xxhash64(unit(i), unit(i + 1), unit(i + 2))))
+        .otherwise(F.transform(at, lambda i: F.xxhash64("_units"))))
+    return (found.withColumn(name, F.slice(F.sort_array(F.array_distinct(F.transform(anchors, short))), 1, size))
             .drop("_words", "_units"))
 
 
@@ -51,11 +55,10 @@ def as_text(fingerprint: Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda a: F.lpad(F.lower(F.hex(a)), 8, "0")), "")
 
 
-def likeness(a: Column, b: Column, size: int = SIZE) -> Column:
-    """Share of common anchors among the smallest of two fingerprints, from 0 to 1."""
-    smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, size)
-    common = F.size(F.array_intersect(F.array_intersect(a, b), smallest))
-    return F.when(F.size(smallest) == 0, 1.0).otherwise(F.try_divide(common, F.size(smallest)))
+def likeness(a: Column, b: Column) -> Column:
+    """Share of common anchors among all of two texts, from 0 to 1."""
+    every = F.size(F.array_union(a, b))
+    return F.when(every == 0, 1.0).otherwise(F.try_divide(F.size(F.array_intersect(a, b)), every))
 
 
 def successors(ids: DataFrame, key: str) -> DataFrame:
@@ -76,7 +79,7 @@ def edit_robustness(spark: SparkSession, tables_dir: str) -> DataFrame:
     lengths = docs.select("doc_id", F.floor(F.length("text") / 4).cast("int").alias("edited_chars"))
     wanted = order.join(lengths, "doc_id").withColumnRenamed("doc_id", "editor_id")
     pieces = (known.join(wanted, known["doc_id"] == wanted["next_id"])
-              .select("editor_id", F.col("own").alias("next"), "edited_chars",
+              .select("editor_id", F.col("own_anchors").alias("next"), "edited_chars",
                       F.substring("text", F.lit(1), F.col("edited_chars")).alias("piece")))
     edited = known.join(pieces, known["doc_id"] == pieces["editor_id"]).withColumn(
         "edited_text", F.concat(F.substring("text", F.lit(1), F.length("text") - F.col("edited_chars")), "piece"))
@@ -84,5 +87,5 @@ def edit_robustness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.select(
         "doc_id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
         as_text(F.col("own")).alias("fingerprint"), as_text(F.col("edited")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("edited")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next")).alias("near_next"))
+        likeness(F.col("own_anchors"), F.col("edited_anchors")).alias("near_edited"),
+        likeness(F.col("own_anchors"), F.col("next")).alias("near_next"))

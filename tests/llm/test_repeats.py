@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from roadflow.llm import chunks, fingerprints, jaccard, suffixes
 from roadflow.llm.spans import without_spans
 
+from .conftest import prose
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -118,6 +120,16 @@ def test_fingerprints_follow_the_text(docs, by_id):
     assert pair.select(fingerprints.likeness(F.col("a"), F.col("b"))).first()[0] > 0.9
 
 
+def test_a_passage_shared_by_long_texts_is_found_in_place(spark):
+    passage = prose(90, 60)
+    rows = [(prose(91, 3000) + " " + passage, passage + " " + prose(92, 8000))]
+    df = spark.createDataFrame(rows, "x string, y string")
+    r = fingerprints.with_fingerprint(fingerprints.with_fingerprint(df, "x", "a"), "y", "b").first()
+    x, y = dict(zip(r["a_anchors"], r["a_at"])), dict(zip(r["b_anchors"], r["b_at"]))
+    moved = [x[h] - y[h] for h in x.keys() & y.keys()]
+    assert moved.count(3000) > 20
+
+
 def test_edits_use_the_next_document(spark, docs, by_id, scratch):
     import hashlib
     docs.write.parquet(f"{scratch}/documents.parquet")
