@@ -7,8 +7,9 @@ both however long they are, and likeness is the exact share of common anchors.
 a short name for a text: its smallest anchor hashes.
 
 Null counts as empty.  Empty texts have an empty fingerprint, and two of these are alike (1).
-Texts of one or two words are a single anchor.  Texts with hardly any white space are cut
-into runs of eight characters instead of words.
+Texts of one or two words are a single anchor.  Very long words, such as whole sentences in
+scripts without spaces, are cut between pairs of characters that their hash picks, so they
+are cut alike wherever they stand.
 """
 
 from __future__ import annotations
@@ -19,7 +20,15 @@ from pyspark.sql import functions as F
 from roadflow.functions.ordering import range_ordered, with_global_index
 
 SIZE = 64  # anchors kept in a fingerprint
-UNSPACED = 40  # mean characters a word from which a text counts as unspaced
+LONGEST = 40  # characters of a word that stays whole
+PIECE = 8  # mean characters of the pieces of a longer one
+
+
+def _spaced(word: Column) -> Column:
+    """A long word with spaces where the hash of the two characters around the place says so."""
+    pairs = F.zip_with(F.split(word, ""), F.split(F.substring(word, 2, 2**31 - 1), ""), lambda a, b: F.when(
+        F.pmod(F.xxhash64(a, b), F.lit(PIECE)) == 0, F.concat(a, F.lit(" "))).otherwise(a))
+    return F.array_join(pairs, "")
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str, size: int = SIZE) -> DataFrame:
@@ -27,10 +36,9 @@ def with_fingerprint(df: DataFrame, text: str, name: str, size: int = SIZE) -> D
     where each begins ("_at") and the fingerprint, a sorted array of at most ``size`` numbers."""
     value = F.coalesce(F.col(text), F.lit(""))
     words = F.array_remove(F.split(value, r"[\x20\x09-\x0D]+"), "")
-    units = df.withColumn("_words", words).withColumn("_units", F.transform(
-        F.when((F.size("_words") > 0) & (F.size("_words") * UNSPACED < F.length(value)),
-                F.regexp_extract_all(value, F.lit("(?s).{1,8}"), F.lit(0)))
-        .otherwise(F.col("_words")), lambda w: F.xxhash64(w)))
+    parts = F.when(F.exists("_words", lambda w: F.length(w) > LONGEST), F.array_remove(F.split(F.array_join(F.transform(
+        "_words", lambda w: F.when(F.length(w) > LONGEST, _spaced(w)).otherwise(w)), " "), " "), "")).otherwise(F.col("_words"))
+    units = df.withColumn("_words", words).withColumn("_units", F.transform(parts, lambda w: F.xxhash64(w)))
 
     def unit(i: Column) -> Column:
         return F.get("_units", i)

@@ -130,6 +130,17 @@ def test_a_passage_shared_by_long_texts_is_found_in_place(spark):
     assert moved.count(3000) > 20
 
 
+def test_texts_without_spaces_keep_their_anchors(spark):
+    # A made-up text in Chinese characters, with another end and with one more character in front.
+    r = random.Random(5)
+    text = "".join(chr(0x4E00 + r.randrange(3000)) for _ in range(4000))
+    df = spark.createDataFrame([(text, text[:3000] + prose(6, 200)[:1000], "x" + text)], "a string, b string, c string")
+    for name in "abc":
+        df = fingerprints.with_fingerprint(df, name, f"_{name}")
+    ended, moved = df.select(*(fingerprints.likeness(F.col("_a_anchors"), F.col(f"_{c}_anchors")) for c in "bc")).first()
+    assert ended > 0.4 and moved > 0.95
+
+
 def test_edits_use_the_next_document(spark, docs, by_id, scratch):
     import hashlib
     docs.write.parquet(f"{scratch}/documents.parquet")
