@@ -69,31 +69,38 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(every == 0, 1.0).otherwise(F.try_divide(F.size(F.array_intersect(a, b)), every))
 
 
-def successors(ids: DataFrame, key: str) -> DataFrame:
-    """Each key with the next larger one as ``next_id``; the last is followed by the first."""
-    placed = with_global_index(range_ordered(ids.select(key), [key])).select(key, "row_index").checkpoint()
+def successors(rows: DataFrame, order: list[str], key: list[str]) -> DataFrame:
+    """``order`` and the unique ``key`` of each row, with the key of the next one by ``order``
+    (``next_`` + name); the last is followed by the first."""
+    placed = with_global_index(range_ordered(rows.select(*order, *key), order + key)).select(
+        *order, *key, "row_index").checkpoint()
     n = placed.count()
-    following = placed.select(F.col(key).alias("next_id"), F.pmod(F.col("row_index") - 1, F.lit(max(n, 1))).alias("row_index"))
+    following = placed.select(*(F.col(k).alias(f"next_{k}") for k in key),
+                              F.pmod(F.col("row_index") - 1, F.lit(max(n, 1))).alias("row_index"))
     return placed.join(following, "row_index").drop("row_index")
 
 
 def edit_robustness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint every document before and after its last quarter is overwritten with the
     start of the next document, and compare it with both."""
+    # Ids can be null or repeated; a row's place in its file can't.
+    place = ["file", "line"]
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    known = with_fingerprint(docs, "text", "own").withColumn("n_chars", F.length("text").cast("long"))
-    order = successors(docs, "doc_id")
-    lengths = docs.select("doc_id", F.floor(F.length("text") / 4).cast("int").alias("edited_chars"))
-    wanted = order.join(lengths, "doc_id").withColumnRenamed("doc_id", "editor_id")
-    pieces = (known.join(wanted, known["doc_id"] == wanted["next_id"])
-              .select("editor_id", F.col("own_anchors").alias("next"), "edited_chars",
-                      F.substring("text", F.lit(1), F.col("edited_chars")).alias("piece")))
-    edited = known.join(pieces, known["doc_id"] == pieces["editor_id"]).withColumn(
-        "edited_text", F.concat(F.substring("text", F.lit(1), F.length("text") - F.col("edited_chars")), "piece"))
-    both = with_fingerprint(edited, "edited_text", "edited")
+        "doc_id", F.coalesce("text", F.lit("")).alias("text"),
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("line"))
+    order = successors(docs, ["doc_id"], place)
+    texts = docs.drop("doc_id")  # both joins below read the same shuffled texts
+    following = (order.withColumnsRenamed({"file": "own_file", "line": "own_line", "next_file": "file", "next_line": "line"})
+                 .join(texts, place).select("doc_id", F.col("own_file").alias("file"), F.col("own_line").alias("line"),
+                                            F.col("text").alias("next_text")))
+    n_edited = F.floor(F.length("text") / 4).cast("int")
+    both = texts.join(following, place).drop(*place).withColumn("n_chars", F.length("text").cast("long")).withColumn(
+        "edited_text", F.concat(F.substring("text", F.lit(1), F.length("text") - n_edited),
+                                F.substring("next_text", F.lit(1), n_edited)))
+    for text, name in (("text", "own"), ("next_text", "next"), ("edited_text", "edited")):
+        both = with_fingerprint(both, text, name)
     return both.select(
         "doc_id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
         as_text(F.col("own")).alias("fingerprint"), as_text(F.col("edited")).alias("edited_fingerprint"),
         likeness(F.col("own_anchors"), F.col("edited_anchors")).alias("near_edited"),
-        likeness(F.col("own_anchors"), F.col("next")).alias("near_next"))
+        likeness(F.col("own_anchors"), F.col("next_anchors")).alias("near_next"))

@@ -158,3 +158,11 @@ def test_shingles_of_slices(texts):
     whole = pa.array(texts, pa.string())
     for a, b in zip(jaccard.shingle_sets(whole.slice(5), 3), list(jaccard.shingle_sets(whole, 3))[5:]):
         assert a.tolist() == b.tolist()
+
+
+def test_rows_without_or_with_equal_ids_have_a_successor(spark, scratch):
+    rows = [(None, prose(1, 40)), (None, prose(2, 40)), (5, prose(3, 40)), (5, prose(4, 40)), (9, prose(5, 40))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = fingerprints.edit_robustness(spark, scratch).collect()
+    assert sorted(r["doc_id"] or 0 for r in got) == [0, 0, 5, 5, 9]
+    assert all(0.3 < r["near_edited"] < 1 for r in got)
