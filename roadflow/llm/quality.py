@@ -26,7 +26,6 @@ MAX_REPEAT_PERCENT = 50  # as do those with a larger share of repeated words
 BINS = 24  # candidate thresholds per statistic
 MIN_PRECISION = 0.97  # a rule must be right on this share of the rows it rejects
 MAX_CONDITIONS = 4
-MAX_RULES = 12
 
 SHARES = {
     "symbol_share": ("n_symbols", "n_chars"),
@@ -175,7 +174,7 @@ def learn_rules(rows: DataFrame, features: list[str], bad: str) -> DecisionList:
         return found
 
     left, usable = rows, list(features)
-    while usable and len(learned.rules) < MAX_RULES:
+    while usable:
         rule: list[Condition] = []
         while len(rule) < MAX_CONDITIONS:
             part = left.where(grow & _all(rule))
@@ -191,10 +190,10 @@ def learn_rules(rows: DataFrame, features: list[str], bad: str) -> DecisionList:
         k = max(range(len(starts)), key=lambda k: (round(worth[k][0], 3), -k))
         _, p, n = worth[k]
         if not p or p < MIN_PRECISION * (p + n):
-            usable.remove(rule[0].feature)  # it misled the rule; try without it
+            usable.remove(rule[0].feature)  # it misled the rule; try without it until the next one is found
             continue
         learned.rules.append(starts[k])
-        left = left.where(~_all(starts[k]))
+        left, usable = left.where(~_all(starts[k])), list(features)
     return learned
 
 

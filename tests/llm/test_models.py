@@ -59,6 +59,19 @@ def test_rules_find_the_threshold_and_spare_the_rest(spark, scratch, empty):
     assert quality.drop_low_quality(empty, labels).count() == 0
 
 
+def test_learning_goes_on_while_rules_are_precise(spark, scratch):
+    names = [f"f{k}" for k in range(14)]
+    rows = [(*(float(i % 15 == k) for k in range(14)), i % 15 < 14) for i in range(3000)]
+    # Statistics that vary, so that both parts of the rows hold each kind.
+    rows = [(*(x + (i // 15) * 1e-6 for x in r[:-1]), r[-1]) for i, r in enumerate(rows)]
+    spark.createDataFrame(rows, [*names, "bad"]).write.parquet(scratch + "/t")
+    table = spark.read.parquet(scratch + "/t")
+    rules = quality.learn_rules(table, names, "bad")
+    assert table.where(F.col("bad") & (rules.column() == 0)).count() == 0
+    spared = table.where(~F.col("bad") & (rules.column() == 0)).count()
+    assert 200 - spared <= (1 - quality.MIN_PRECISION) * 2800
+
+
 def test_chances_of_all_words_stay_below_one():
     words = sorted({w.encode() for w in prose(1, 3000).split()} | {b""})
     n = scoring.np.array([len(w) for w in words])
