@@ -120,6 +120,19 @@ def route_distances_by_length(positions: DataFrame, links: DataFrame, range_star
         (F.col("_sum_len") - (F.col("_end._len") - F.col("_end.position"))).alias("total_distance"))
 
 
+def traffic_answers(positions: DataFrame, stats: DataFrame, range_start, range_end) -> DataFrame:
+    """The least used link, the fastest link and the longest route of a range, ties included,
+    as (question, answer, value)."""
+    def answers(question: str, winners: DataFrame, who: str, value: str) -> DataFrame:
+        return winners.select(F.lit(question).alias("question"), F.col(who).cast("string").alias("answer"),
+                              F.col(value).cast("double").alias("value"))
+
+    return (answers("least_used_link", least_used_links(stats, range_start, range_end), "link", "vehicle_count")
+            .unionByName(answers("fastest_link", fastest_links(stats, range_start, range_end), "link", "avg_speed"))
+            .unionByName(answers("longest_route", longest_routes(positions, range_start, range_end),
+                                 "vehicle_id", "total_distance")))
+
+
 def check_bounds(range_start, range_end) -> None:
     """Validate both bounds eagerly (raises before any data is read)."""
     parse_bound(range_start)
@@ -173,6 +186,13 @@ WITH d AS ({ROUTE_DISTANCES_SQL})
 SELECT vehicle_id, total_distance FROM d WHERE total_distance = (SELECT MAX(total_distance) FROM d)
 """
 
+TRAFFIC_ANSWERS_SQL = f"""
+SELECT 'least_used_link' AS question, link AS answer, CAST(vehicle_count AS DOUBLE) AS value FROM ({LEAST_USED_LINKS_SQL})
+UNION ALL SELECT 'fastest_link', link, avg_speed FROM ({FASTEST_LINKS_SQL})
+UNION ALL SELECT 'longest_route', CAST(vehicle_id AS VARCHAR), total_distance FROM ({LONGEST_ROUTES_SQL})
+WHERE total_distance IS NOT NULL
+"""
+
 ROUTE_DISTANCES_BY_LENGTH_SQL = f"""
 WITH r AS (
   SELECT * FROM stored_positions

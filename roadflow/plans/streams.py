@@ -10,15 +10,13 @@ sink below ``out_dir`` and returns the sink read back.  The operators of
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow import schemas
 from roadflow.functions.ordering import range_ordered, with_global_index
 from roadflow.operators.messages import DECODED_CTE
-from roadflow.session import dimension, ensure_utc, work_dir
+from roadflow.session import dimension, ensure_utc, state_width, work_dir
 from roadflow.sources import keyed, tables
 from roadflow.streaming import consumer, lateness
 from roadflow.streaming.runner import drain, drain_all, topic_stream
@@ -36,33 +34,10 @@ def _positions(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
     return consumer.decoded(_topic(spark, tables_dir), *keep)
 
 
-# Setting for the number of state partitions of a streaming query; one per core if unset.
-STATE_PARTITIONS = "spark.roadflow.statePartitions"
-
-
-@contextmanager
-def _state_width(spark: SparkSession):
-    """Size the state partitions of streaming queries started inside the block.
-
-    A streaming query fixes its shuffle (state) partition count when its checkpoint is
-    first created, so it must suit what the topic may grow to, not what it holds now: it
-    comes from STATE_PARTITIONS or the cluster's cores.  The session's own setting is
-    restored afterwards.
-    """
-    key = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(key)
-    width = int(spark.conf.get(STATE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
-    spark.conf.set(key, str(width))
-    try:
-        yield width
-    finally:
-        spark.conf.set(key, configured)
-
-
 def _run(spark: SparkSession, tables_dir: str, df: DataFrame, job: str, out_dir: str | None,
          mode: str = "append") -> DataFrame:
     out_dir = out_dir or work_dir(spark, job)
-    with _state_width(spark):
+    with state_width(spark):
         drain(df.writeStream.format("parquet").outputMode(mode),
               checkpoint=f"{out_dir}/_checkpoint", path=f"{out_dir}/table")
     return spark.read.schema(df.schema).parquet(f"{out_dir}/table")
@@ -104,7 +79,7 @@ def traffic_stream_consumer(spark: SparkSession, tables_dir: str, out_dir: str |
     if show_batches:
         queries.append((stats.writeStream.format("console").outputMode("append").option("numRows", 20),
                         f"{out_dir}/_checkpoints/console", None))
-    with _state_width(spark):
+    with state_width(spark):
         drain_all(spark, queries)
     return _store(spark, stats, f"{out_dir}/link_stats")
 
@@ -117,7 +92,7 @@ def stream_raw_sink(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or work_dir(spark, "raw-sink")
     positions = _positions(spark, tables_dir)
-    with _state_width(spark):
+    with state_width(spark):
         drain(_by_date(positions).writeStream.format("parquet").outputMode("append").partitionBy("event_date"),
               checkpoint=f"{out_dir}/_checkpoint", path=f"{out_dir}/table")
     return _store(spark, positions, f"{out_dir}/table")
@@ -184,7 +159,7 @@ def stream_stats_upsert(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """
     out_dir = out_dir or work_dir(spark, "stats-upsert")
     stats = consumer.link_stats(_positions(spark, tables_dir))
-    with _state_width(spark):
+    with state_width(spark):
         drain(stats.writeStream.outputMode("append").foreachBatch(_upsert_sink(f"{out_dir}/table")),
               checkpoint=f"{out_dir}/_checkpoint")
     return latest_per_key(keyed.read_batches(spark, f"{out_dir}/table", schemas.LINK_STATS), ["link", "time"])
@@ -204,7 +179,7 @@ def stream_platoon_state(spark: SparkSession, tables_dir: str, out_dir: str | No
     rows = updates.select("name", F.col("latest.time").alias("time"), F.col("latest.link").alias("link"),
                           F.col("latest.position").alias("position"), F.col("latest.speed").alias("speed"),
                           "messages")
-    with _state_width(spark):
+    with state_width(spark):
         drain(rows.writeStream.outputMode("update").foreachBatch(_upsert_sink(f"{out_dir}/table")),
               checkpoint=f"{out_dir}/_checkpoint")
     return latest_per_key(keyed.read_batches(spark, f"{out_dir}/table", rows.schema), ["name"])
@@ -250,7 +225,7 @@ def stream_restart(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         stats = consumer.link_stats(consumer.decoded(stream))
         drain(stats.writeStream.format("parquet").outputMode("append"), checkpoint=checkpoint, path=stats_sink)
 
-    with _state_width(spark):
+    with state_width(spark):
         run()
     indexed.where(F.col("row_index") >= half).select(*schemas.MESSAGES.fieldNames()) \
         .write.mode("append").parquet(f"{source}/part=2")

@@ -12,9 +12,9 @@ import argparse
 import inspect
 import sys
 
-from roadflow.plans import learn, logs, network, stores, streams, topic
+from roadflow.plans import learn, live, logs, network, stores, streams, topic
 
-_MODULES = (stores, logs, topic, streams, network, learn)
+_MODULES = (stores, logs, topic, streams, live, network, learn)
 
 
 def jobs() -> dict:

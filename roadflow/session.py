@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,3 +80,26 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+# Setting for the number of state partitions of a streaming query; one per core if unset.
+STATE_PARTITIONS = "spark.roadflow.statePartitions"
+
+
+@contextmanager
+def state_width(spark: SparkSession):
+    """Size the state partitions of streaming queries started inside the block.
+
+    A streaming query fixes its shuffle (state) partition count when its checkpoint is
+    first created, so it must suit what the topic may grow to, not what it holds now: it
+    comes from STATE_PARTITIONS or the cluster's cores.  The session's own setting is
+    restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(key)
+    width = int(spark.conf.get(STATE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+    spark.conf.set(key, str(width))
+    try:
+        yield width
+    finally:
+        spark.conf.set(key, configured)

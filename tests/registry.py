@@ -1,7 +1,7 @@
 """Queries that have expected-result SQL: name -> (job, SQL)."""
 
 from roadflow.operators import logstats, messages, quality, rangeq, replay, reports, stores, trips
-from roadflow.plans import logs, streams, topic
+from roadflow.plans import live, logs, streams, topic
 from roadflow.plans import stores as store_jobs
 from roadflow.streaming import consumer, lateness
 
@@ -78,5 +78,8 @@ ORACLES = {
     "stream_platoon_state": (streams.stream_platoon_state, consumer.STREAM_PLATOON_STATE_SQL),
     "stream_late_data": (streams.stream_late_data, lateness.STREAM_LATE_DATA_SQL),
     "stream_restart": (streams.stream_restart, streams.STREAM_RESTART_SQL),
+    "live_traffic_answers": (live.live_traffic_answers, live.LIVE_TRAFFIC_ANSWERS_SQL),
+    "replay_into_live_consumer": (live.replay_into_live_consumer, live.REPLAY_INTO_LIVE_CONSUMER_SQL),
+    "hourly_consumer_runs": (live.hourly_consumer_runs, live.HOURLY_CONSUMER_RUNS_SQL),
     "stream_stats_excluding_late": (streams.stream_stats_excluding_late, lateness.STREAM_STATS_EXCLUDING_LATE_SQL),
 }
