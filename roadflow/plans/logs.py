@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow import schemas
-from roadflow.operators import logstats, quality, replay, reports, trips
+from roadflow.operators import logstats, quality, repair, replay, reports, trips
 from roadflow.session import dimension, work_dir
-from roadflow.sources import csvlog, tables, topic
+from roadflow.sources import bucketed, csvlog, tables, topic
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,6 +94,44 @@ def unknown_link_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unknown_link_names(tables.read_log(spark, tables_dir), _links(spark, tables_dir))
 
 
+def _repaired(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The repaired log and the links it may name."""
+    valid = dimension(repair.valid_links(tables.read_links(spark, tables_dir)))
+    return repair.repair_log(tables.read_log(spark, tables_dir), valid), valid
+
+
+def repair_trajectory_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log with misspelt and missing links and missing platoon sizes repaired."""
+    return _repaired(spark, tables_dir)[0]
+
+
+def daily_log_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                   log_table: str | None = None) -> DataFrame:
+    """Load a day's log into a clean store and return its trips.
+
+    The log is repaired; rows that stay unusable go to ``quarantine``.  The others become the
+    catalog table ``log_table`` (a new name if none is given), bucketed by platoon: visits and
+    trips are built on it without a shuffle, and one platoon's rows are read alone.  ``visits``,
+    ``trips``, ``link_summary`` and ``od_summary`` are stored beside it below ``out_dir``."""
+    out_dir = out_dir or work_dir(spark, "daily-log")
+    repaired, valid = _repaired(spark, tables_dir)
+    checked = repair.with_usable(repaired, valid)
+    # One pass repairs the log; the partition column then keeps its two parts apart.
+    checked.write.partitionBy("usable").parquet(f"{out_dir}/repaired")
+    stored = spark.read.schema(checked.schema).parquet(f"{out_dir}/repaired")
+    stored.where(~F.col("usable")).drop("usable").write.parquet(f"{out_dir}/quarantine")
+    log_table = log_table or "roadflow_" + out_dir.rsplit("/", 1)[-1].replace("-", "_")
+    clean = bucketed.write_bucketed(stored.where("usable").select(*schemas.LOG_COLUMNS), log_table,
+                                    f"{out_dir}/log", "name", "t")
+    links = _links(spark, tables_dir)
+    trips.link_visits(clean).write.parquet(f"{out_dir}/visits")
+    trips.trip_table(clean, links).write.parquet(f"{out_dir}/trips")
+    loaded = spark.read.parquet(f"{out_dir}/trips")
+    reports.link_summary(clean, links).write.parquet(f"{out_dir}/link_summary")
+    reports.od_summary(loaded).write.parquet(f"{out_dir}/od_summary")
+    return loaded
+
+
 def link_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.link_visits(_clean(spark, tables_dir))
 

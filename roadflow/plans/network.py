@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow import schemas
-from roadflow.operators import network, trips
+from roadflow.operators import closures, network, trips
 from roadflow.session import dimension
 from roadflow.sources import tables
 
@@ -32,6 +32,13 @@ def route_detour_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.detour_ratios(links, trips.link_visits(clean), trips.trip_table(clean, links))
 
 
+def link_closure_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much longer the day's trips would take at free flow if one link alone were closed."""
+    links = tables.read_links(spark, tables_dir)
+    clean = trips.clean_log(tables.read_log(spark, tables_dir))
+    return closures.closure_impact(links, trips.trip_table(clean, dimension(links)))
+
+
 def congestion_spillback_chains(spark: SparkSession, tables_dir: str, ratio: float = 0.25) -> DataFrame:
     links = dimension(tables.read_links(spark, tables_dir))
     # Partitioned by instant once: de-duplication and the per-(t, link) means share it.

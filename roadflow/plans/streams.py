@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from roadflow import schemas
 from roadflow.functions.ordering import range_ordered, with_global_index
 from roadflow.operators.messages import DECODED_CTE
-from roadflow.session import dimension, ensure_utc, state_width, work_dir
+from roadflow.session import dimension, ensure_utc, state_width, timer_state, work_dir
 from roadflow.sources import keyed, tables
-from roadflow.streaming import consumer, lateness
+from roadflow.streaming import consumer, lateness, travel
 from roadflow.streaming.runner import drain, drain_all, topic_stream
 
 TOPIC_FILE = "position_messages.parquet"
@@ -141,6 +141,12 @@ def stream_link_enrichment(spark: SparkSession, tables_dir: str, out_dir: str |
                 consumer.link_enrichment(_positions(spark, tables_dir), links), "enrichment", out_dir)
 
 
+def stream_link_travel_times(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Live travel times per link and five minutes, from state kept for each platoon."""
+    with timer_state(spark):
+        return _run(spark, tables_dir, travel.link_travel_times(_positions(spark, tables_dir)), "travel-times", out_dir)
+
+
 def stream_arrival_monitor(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     return _run(spark, tables_dir, consumer.arrival_monitor(_topic(spark, tables_dir)), "arrival-monitor", out_dir)
 

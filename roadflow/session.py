@@ -87,6 +87,21 @@ STATE_PARTITIONS = "spark.roadflow.statePartitions"
 
 
 @contextmanager
+def _setting(spark: SparkSession, key: str, value: str):
+    configured = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, configured)
+
+
+def timer_state(spark: SparkSession):
+    """Give streaming queries started inside the block the state store that timers need."""
+    return _setting(spark, "spark.sql.streaming.stateStore.providerClass",
+                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def state_width(spark: SparkSession):
     """Size the state partitions of streaming queries started inside the block.
 
@@ -95,11 +110,5 @@ def state_width(spark: SparkSession):
     comes from STATE_PARTITIONS or the cluster's cores.  The session's own setting is
     restored afterwards.
     """
-    key = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(key)
     width = int(spark.conf.get(STATE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
-    spark.conf.set(key, str(width))
-    try:
-        yield width
-    finally:
-        spark.conf.set(key, configured)
+    return _setting(spark, "spark.sql.shuffle.partitions", str(width))

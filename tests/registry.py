@@ -1,9 +1,9 @@
 """Queries that have expected-result SQL: name -> (job, SQL)."""
 
-from roadflow.operators import logstats, messages, quality, rangeq, replay, reports, stores, trips
+from roadflow.operators import logstats, messages, quality, rangeq, repair, replay, reports, stores, trips
 from roadflow.plans import live, logs, streams, topic
 from roadflow.plans import stores as store_jobs
-from roadflow.streaming import consumer, lateness
+from roadflow.streaming import consumer, lateness, travel
 
 ORACLES = {
     "time_range": (store_jobs.time_range, rangeq.TIME_RANGE_SQL),
@@ -35,6 +35,8 @@ ORACLES = {
     "replay_idle_cutoff": (logs.replay_idle_cutoff, replay.REPLAY_IDLE_CUTOFF_SQL),
     "validate_trajectory_log": (logs.validate_trajectory_log, quality.VALIDATE_TRAJECTORY_LOG_SQL),
     "unknown_link_names": (logs.unknown_link_names, quality.UNKNOWN_LINK_NAMES_SQL),
+    "repair_trajectory_log": (logs.repair_trajectory_log, repair.REPAIR_TRAJECTORY_LOG_SQL),
+    "daily_log_load": (logs.daily_log_load, repair.DAILY_LOG_LOAD_SQL),
     "link_visits": (logs.link_visits, trips.LINK_VISITS_SQL),
     "trip_table": (logs.trip_table, trips.TRIP_TABLE_SQL),
     "network_summary": (logs.network_summary, reports.NETWORK_SUMMARY_SQL),
@@ -78,6 +80,7 @@ ORACLES = {
     "stream_platoon_state": (streams.stream_platoon_state, consumer.STREAM_PLATOON_STATE_SQL),
     "stream_late_data": (streams.stream_late_data, lateness.STREAM_LATE_DATA_SQL),
     "stream_restart": (streams.stream_restart, streams.STREAM_RESTART_SQL),
+    "stream_link_travel_times": (streams.stream_link_travel_times, travel.STREAM_LINK_TRAVEL_TIMES_SQL),
     "live_traffic_answers": (live.live_traffic_answers, live.LIVE_TRAFFIC_ANSWERS_SQL),
     "replay_into_live_consumer": (live.replay_into_live_consumer, live.REPLAY_INTO_LIVE_CONSUMER_SQL),
     "hourly_consumer_runs": (live.hourly_consumer_runs, live.HOURLY_CONSUMER_RUNS_SQL),
