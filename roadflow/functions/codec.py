@@ -22,23 +22,33 @@ def parse_message_time(text: Column) -> Column:
     return F.try_to_timestamp(text, F.lit(schemas.MESSAGE_TIME_FORMAT))
 
 
+# Stands behind a message's text while it is parsed: only text that is one whole JSON value
+# leaves it in second place.
+END_MARK = -7046029254386353131
+
+
+def marked_list(text: Column) -> Column:
+    """JSON text as the first element of a list that ends with the mark."""
+    return F.concat(F.lit("["), text, F.lit(f',{{"name":{END_MARK}}}]'))
+
+
 def decode_list(text: Column) -> Column:
     """JSON text parsed into a list that holds the position wire struct (time still text).
 
     A field that is absent or of the wrong JSON type is null (a quoted or fractional
     number for an integer field), text that is not a JSON object gives all nulls,
-    unknown fields are ignored.  The text is read as the only element of a list, which
-    anything behind the object would spoil; take it with :func:`only_element`.
+    unknown fields are ignored.  Take the position with :func:`only_element`.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schemas.POSITION_JSON), strict)
+    return F.from_json(marked_list(text), ArrayType(schemas.POSITION_JSON), strict)
 
 
 def only_element(parsed: str) -> Column:
-    """The element of a list column if it has exactly one.
+    """The element in front of the mark, if there is exactly one.
 
     The list must be a column of its own: used twice as an expression it would be parsed twice."""
-    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
+    whole = (F.size(parsed) == 2) & (F.get(parsed, 1)["name"] == END_MARK)
+    return F.when(whole, F.get(parsed, 0))
 
 
 def typed_fields(parsed: str) -> list[Column]:

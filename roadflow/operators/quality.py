@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow import schemas
-from roadflow.functions.codec import decode_list, only_element, parse_message_time, typed_fields, value_text
+from roadflow.functions.codec import (END_MARK, decode_list, marked_list, only_element, parse_message_time, typed_fields,
+                                      value_text)
 
 _INTEGER_FIELDS = ("name", "dn")
 _NUMBER_FIELDS = ("position", "spacing", "speed")
@@ -84,9 +85,9 @@ def split_messages(messages: DataFrame) -> DataFrame:
     keep = ["partition", "offset", "timestamp", "value_text"]
     parsed = messages.select(
         "partition", "offset", "timestamp", text.alias("value_text"),
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_list"), decode_list(text).alias("_parsed"))
-    # Text with anything behind its first value is no JSON.
-    alone = F.variant_get("_list", "$[1]", "variant").isNull()
+        F.try_parse_json(marked_list(text)).alias("_list"), decode_list(text).alias("_parsed"))
+    # Text that is more or less than one value doesn't leave the mark in second place.
+    alone = F.try_variant_get("_list", "$[1].name", "bigint") == END_MARK
     parsed = parsed.withColumn("_pos", only_element("_parsed")).withColumn("_v", F.when(alone, F.variant_get("_list", "$[0]", "variant")))
     typed = parsed.select(*keep, "_pos", F.variant_get("_v", "$.time", "string").alias("_time_text"),
                           *variant_types(F.col("_v")))

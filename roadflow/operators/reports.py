@@ -131,7 +131,7 @@ def network_frames(clean: DataFrame, links: DataFrame, every: float = 60.0) -> D
 
     The output is by definition the dense frame x link grid an animation draws.  The
     frame list (one row per distinct frame instant) and the network are both bounded
-    dimensions; the network side is size-checked by the caller before broadcast.
+    dimensions; the caller checks the network's size and marks it for broadcast if it is small.
     """
     frames = clean.where(F.pmod(F.col("t"), F.lit(float(every))) == 0).select("t").distinct()
     w = _w()
@@ -144,7 +144,7 @@ def network_frames(clean: DataFrame, links: DataFrame, every: float = 60.0) -> D
              .agg(F.sum(w).alias("_veh"),
                   F.sum(F.when(v_ok, w * F.col("v"))).alias("_vw"),
                   F.sum(F.when(v_ok, w)).alias("_w")))
-    grid = frames.crossJoin(F.broadcast(links.select("link", "length")))
+    grid = frames.crossJoin(links.select("link", "length"))
     out = grid.join(stats, ["t", "link"], "left")
     vehicles = F.coalesce("_veh", F.lit(0)).cast("bigint")
     return out.select(

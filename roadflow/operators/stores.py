@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadflow import schemas
 from roadflow.functions.extremes import keep_extreme
+from roadflow.session import cut_lineage, dimension
 
 
 def batch_link_stats(positions: DataFrame) -> DataFrame:
@@ -91,7 +92,8 @@ def speed_outliers(stats: DataFrame, k: float = 3.0) -> DataFrame:
     rows = stats.where(F.col("link").isNotNull() & F.col("vspeed").isNotNull())
     per_link = rows.groupBy("link").agg(F.avg("vspeed").alias("link_mean"),
                                         F.stddev_pop("vspeed").alias("link_std"))
-    out = rows.join(per_link, "link")
+    # One link may hold a tenth of all rows: they meet its mean without a shuffle.
+    out = rows.join(dimension(cut_lineage(per_link)), "link")
     return (out.where((F.col("link_std") > 0)
                       & (F.abs(F.col("vspeed") - F.col("link_mean")) > F.lit(k) * F.col("link_std")))
             .select("_id", "link", "time", "vspeed", "link_mean", "link_std"))

@@ -8,6 +8,8 @@ shared checkpoint folder, and return what they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,9 +62,10 @@ def replay_positions(spark: SparkSession, tables_dir: str, start=replay.LOG_STAR
     """Publish the log's on-grid, on-link rows as position messages, tick by tick.
 
     The messages are range-sorted by tick and written to a file-backed topic whose part
-    files follow tick order; the published topic is returned in sending order.
+    files follow tick order; what this replay sent is returned in sending order.  Each replay
+    has a folder of its own in the topic, so it can be sent into one that is in use.
     """
-    out_dir = out_dir or work_dir(spark, "replayed-topic")
+    out_dir = f"{out_dir or work_dir(spark, 'replayed-topic')}/replay={uuid.uuid4().hex}"
     sent = replay.replay(tables.read_log(spark, tables_dir), start, step)
     topic.publish(sent.select(F.lit(None).cast("binary").alias("key"), "value", "tick"), out_dir,
                   extra=("tick",))
