@@ -21,7 +21,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.llm.components import components
@@ -93,39 +93,75 @@ def part_signatures(grams: np.ndarray, similarity: Fraction) -> np.ndarray:
     return np.concatenate(found)
 
 
-def describe(docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
-    """Per document the size of its set, a name for equal sets and the signatures of its parts."""
+def set_name(grams: np.ndarray) -> int:
+    """A number that equal sets share."""
+    return int(mixed(np.add.reduce(mixed(grams + np.uint64(1)), keepdims=True)).view(np.int64)[0])
+
+
+def describe(docs: DataFrame, words: int) -> DataFrame:
+    """Per document the size of its set and a name for equal sets, its class."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, names, parts = [], [], []
-            for grams in shingle_sets(batch.column(1), words):
-                sizes.append(len(grams))
-                names.append(int(mixed(np.add.reduce(mixed(grams + np.uint64(1)), keepdims=True)).view(np.int64)[0]))
-                parts.append(part_signatures(grams, similarity).tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
-                 pa.array(parts, pa.binary())], ["doc_id", "n_shingles", "class", "parts"])
+            found = [(len(grams), set_name(grams)) for grams in shingle_sets(batch.column(1), words)]
+            sizes, names = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64())],
+                                             ["doc_id", "n_shingles", "class"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id bigint, n_shingles bigint, class bigint, parts binary")
-
-
-def _shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (part, class, other). Classes of a batch that share a part are linked at once;
-    only one of them goes on to meet those of other batches."""
-    for batch in batches:
-        own = [np.frombuffer(p, np.int64) for p in batch.column(1).to_pylist()]
-        part = np.concatenate(own) if own else np.empty(0, np.int64)
-        name = np.repeat(batch.column(0).to_numpy(), [len(p) for p in own])
-        order = np.lexsort((name, part))
-        part, name = part[order], name[order]
-        new = np.concatenate([[True], part[1:] != part[:-1]])[:len(part)]
-        leader = name[np.maximum.accumulate(np.where(new, np.arange(len(part)), 0))] if len(part) else name
-        links = np.unique(np.stack([name, leader])[:, ~new & (name != leader)], axis=1)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([part[new], links[0]])), pa.array(np.concatenate([name[new], links[0]])),
-             pa.concat_arrays([pa.nulls(int(new.sum()), pa.int64()), pa.array(links[1], pa.int64())])],
-            ["part", "class", "other"])
+        run, "doc_id bigint, n_shingles bigint, class bigint")
+
+
+def _led(part: np.ndarray, name: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct parts, the smallest class that has each, and links from other classes to it."""
+    order = np.lexsort((name, part))
+    part, name = part[order], name[order]
+    new = np.concatenate([[True], part[1:] != part[:-1]])[:len(part)]
+    leader = name[np.maximum.accumulate(np.where(new, np.arange(len(part)), 0))] if len(part) else name
+    return part[new], name[new], np.unique(np.stack([name, leader])[:, name != leader], axis=1)
+
+
+def _part_messages(words: int, similarity: Fraction, buckets: int):
+    """Per batch and bucket of part names: classes, how many such parts each has, and 40 more
+    bits of each name.  Classes of a batch that share a part are linked at once; only one of
+    them goes on to meet those of other batches."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = {}
+            for grams in shingle_sets(batch.column(0), words):
+                name = set_name(grams)
+                if len(grams) and name not in own:
+                    own[name] = part_signatures(grams, similarity)
+            if not own:
+                continue
+            names = np.repeat(np.array(list(own), np.int64), [len(p) for p in own.values()])
+            part, name, links = _led(np.concatenate(list(own.values())), names)
+            bucket = (part % np.uint64(buckets)).astype(np.int32)
+            order = np.lexsort((name, bucket))
+            part, name = part[order], name[order]
+            ends = np.cumsum(np.bincount(bucket, minlength=buckets))
+            out = []
+            for k, (a, b) in enumerate(zip(np.append(0, ends), ends)):
+                classes, counts = np.unique(name[a:b], return_counts=True)
+                out.append((k, classes.tobytes(), counts.astype(np.uint32).tobytes(),
+                            (part[a:b] >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes(),
+                            links[:, k::buckets].tobytes()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*out), [pa.int32(), *[pa.binary()] * 4])],
+                ["bucket", "classes", "counts", "names", "links"])
+
+    return run
+
+
+def _linked(table: pa.Table) -> pa.Table:
+    """Links between classes that share a part of this bucket, each to the smallest."""
+    classes, counts, names = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in
+                              (("classes", np.int64), ("counts", np.uint32), ("names", np.uint8)))
+    part = np.zeros((len(names) // 5, 8), np.uint8)
+    part[:, :5] = names.reshape(-1, 5)
+    found = [_led(part.view("<u8").ravel(), np.repeat(classes, counts))[2]]
+    found += [np.frombuffer(x, np.int64).reshape(2, -1) for x in table["links"].to_pylist()]
+    both = np.unique(np.concatenate(found, axis=1), axis=1)
+    return pa.table({"class": both[0], "other": both[1]})
 
 
 def similar_sets(index: list[np.ndarray], queries: list[int], similarity: Fraction) -> list[tuple[int, int]]:
@@ -177,13 +213,12 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80,
     through links between documents that are at least ``percent`` similar (Jaccard)."""
     spark, similarity = docs.sparkSession, Fraction(percent, 100)
     place = work_dir(spark, "similar-sets")
-    describe(docs, words, similarity).write.parquet(f"{place}/described")
+    describe(docs, words).write.parquet(f"{place}/described")
     described = spark.read.parquet(f"{place}/described")
-    classes = (described.where("n_shingles > 0").groupBy("class")
-               .agg(F.any_value("parts").alias("parts")))
-    parts = classes.mapInArrow(_shared_parts, "part bigint, class bigint, other bigint")
-    least = F.min("class").over(Window.partitionBy("part"))
-    maybe = parts.select("class", F.coalesce("other", least).alias("other")).where("class != other").distinct()
+    buckets = max(16, 2 * docs.rdd.getNumPartitions())
+    maybe = (docs.select("text").mapInArrow(_part_messages(words, similarity, buckets),
+                                            "bucket int, classes binary, counts binary, names binary, links binary")
+             .groupBy("bucket").applyInArrow(_linked, "class bigint, other bigint").distinct())
     families = components(maybe).withColumnsRenamed({"node": "class", "component": "family"})
     first = described.where("doc_id is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     families.join(first, "class").write.parquet(f"{place}/members")
@@ -209,7 +244,7 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80,
          .groupBy("family", "block").applyInArrow(search, schema).write.mode("append").parquet(f"{place}/links"))
         links = spark.read.parquet(f"{place}/links")
     linked = components(links).select(F.col("node").alias("class"), "component")
-    placed = (described.drop("parts").join(linked, "class", "left")
+    placed = (described.join(linked, "class", "left")
               .withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "class"))))
     smallest = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return placed.join(smallest, "component", "left").select(

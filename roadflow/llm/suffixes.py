@@ -32,6 +32,7 @@ from roadflow.session import work_dir
 LENGTH = 50
 ANCHOR = 16
 SORTED_BYTES = 1 << 18  # text whose suffixes are sorted at once
+SENT_ANCHORS = 1 << 19  # anchors that are held before they are sent on
 _PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -51,34 +52,40 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def _messages(length: int, buckets: int):
-    """Per batch and bucket of anchors: documents, how many anchors each has, and for each
-    anchor 32 more bits of its hash and its run of windows."""
+    """Per bucket of anchors, for some texts at a time: documents, how many anchors each has,
+    and for each anchor 32 more bits of its hash and its run of windows."""
+    def sent(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        docs, first, more, name = map(np.concatenate, zip(*found))
+        bucket = (name % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        docs, first, more, name = (x[order] for x in (docs, first, more, name))
+        ends = np.cumsum(np.bincount(bucket, minlength=buckets))
+        out = []
+        for k, (a, b) in enumerate(zip(np.append(0, ends), ends)):
+            if b > a:
+                owners = np.flatnonzero(np.append(True, docs[a + 1:b] != docs[a:b - 1]))
+                out.append((k, docs[a:b][owners].tobytes(), np.diff(owners, append=b - a).astype(np.uint32).tobytes(),
+                            (name[a:b] >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes(),
+                            first[a:b].tobytes(), more[a:b].tobytes()))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*out), [pa.int32(), *[pa.binary()] * 5])],
+            ["bucket", "ids", "counts", "names", "first", "more"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            found = []
             for row, data, at in blocks(batch.column(1)):
-                for k, (a, b) in enumerate(zip(at, at[1:])):
+                for doc, a, b in zip(ids[row:], at, at[1:]):
                     if b - a >= length:
                         first, last, _, name = anchors(data[a:b], length)
-                        found.append((np.full(len(first), row + k), first, last - first, name))
-            if not found:
-                continue
-            rows, first, more, name = map(np.concatenate, zip(*found))
-            bucket = (name % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            rows, first, more, name = (x[order] for x in (rows, first, more, name))
-            ends = np.cumsum(np.bincount(bucket, minlength=buckets))
-            out = []
-            for k, (a, b) in enumerate(zip(np.append(0, ends), ends)):
-                if b > a:
-                    owners, counts = np.unique(rows[a:b], return_counts=True)
-                    out.append((k, ids[owners].tobytes(), counts.astype(np.uint32).tobytes(),
-                                (name[a:b] >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes(),
-                                first[a:b].astype(np.uint32).tobytes(), more[a:b].astype(np.uint8).tobytes()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*out), [pa.int32(), *[pa.binary()] * 5])],
-                ["bucket", "ids", "counts", "names", "first", "more"])
+                        found.append((np.full(len(first), doc), first.astype(np.uint32), (last - first).astype(np.uint8), name))
+                        held += len(first)
+                if held >= SENT_ANCHORS:
+                    yield sent(found)
+                    found, held = [], 0
+        if found:
+            yield sent(found)
 
     return run
 
@@ -263,10 +270,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Documents without what an earlier one holds as well. Characters that a cut leaves
     incomplete go too, and so do documents of which nothing remains."""
-    cut = without_spans(docs, repeated_spans(docs, length))
+    # Columns travel in a struct, so that none can clash with those of the cut.
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    cut = without_spans(rows, repeated_spans(docs, length))
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(decoded("kept"))
-    return (cut.withColumn("text", text).where("n_removed = 0 or text != ''")
-            .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
+    kept = cut.select("row", text.alias("text"), "n_removed").where("n_removed = 0 or text != ''")
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return kept.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:

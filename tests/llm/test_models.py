@@ -96,6 +96,15 @@ def test_scores_prefer_what_was_learned(spark, docs, by_id, empty):
     assert scoring.score(empty.select("doc_id", "text"), F.lit(True)).count() == 0
 
 
+def test_equal_texts_have_equal_scores(spark):
+    texts = ["the same few words again", "other words here", "the same few words again"]
+    docs = spark.createDataFrame(list(enumerate(texts * 3)), "doc_id long, text string")
+    found = {}
+    for r in scoring.score(docs, F.col("doc_id") != 2).collect():
+        found.setdefault(texts[r["doc_id"] % 3], set()).add(round(r["score"], 9))
+    assert all(len(scores) == 1 for scores in found.values())
+
+
 def test_word_order_counts(spark):
     # Made-up texts: a long passage copied from a training text, and its words in another order.
     learnt = prose(1, 400)

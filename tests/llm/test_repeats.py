@@ -99,6 +99,14 @@ def test_passages_go_and_other_text_stays(docs, by_id, empty):
     assert chunks.repeated_passages(empty).count() == 0
 
 
+def test_columns_of_any_name_stay(docs):
+    names = ("_id", "spans", "kept", "n_removed", "row")
+    more = docs.select("*", *(F.lit(n).alias(n) for n in names))
+    out = suffixes.drop_repeated_strings(more)
+    assert out.columns == more.columns
+    assert {tuple(r) for r in out.select(*names).collect()} == {names}
+
+
 def test_cuts_move_with_an_insertion():
     data = np.random.default_rng(1).integers(97, 123, 5000).astype(np.uint8)
     ends = {len(data) - e for e in chunks.chunk_ends(data)}
