@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadflow import schemas
 from roadflow.functions.codec import result_message
-from roadflow.operators import rangeq, stores
+from roadflow.operators import periods, rangeq, stores
 from roadflow.session import dimension, work_dir
 from roadflow.sources import keyed, tables
 
@@ -62,6 +62,12 @@ def longest_routes(spark: SparkSession, tables_dir: str, range_start=RANGE_START
     return rangeq.longest_routes(tables.read_stored_positions(spark, tables_dir), range_start, range_end)
 
 
+def answers_for_every_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three time-range questions for every period of whole hours of each day, to look up."""
+    return periods.answers_for_periods(tables.read_stored_positions(spark, tables_dir),
+                                       tables.read_stored_link_stats(spark, tables_dir))
+
+
 def route_distances_by_length(spark: SparkSession, tables_dir: str, range_start=RANGE_START,
                               range_end=RANGE_END) -> DataFrame:
     rangeq.check_bounds(range_start, range_end)

@@ -1,6 +1,6 @@
 """Queries that have expected-result SQL: name -> (job, SQL)."""
 
-from roadflow.operators import logstats, messages, quality, rangeq, repair, replay, reports, stores, trips
+from roadflow.operators import logstats, messages, periods, quality, rangeq, repair, replay, reports, stores, trips
 from roadflow.plans import live, logs, streams, topic
 from roadflow.plans import stores as store_jobs
 from roadflow.streaming import consumer, lateness, travel
@@ -13,6 +13,7 @@ ORACLES = {
     "fastest_links": (store_jobs.fastest_links, rangeq.FASTEST_LINKS_SQL),
     "route_distances": (store_jobs.route_distances, rangeq.ROUTE_DISTANCES_SQL),
     "longest_routes": (store_jobs.longest_routes, rangeq.LONGEST_ROUTES_SQL),
+    "answers_for_every_period": (store_jobs.answers_for_every_period, periods.ANSWERS_FOR_EVERY_PERIOD_SQL),
     "route_distances_by_length": (store_jobs.route_distances_by_length, rangeq.ROUTE_DISTANCES_BY_LENGTH_SQL),
     "link_stats": (store_jobs.link_stats, stores.LINK_STATS_SQL),
     "dedupe_stored_positions": (store_jobs.dedupe_stored_positions, stores.DEDUPE_STORED_POSITIONS_SQL),

@@ -24,6 +24,8 @@ def test_job_runs_on_empty_tables(spark, empty_dir, name):
         assert len(rows) == 1 and rows[0]["total_trips"] == 0 and rows[0]["mean_travel_time"] is None
     elif name in ("link_summary", "link_demand"):
         assert len(rows) > 0 and all(r["traffic_volume"] == 0 for r in rows)
+    elif name == "link_closure_impact":
+        assert len(rows) > 0 and all(tuple(r)[1:] == (0, 0, 0.0) for r in rows)
     elif name == "free_flow_shortest_paths" or name == "free_flow_isochrones":
         assert len(rows) > 0
     else:
