@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow import schemas
-from roadflow.operators import logstats, quality, repair, replay, reports, trips
+from roadflow.operators import junctions, logstats, quality, repair, replay, reports, trips
 from roadflow.session import dimension, work_dir
 from roadflow.sources import bucketed, csvlog, tables, topic
 
@@ -196,6 +196,16 @@ def link_queue_lengths(spark: SparkSession, tables_dir: str, stop_speed: float =
     return logstats.link_queue_lengths(_clean(spark, tables_dir), _links(spark, tables_dir), stop_speed)
 
 
+def link_spillback_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Episodes in which a link's queue reached back to the junction before it."""
+    return junctions.spillback_episodes(_clean(spark, tables_dir), _links(spark, tables_dir))
+
+
+def signal_green_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Green times by demand, in place of fixed equal ones, per junction and hour."""
+    return junctions.green_split(link_visits(spark, tables_dir), _links(spark, tables_dir))
+
+
 def link_capacity_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logstats.link_capacity_estimate(link_traffic_state(spark, tables_dir))
 

@@ -1,6 +1,6 @@
 """Queries that have expected-result SQL: name -> (job, SQL)."""
 
-from roadflow.operators import logstats, messages, periods, quality, rangeq, repair, replay, reports, stores, trips
+from roadflow.operators import junctions, logstats, messages, periods, quality, rangeq, repair, replay, reports, stores, trips
 from roadflow.plans import live, logs, streams, topic
 from roadflow.plans import stores as store_jobs
 from roadflow.streaming import consumer, lateness, travel
@@ -53,6 +53,8 @@ ORACLES = {
     "turning_movement_counts": (logs.turning_movement_counts, logstats.TURNING_MOVEMENT_COUNTS_SQL),
     "stalled_platoons": (logs.stalled_platoons, logstats.STALLED_PLATOONS_SQL),
     "link_queue_lengths": (logs.link_queue_lengths, logstats.LINK_QUEUE_LENGTHS_SQL),
+    "link_spillback_duration": (logs.link_spillback_duration, junctions.LINK_SPILLBACK_DURATION_SQL),
+    "signal_green_split": (logs.signal_green_split, junctions.SIGNAL_GREEN_SPLIT_SQL),
     "link_capacity_estimate": (logs.link_capacity_estimate, logstats.LINK_CAPACITY_ESTIMATE_SQL),
     "od_hourly_matrix": (logs.od_hourly_matrix, logstats.OD_HOURLY_MATRIX_SQL),
     "od_route_choice": (logs.od_route_choice, logstats.OD_ROUTE_CHOICE_SQL),
