@@ -59,6 +59,31 @@ def test_similar_sets_share_a_part():
                 assert len(np.intersect1d(*(jaccard.part_signatures(x, similarity) for x in (a, b))))
 
 
+def test_a_common_passage_joins_no_sets():
+    r, similarity = np.random.default_rng(5), Fraction(8, 10)
+    passage = r.integers(0, 1 << 64, 60, np.uint64)
+    common = np.sort(passage)
+    sets = [np.unique(np.concatenate([passage, r.integers(0, 1 << 64, 240, np.uint64)])) for _ in range(300)]
+    parts = np.concatenate([np.unique(jaccard.part_signatures(x, similarity, common)) for x in sets])
+    assert len(np.unique(parts)) > 0.995 * len(parts)
+    bits = [jaccard.parity_bits(x) for x in sets]
+    assert not any(jaccard.may_be_similar(bits[0], b, 600, similarity) for b in bits[1:])
+
+
+def test_similar_sets_stay_candidates():
+    r = np.random.default_rng(4)
+    for similarity in (Fraction(8, 10), Fraction(9, 10)):
+        for _ in range(1000):
+            a = np.unique(r.integers(0, 1 << 64, int(r.integers(1, 200)), np.uint64))
+            gone = int(r.integers(0, len(a) // 4 + 1))
+            b = np.unique(np.concatenate([a[gone:], r.integers(0, 1 << 64, int(r.integers(0, len(a) // 5 + 1)), np.uint64)]))
+            shared = len(np.intersect1d(a, b))
+            if len(b) and shared >= similarity * (len(a) + len(b) - shared):
+                common = np.sort(r.choice(a, int(r.integers(0, len(a) + 1)), replace=False))
+                assert len(np.intersect1d(*(jaccard.part_signatures(x, similarity, common) for x in (a, b))))
+                assert jaccard.may_be_similar(*map(jaccard.parity_bits, (a, b)), len(a) + len(b), similarity)
+
+
 def test_suffix_array_is_in_order():
     r = random.Random(3)
     for _ in range(500):
