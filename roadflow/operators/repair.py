@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadflow import schemas
 from roadflow.operators.trips import TRIPS_CTE
+from roadflow.session import task_count
 
 
 def _loose(link: Column) -> Column:
@@ -34,7 +35,7 @@ def repair_log(log: DataFrame, valid: DataFrame) -> DataFrame:
     on the same one.  A missing size is the platoon's largest known one.
 
     ``valid`` is what :func:`valid_links` returns, size-checked."""
-    rows = log.repartition("name").dropDuplicates()
+    rows = log.repartition(task_count(log), "name").dropDuplicates()
     rows = rows.join(valid, _loose(F.col("link")) == F.col("_loose"), "left")
     spelt = F.when(F.col("_valid").isNull() | F.array_contains("_valid", F.col("link")), F.col("link")) \
         .otherwise(F.array_min("_valid"))
