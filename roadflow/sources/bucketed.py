@@ -7,13 +7,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from roadflow.session import task_count
+
 
 def write_bucketed(rows: DataFrame, table: str, path: str, key: str, *order: str) -> DataFrame:
     """Store rows at ``path`` as the catalog table ``table``, which must be new, and return it.
 
-    There are as many buckets as shuffle partitions, one file each."""
+    The number of buckets, one file each, follows from that of the rows."""
     spark = rows.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = task_count(rows)
     (rows.repartition(buckets, key).write.option("path", path)
      .bucketBy(buckets, key).sortBy(key, *order).saveAsTable(table))
     return spark.table(table)
