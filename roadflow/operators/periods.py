@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roadflow import schemas
 from roadflow.operators.rangeq import TIE_DIGITS
+from roadflow.session import task_count
 
 PERIOD = ["date", "from_hour", "to_hour"]
 
@@ -49,7 +50,7 @@ def _winners(scores: DataFrame, question: str, who: str, value: str, largest: bo
     rank = F.col(value) if digits is None else F.round(value, digits)
     best = shown.groupBy(*PERIOD).agg((F.max if largest else F.min)(rank).alias("_best"))
     start = F.to_timestamp("date")
-    return (shown.join(best, PERIOD).where(rank == F.col("_best"))
+    return (shown.join(F.broadcast(best), PERIOD)  # 300 rows a day.where(rank == F.col("_best"))
             .select(F.timestamp_add("HOUR", F.col("from_hour"), start).alias("range_start"),
                     F.timestamp_add("HOUR", F.col("to_hour"), start).alias("range_end"), F.lit(question).alias("question"),
                     F.col(who).cast("string").alias("answer"), F.col(value).cast("double").alias("value")))
@@ -65,7 +66,8 @@ def answers_for_periods(positions: DataFrame, stats: DataFrame, link_length: flo
                                            F.try_divide(F.sum("speeds"), F.sum("samples")).alias("avg_speed")))
     timed, keys = _by_hour(positions.where("time is not null and name is not null and link is not null"), "name", "link")
     last = F.max(F.when(F.col("position").isNotNull(), F.struct("time", "position"))).alias("last")
-    routes = (_in_periods(timed.groupBy(*keys).agg(last))
+    # One shuffle by name before the hours are repeated for their periods serves all that follows.
+    routes = (_in_periods(timed.groupBy(*keys).agg(last).repartition(task_count(positions), "name"))
               .groupBy(*PERIOD, "name", "link").agg(F.max("last").alias("last"))
               .groupBy(*PERIOD, "name").agg(F.count("*").alias("links"), F.max("last").alias("last"))
               .withColumn("distance", F.col("links") * link_length - (link_length - F.col("last.position"))))

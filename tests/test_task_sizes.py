@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from roadflow import schemas, session
-from roadflow.operators import repair
+from roadflow.operators import periods, repair
 from roadflow.sources import bucketed
 
 
@@ -27,3 +27,11 @@ def test_a_larger_log_is_stored_in_more_buckets(spark, monkeypatch, scratch):
         assert shown["data_type"] == "21"
     finally:
         spark.sql("DROP TABLE log_in_more_buckets")
+
+
+def test_hours_repeated_for_periods_are_not_shuffled(spark):
+    positions = spark.createDataFrame([], schemas.STORED_POSITION)
+    stats = spark.createDataFrame([], schemas.STORED_LINK_STATS)
+    plan = periods.answers_for_periods(positions, stats)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "from_hour" in line]
+    assert not [line for line in shuffles if "name#" in line]
