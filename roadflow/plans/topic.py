@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.codec import decode_messages
 from roadflow.operators import messages, quality
-from roadflow.session import work_dir
+from roadflow.session import unsorted_parts, work_dir
 from roadflow.sources import tables
 
 
@@ -37,7 +37,8 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str, out_dir: str |
     out_dir = out_dir or work_dir(spark, "message-quarantine")
     split = quality.split_messages(tables.read_messages(spark, tables_dir))
     split = split.withColumn("_ok", F.col("reason").isNull())
-    split.write.mode("overwrite").partitionBy("_ok").parquet(out_dir + "/split")
+    with unsorted_parts(spark):
+        split.write.mode("overwrite").partitionBy("_ok").parquet(out_dir + "/split")
     done = spark.read.schema(split.schema).parquet(out_dir + "/split")
     return done.where(~F.col("_ok")).select("partition", "offset", "reason", "value_text")
 

@@ -29,6 +29,17 @@ def test_a_larger_log_is_stored_in_more_buckets(spark, monkeypatch, scratch):
         spark.sql("DROP TABLE log_in_more_buckets")
 
 
+def test_partition_values_need_no_sort(spark, scratch):
+    spark.sql(f"CREATE TABLE split_rows (id BIGINT, ok BOOLEAN) USING parquet PARTITIONED BY (ok) LOCATION '{scratch}/split'")
+    try:
+        insert = "EXPLAIN INSERT INTO split_rows SELECT id, id % 2 = 0 FROM range(10)"
+        assert "Sort" in spark.sql(insert).first()[0]
+        with session.unsorted_parts(spark):
+            assert "Sort" not in spark.sql(insert).first()[0]
+    finally:
+        spark.sql("DROP TABLE split_rows")
+
+
 def test_hours_repeated_for_periods_are_not_shuffled(spark):
     positions = spark.createDataFrame([], schemas.STORED_POSITION)
     stats = spark.createDataFrame([], schemas.STORED_LINK_STATS)
