@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadflow import schemas
 from roadflow.functions.codec import (END_MARK, decode_list, marked_list, only_element, parse_message_time, typed_fields,
                                       value_text)
+from roadflow.session import task_count
 
 _INTEGER_FIELDS = ("name", "dn")
 _NUMBER_FIELDS = ("position", "spacing", "speed")
@@ -96,7 +97,8 @@ def split_messages(messages: DataFrame) -> DataFrame:
 
 def duplicate_messages(messages: DataFrame) -> DataFrame:
     """Payloads held more than once in the same partition, with copies and offset span."""
-    groups = (messages.where(F.col("value").isNotNull())
+    # Hardly any payload repeats, so adding up before the shuffle would only hold them all.
+    groups = (messages.where(F.col("value").isNotNull()).repartition(task_count(messages), "partition", "value")
               .groupBy("partition", "value")
               .agg(F.count(F.lit(1)).alias("copies"),
                    F.min("offset").alias("first_offset"),

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from roadflow import schemas, session
-from roadflow.operators import periods, repair
+from roadflow.operators import periods, quality, repair
 from roadflow.sources import bucketed
 
 
@@ -29,6 +29,13 @@ def test_a_larger_log_is_stored_in_more_buckets(spark, monkeypatch, scratch):
         spark.sql("DROP TABLE log_in_more_buckets")
 
 
+def test_payloads_are_counted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    messages = spark.range(400).select((F.col("id") % 3).alias("partition"), F.col("id").alias("offset"),
+                                       F.col("id").cast("string").cast("binary").alias("value"))
+    assert quality.duplicate_messages(messages).rdd.getNumPartitions() == 41
+
+
 def test_partition_values_need_no_sort(spark, scratch):
     spark.sql(f"CREATE TABLE split_rows (id BIGINT, ok BOOLEAN) USING parquet PARTITIONED BY (ok) LOCATION '{scratch}/split'")
     try:
