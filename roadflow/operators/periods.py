@@ -50,7 +50,8 @@ def _winners(scores: DataFrame, question: str, who: str, value: str, largest: bo
     rank = F.col(value) if digits is None else F.round(value, digits)
     best = shown.groupBy(*PERIOD).agg((F.max if largest else F.min)(rank).alias("_best"))
     start = F.to_timestamp("date")
-    return (shown.join(F.broadcast(best), PERIOD)  # 300 rows a day.where(rank == F.col("_best"))
+    # The best values are 300 rows a day.
+    return (shown.join(F.broadcast(best), PERIOD).where(rank == F.col("_best"))
             .select(F.timestamp_add("HOUR", F.col("from_hour"), start).alias("range_start"),
                     F.timestamp_add("HOUR", F.col("to_hour"), start).alias("range_end"), F.lit(question).alias("question"),
                     F.col(who).cast("string").alias("answer"), F.col(value).cast("double").alias("value")))
