@@ -1,10 +1,11 @@
 """Remove long byte strings that an earlier document holds as well, by suffix arrays.
 
 1. Every window of ``length`` bytes has an anchor, its smallest k-mer by hash, so equal
-   windows have equal anchors.  Stretches without an anchor that another document shares
-   can't repeat and are left out.
-2. What is left is cut into short strings, one around each anchor.  Strings with the same
-   anchor meet in one shard; equal ones count once, with the smallest document.
+   windows have equal anchors.  The windows of one anchor cover a short string.  Only hashes
+   of anchors and strings travel at first.  A string alone with its anchor can't repeat;
+   equal strings count once, with the smallest document, and all others lose theirs.
+2. Different strings with the same anchor can still share windows.  These are cut from the
+   texts, one copy of each, and meet in one shard.
 3. Each shard sorts the suffixes of its strings by the difference-cover algorithm: it sorts
    the triples that start at two of three positions, recurses on their names until these
    are unique, and merges the remaining suffixes.  Neighbours in this order are compared
@@ -21,11 +22,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm.grams import blocks, window_hashes
+from roadflow.llm.grams import blocks, range_hashes, window_hashes
 from roadflow.llm.spans import by_document, decoded, small, without_spans
 from roadflow.session import work_dir
 
@@ -36,8 +36,9 @@ SENT_ANCHORS = 1 << 19  # anchors that are held before they are sent on
 _PLACE = np.uint64((1 << 28) - 1)
 
 
-def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with the same anchor: first and last window, place and hash of it."""
+def anchors(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows with the same anchor in texts that begin, and end, at ``at``: number of
+    the text, first and last window, and the anchor's hash."""
     grams = window_hashes(data, ANCHOR)
     least = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
     span, width = length - ANCHOR + 1, 1
@@ -45,42 +46,59 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
         step = min(width, span - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    place = (least & _PLACE).astype(np.int64)
-    first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))[:len(place)]
-    last = np.append(first[1:], len(place)) - 1 if len(place) else first
-    return first, last, place[first], grams[place[first]]
+    text = np.repeat(np.arange(len(at) - 1), np.diff(at))[:len(least)]
+    inside = np.flatnonzero(np.arange(len(least)) + length <= at[text + 1])
+    place = (least[inside] & _PLACE).astype(np.int64)
+    new = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]])[:len(place)])
+    first, last = inside[new], inside[np.append(new[1:], len(place)) - 1] if len(new) else inside[new]
+    return text[first], first, last, grams[place[new]]
+
+
+def _bytes(numbers: np.ndarray, n: int) -> bytes:
+    """The highest ``n`` bytes of each number."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - n:].tobytes()
+
+
+def _numbers(data: np.ndarray, n: int) -> np.ndarray:
+    out = np.zeros((len(data) // n, 8), np.uint8)
+    out[:, :n] = data.reshape(-1, n)
+    return out.view("<u8").ravel()
+
+
+_SENT = {"ids": np.int64, "counts": np.uint32, "names": np.uint8, "strings": np.uint8, "near": np.uint16,
+         "far": np.uint16, "more": np.uint8}
 
 
 def _messages(length: int, buckets: int):
     """Per bucket of anchors, for some texts at a time: documents, how many anchors each has,
-    and for each anchor 32 more bits of its hash and its run of windows."""
+    and for each anchor 40 more bits of its hash, 56 of its string's, and its run of windows,
+    which begins at ``far`` times 2^16 plus ``near``."""
     def sent(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        docs, first, more, name = map(np.concatenate, zip(*found))
+        docs, first, more, name, string = map(np.concatenate, zip(*found))
         bucket = (name % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
-        docs, first, more, name = (x[order] for x in (docs, first, more, name))
+        docs, first, more, name, string = (x[order] for x in (docs, first, more, name, string))
         ends = np.cumsum(np.bincount(bucket, minlength=buckets))
         out = []
         for k, (a, b) in enumerate(zip(np.append(0, ends), ends)):
             if b > a:
                 owners = np.flatnonzero(np.append(True, docs[a + 1:b] != docs[a:b - 1]))
                 out.append((k, docs[a:b][owners].tobytes(), np.diff(owners, append=b - a).astype(np.uint32).tobytes(),
-                            (name[a:b] >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes(),
-                            first[a:b].tobytes(), more[a:b].tobytes()))
+                            _bytes(name[a:b], 5), _bytes(string[a:b], 7), first[a:b].astype(np.uint16).tobytes(),
+                            (first[a:b] >> 16).astype(np.uint16).tobytes(), more[a:b].tobytes()))
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*out), [pa.int32(), *[pa.binary()] * 5])],
-            ["bucket", "ids", "counts", "names", "first", "more"])
+            [pa.array(c, t) for c, t in zip(zip(*out), [pa.int32(), *[pa.binary()] * len(_SENT)])], ["bucket", *_SENT])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for row, data, at in blocks(batch.column(1)):
-                for doc, a, b in zip(ids[row:], at, at[1:]):
-                    if b - a >= length:
-                        first, last, _, name = anchors(data[a:b], length)
-                        found.append((np.full(len(first), doc), first.astype(np.uint32), (last - first).astype(np.uint8), name))
-                        held += len(first)
+                text, first, last, name = anchors(data, at, length)
+                if len(first):
+                    found.append((ids[row + text], first - at[text], (last - first).astype(np.uint8), name,
+                                  range_hashes(data, first, last + length)))
+                    held += len(first)
                 if held >= SENT_ANCHORS:
                     yield sent(found)
                     found, held = [], 0
@@ -91,55 +109,51 @@ def _messages(length: int, buckets: int):
 
 
 def _shared(table: pa.Table) -> pa.Table:
-    """Windows whose anchor occurs in more than one document, as ranges of window starts."""
-    ids, counts, names, first, more = (
-        np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in
-        zip(("ids", "counts", "names", "first", "more"), (np.int64, np.uint32, np.uint8, np.uint32, np.uint8)))
-    key = np.zeros((len(first), 8), np.uint8)
-    key[:, :5] = names.reshape(-1, 5)
-    key, owner = key.view("<u8").ravel(), np.repeat(ids, counts)
-    order = np.argsort(key, kind="stable")
-    new = np.flatnonzero(np.concatenate([[True], np.diff(key[order]) != 0]))
-    own = owner[order]
-    several = np.minimum.reduceat(own, new) != np.maximum.reduceat(own, new)
-    hit = order[np.repeat(several, np.diff(np.append(new, len(own))))]
-    return pa.table({"doc_id": owner[hit], "start": first[hit].astype(np.int64),
-                     "end": first[hit].astype(np.int64) + more[hit] + 1})
+    """Runs of windows, as ranges of their starts, whose string a smaller document holds, and
+    ``unsure`` ones: those of the first document with a string whose anchor has others too."""
+    ids, counts, names, strings, near, far, more = (
+        np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in _SENT.items())
+    name, string, owner = _numbers(names, 5), _numbers(strings, 7), np.repeat(ids, counts)
+    order = np.lexsort((owner, string, name))
+    name, string, own = name[order], string[order], owner[order]
+    new_name = np.concatenate([[True], name[1:] != name[:-1]])
+    new_string = new_name | np.concatenate([[True], string[1:] != string[:-1]])
+    leader = own[np.flatnonzero(new_string)][np.cumsum(new_string) - 1]
+    group = np.flatnonzero(new_name)
+    several = np.minimum.reduceat(leader, group) != np.maximum.reduceat(leader, group)
+    unsure = several[np.cumsum(new_name) - 1] & (own == leader)
+    hit = np.flatnonzero(unsure | (own > leader))
+    row = order[hit]
+    start = near[row].astype(np.int64) + (far[row].astype(np.int64) << 16)
+    return pa.table({"doc_id": own[hit], "start": start, "end": start + more[row] + 1, "unsure": unsure[hit]})
 
 
 def _strings(length: int):
-    """Rows for each anchor of the shared stretches: its hash, the string's hash, document,
-    first window and number of windows. The string itself goes with its first row in a batch."""
+    """The string of each anchor in the given ranges of windows, with the anchor's hash, its
+    document and first window."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: set[int] = set()
-            rows = []
-            # In order of ids, so that the row with the string has the batch's smallest document.
-            for doc, text, spans in zip(*(c.to_pylist() for c in batch.sort_by("doc_id").columns)):
-                data = text.encode()
-                first, last, _, name = anchors(np.frombuffer(data, np.uint8), length)
-                # A stretch begins and ends with whole runs of windows.
-                bounds = np.searchsorted(first, [(s["start"], s["end"]) for s in spans])
-                kept = np.concatenate([np.arange(a, b) for a, b in bounds])
-                for i, j, anchor in zip(first[kept].tolist(), last[kept].tolist(), name[kept].view(np.int64).tolist()):
-                    string = data[i:j + length]
-                    known = hash(string)
-                    rows.append((anchor, string if known not in seen else None, string, doc, i, j - i + 1))
-                    seen.add(known)
-            if rows:
-                anchor, string, whole, doc, start, n = zip(*rows)
+            ids, spans = batch.column(0).to_numpy(), batch.column(2)
+            for row, data, at in blocks(batch.column(1)):
+                text, first, last, name = anchors(data, at, length)
+                own = spans.slice(row, len(at) - 1)
+                base, stop = (np.repeat(x, own.value_lengths().to_numpy()) for x in (at[:-1], at[1:]))
+                # A range begins and ends with whole runs of windows; it can be another text's with the same id.
+                a, b = (np.searchsorted(first, np.minimum(own.flatten().field(k).to_numpy() + base, stop)) for k in (0, 1))
+                inside = np.zeros(len(first) + 1, np.int64)
+                np.add.at(inside, a, 1)
+                np.add.at(inside, b, -1)
+                kept = np.flatnonzero(np.cumsum(inside)[:-1])
+                text, first, last, name = (x[kept] for x in (text, first, last, name))
+                raw = data.tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor, pa.int64()), pa.array(digests(whole)), pa.array(doc, pa.int64()),
-                     pa.array(start, pa.int64()), pa.array(n, pa.int32()), pa.array(string, pa.binary())],
-                    ["anchor", "digest", "doc_id", "start", "n", "string"])
+                    [pa.array(name.view(np.int64)), pa.array(ids[row + text]), pa.array(first - at[text]),
+                     pa.array([raw[i:j] for i, j in zip(first.tolist(), (last + length).tolist())], pa.binary())],
+                    ["anchor", "doc_id", "start", "string"])
 
     return run
 
 
-def digests(strings: tuple[bytes, ...]) -> np.ndarray:
-    return np.array([xxhash.xxh3_64_intdigest(s) for s in strings], np.uint64).view(np.int64)
-
-
 def suffix_array(letters: np.ndarray) -> np.ndarray:
     """Starts of all suffixes of positive whole numbers in their order (difference cover of 3)."""
     n = len(letters)
@@ -200,42 +214,26 @@ def earlier_windows(strings: list[bytes], docs: np.ndarray, length: int) -> np.n
 
 
 def _sort_shard(length: int):
-    """Per distinct string its first document and the windows that a smaller one holds."""
+    """Byte ranges of the windows that a smaller document holds in a string of the same anchor."""
     def run(table: pa.Table) -> pa.Table:
-        table = table.group_by(["anchor", "digest"]).aggregate([("doc_id", "min"), ("string", "min")]).sort_by("anchor")
-        anchor, docs = table["anchor"].to_numpy(), table["doc_id_min"].to_numpy()
-        strings, bits = table["string_min"].to_pylist(), np.zeros(len(anchor), np.int64)
-        new = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
-        # A string that is alone with its anchor has none to be compared with.
-        several = np.flatnonzero(np.repeat(np.diff(np.append(new, len(anchor))) > 1, np.diff(np.append(new, len(anchor)))))
-        filled = np.cumsum([len(strings[i]) for i in several])
+        table = table.sort_by([("anchor", "ascending"), ("doc_id", "ascending")])
+        coded = table["string"].combine_chunks().dictionary_encode()  # a document can repeat a string
+        which, strings = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+        row = np.unique(which, return_index=True)[1]
+        anchor, docs = (table[c].to_numpy()[row] for c in ("anchor", "doc_id"))
+        bits = np.zeros(len(strings), np.int64)
+        filled = np.cumsum([len(s) for s in strings])
         at = 0
-        while at < len(several):
+        while at < len(strings):
             end = int(np.searchsorted(filled, (filled[at - 1] if at else 0) + SORTED_BYTES)) + 1
-            while end < len(several) and anchor[several[end]] == anchor[several[end - 1]]:
+            while end < len(strings) and anchor[end] == anchor[end - 1]:
                 end += 1
-            part = several[at:end]
-            bits[part] = earlier_windows([strings[i] for i in part], docs[part], length)
+            bits[at:end] = earlier_windows(strings[at:end], docs[at:end], length)
             at = end
-        return pa.table({"digest": table["digest"], "first": docs, "bits": bits})
-
-    return run
-
-
-def _removed(length: int):
-    """Byte ranges of the windows to remove, joined where a batch allows."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            doc, start, n, bits = (c.to_numpy() for c in batch.columns)
-            whole = bits < 0
-            docs, starts, ends = [doc[whole]], [start[whole]], [start[whole] + n[whole] - 1 + length]
-            for k in range(int(n.max()) if len(n) else 0):
-                hit = ~whole & ((bits >> k) & 1 == 1)
-                docs.append(doc[hit])
-                starts.append(start[hit] + k)
-                ends.append(start[hit] + k + length)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(x), pa.int64()) for x in (docs, starts, ends)], ["doc_id", "start", "end"])
+        found, starts, owners = bits[which], table["start"].to_numpy(), table["doc_id"].to_numpy()
+        hits = [(np.flatnonzero((found >> k) & 1), k) for k in range(length - ANCHOR + 1)]
+        start = np.concatenate([starts[hit] + k for hit, k in hits])
+        return pa.table({"doc_id": np.concatenate([owners[hit] for hit, _ in hits]), "start": start, "end": start + length})
 
     return run
 
@@ -249,22 +247,17 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     place = work_dir(spark, "suffixes")
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
     buckets = max(16, 2 * texts.rdd.getNumPartitions())
-    shared = (texts.mapInArrow(_messages(length, buckets), "bucket int, ids binary, counts binary, names binary, first binary, more binary")
-              .groupBy("bucket").applyInArrow(_shared, "doc_id bigint, start bigint, end bigint"))
-    stretches = by_document(shared, f"{place}/stretches")
-    (texts.join(small(stretches, "spans"), "doc_id").select("doc_id", "text", "spans")
-     .mapInArrow(_strings(length), "anchor bigint, digest bigint, doc_id bigint, start bigint, n int, string binary")
-     .write.parquet(f"{place}/strings"))
-    strings = spark.read.parquet(f"{place}/strings")
-    firsts = (strings.where("string is not null").withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(4 * buckets)))
-              .select("shard", "anchor", "digest", "doc_id", "string")
-              .groupBy("shard").applyInArrow(_sort_shard(length), "digest bigint, first bigint, bits bigint"))
-    # A later document loses all windows of a string, the first one those found above.
-    hits = (strings.select("digest", "doc_id", "start", "n").join(firsts, "digest")
-            .withColumn("bits", F.when(F.col("doc_id") > F.col("first"), -1).otherwise(F.col("bits"))).where("bits != 0")
-            .select("doc_id", "start", "n", "bits")
-            .mapInArrow(_removed(length), "doc_id bigint, start bigint, end bigint"))
-    return by_document(hits, f"{place}/spans")
+    (texts.mapInArrow(_messages(length, buckets), ", ".join(["bucket int", *(f"{c} binary" for c in _SENT)]))
+     .groupBy("bucket").applyInArrow(_shared, "doc_id bigint, start bigint, end bigint, unsure boolean")
+     .write.parquet(f"{place}/shared"))
+    shared = spark.read.parquet(f"{place}/shared")
+    stretches = by_document(shared.where("unsure"), f"{place}/stretches")
+    compared = (texts.join(small(stretches, "spans"), "doc_id").select("doc_id", "text", "spans")
+                .mapInArrow(_strings(length), "anchor bigint, doc_id bigint, start bigint, string binary")
+                .withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(4 * buckets)))
+                .groupBy("shard").applyInArrow(_sort_shard(length), "doc_id bigint, start bigint, end bigint"))
+    whole = shared.where("not unsure").select("doc_id", "start", (F.col("end") + length - 1).alias("end"))
+    return by_document(whole.union(compared), f"{place}/spans")
 
 
 def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:

@@ -113,6 +113,26 @@ def test_repeated_strings_equal_brute_force(docs, by_id, empty):
     assert suffixes.drop_repeated_strings(empty).count() == 0
 
 
+def test_only_strings_that_differ_around_an_anchor_are_compared():
+    text = prose(9, 400)
+    ids, texts = pa.array([4, 7, 9]), pa.array([text, text, text[:900] + "!" + text[901:]])
+    sent = pa.Table.from_batches(suffixes._messages(50, 1)(iter([pa.record_batch([ids, texts], ["doc_id", "text"])])))
+    runs = suffixes._shared(sent).to_pylist()
+    # Document 7 loses all its windows by hashes alone; only the changed place needs a look.
+    assert {r["doc_id"] for r in runs if r["unsure"]} <= {4, 9}
+    assert all(850 - 50 <= r["start"] <= 950 for r in runs if r["unsure"])
+    assert sum(r["end"] - r["start"] for r in runs if r["doc_id"] == 7) == len(text) - 49
+
+
+def test_texts_that_share_an_id_keep_their_own_bytes(spark):
+    a, b, c = prose(11, 80), prose(12, 400), prose(13, 300)
+    rows = [(1, a + b[:200]), (2, b[:180] + "." + c), (2, a[:120]), (3, c[20:200] + "?" + a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    spans = {r["doc_id"]: r["spans"] for r in suffixes.repeated_spans(docs).collect()}
+    assert [(s["start"], s["end"]) for s in spans[2]] == [(0, 180)]
+    assert [(s["start"], s["end"]) for s in spans[3]] == [(0, 180), (181, 181 + len(a))]
+
+
 def test_passages_go_and_other_text_stays(docs, by_id, empty):
     exact = _without_repeats(by_id, 40)
     cut = without_spans(docs, chunks.repeated_passages(docs)).collect()
