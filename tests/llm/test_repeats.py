@@ -84,6 +84,25 @@ def test_similar_sets_stay_candidates():
                 assert jaccard.may_be_similar(*map(jaccard.parity_bits, (a, b)), len(a) + len(b), similarity)
 
 
+def test_a_group_gives_no_more_links_than_sets():
+    r, similarity = np.random.default_rng(6), Fraction(8, 10)
+    sets = []
+    for size in (60, 70, 140, 300):  # bits of several widths
+        base = r.integers(0, 1 << 64, size, np.uint64)
+        sets += [np.unique(np.concatenate([base[k % 4:], r.integers(0, 1 << 64, k % 3, np.uint64)])) for k in range(40)]
+    links = jaccard.linked_by_bits(np.array([len(x) for x in sets]), [jaccard.parity_bits(x) for x in sets], similarity)
+    assert len(links) < len(sets)
+    group = list(range(len(sets)))
+    for a, b in links:
+        group = [group[a] if g == group[b] else g for g in group]
+    for k in range(0, len(sets), 40):
+        assert len(set(group[k:k + 40])) == 1
+    # A part that all sets share makes a row for each of them, not for each pair.
+    names = np.arange(1, 101)
+    sent = pa.table({"classes": [names.tobytes()], "counts": [np.ones(100, np.uint32).tobytes()], "names": [bytes(500)]})
+    assert jaccard._groups(sent).num_rows == 100
+
+
 def test_suffix_array_is_in_order():
     r = random.Random(3)
     for _ in range(500):
