@@ -55,3 +55,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     _, new = _open(spark, target)
     if system.exists(new) or not system.rename(place, new):
         raise FileExistsError(f"cannot move {source} to {target}")
+
+
+def age_by_name(spark: SparkSession, folder: str) -> None:
+    """Make the data files of a folder differ in age, the first by name being the oldest."""
+    system, place = _open(spark, folder)
+    found = sorted((f for f in system.listStatus(place) if f.getPath().getName()[0] not in "._"),
+                   key=lambda f: f.getPath().getName())
+    newest = max((f.getModificationTime() for f in found), default=0)
+    for k, file in enumerate(found):
+        system.setTimes(file.getPath(), newest + k, -1)

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from roadflow.sources import files
 
 MOST_SEGMENTS = 8
-ROWS_PER_FILE = 10_000_000
+ROWS_PER_FILE = 2_000_000  # a merge sorts the rows of one file in one task
 
 
 @dataclass

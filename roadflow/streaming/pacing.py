@@ -2,17 +2,20 @@
 
 Spark's rate source is the clock: it counts log ticks, so many for each interval, and a
 restart goes on with the next one.  Every micro-batch publishes its ticks as one slice, a
-folder with a single file sorted by tick.  A file stream takes files by age and never reads
-half of one, so it gets the ticks in order, however many files it takes at a time.
+folder that appears whole.  Its files hold one range of ticks after the other, as many as the
+rows need, and are aged in this order.  A file stream takes files by age, so it gets the ticks
+in order, however many files it takes at a time.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow import schemas
+from roadflow import schemas, session
 from roadflow.operators import replay
 from roadflow.sources import files, topic
 from roadflow.streaming.runner import topic_stream
@@ -42,8 +45,13 @@ class Replay:
             target = f"{self.topic}/slice={number:08d}"
             if first is not None and first <= self._last and not files.exists(spark, f"{target}/_SUCCESS"):
                 rows = messages.where(F.col("tick").between(first * step, final * step))
-                topic.publish(rows.repartition(1).sortWithinPartitions("tick")
-                              .select(F.lit(None).cast("binary").alias("key"), "value", "tick"), target, extra=("tick",))
+                draft = f"{folder}/drafts/{uuid.uuid4().hex}"
+                parts = rows.count() // session.TASK_ROWS + 1
+                # A crowded tick can be split over several files.
+                topic.publish(rows.repartitionByRange(parts, "tick", "value").sortWithinPartitions("tick")
+                              .select(F.lit(None).cast("binary").alias("key"), "value", "tick"), draft, extra=("tick",))
+                files.age_by_name(spark, draft)
+                files.move(spark, draft, target)
             self._sent = self._sent if final is None else final
 
         clock = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=pace * interval, numPartitions=1).load()

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from roadflow import schemas
+from roadflow import schemas, session
 from roadflow.operators import rangeq
 from roadflow.sources import files, segments
 from roadflow.streaming import live
@@ -120,3 +120,18 @@ def test_paced_replay_sends_slices_in_tick_order(spark, scratch):
     reader.awaitTermination()
     seconds = [[int(t[-5:-3]) * 60 + int(t[-2:]) for t in batch] for batch in seen if batch]
     assert seconds == [[0, 0, 5], [15, 20, 20], [35], [60]]
+
+
+def test_large_slices_are_sent_in_several_files_in_tick_order(spark, scratch, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    log = spark.createDataFrame([(i, 5, "X", "Y", 5.0 * (i % 12), "A", 1.0, 1.0, 1.0) for i in range(60)], schemas.LOG)
+    sender = Replay(log.repartition(4), scratch, pace=12)
+    live.run_until([sender.query], sender.ended, every=0.1)
+    seen = []
+    reader = (sender.stream(spark, maxFilesPerTrigger="1").writeStream
+              .foreachBatch(lambda batch, _: seen.append([json.loads(r["value"])["time"] for r in batch.collect()]))
+              .option("checkpointLocation", scratch + "/reader").trigger(availableNow=True).start())
+    reader.awaitTermination()
+    seen = [batch for batch in seen if batch]
+    assert len(seen) > 3 and max(map(len, seen)) < 30
+    assert sum(seen, []) == sorted(sum(seen, [])) and len(sum(seen, [])) == 60
