@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.llm.grams import blocks, range_hashes
-from roadflow.llm.spans import by_document, decoded, without_spans
+from roadflow.llm.spans import by_document, without_spans
 from roadflow.session import work_dir
 
 SHORTEST = 16  # bytes of a chunk, except at the end of a text
@@ -74,6 +74,6 @@ def repeated_passages(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the passages that earlier ones hold."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    cut = without_spans(docs, repeated_passages(docs))
-    return cut.select("doc_id", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(decoded("kept")).alias("text"),
-                      "n_bytes", "n_removed", "n_spans")
+    cut = without_spans(docs, repeated_passages(docs), decoded=True)
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept"))
+    return cut.select("doc_id", text.alias("text"), "n_bytes", "n_removed", "n_spans")

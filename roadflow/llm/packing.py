@@ -32,7 +32,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 CAPACITY = 1024
 END_ID = 2
 GROUP_PIECES = 20_000  # pieces packed together
-CACHED_WORDS = 1_200_000  # words whose ids a Python worker remembers; then it starts anew
+CACHED_WORDS = 1_200_000  # words whose ids a task remembers; then it starts anew
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 UNEVEN_SPACE = ["  ", " \n", " \t", " \r", " \v", " \f"]
 RARE_SPACE = re.compile(" [\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
@@ -85,11 +85,11 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text:
     ids themselves (little-endian 32-bit integers).  Only a first piece may be shorter than
     ``capacity`` in a document that is cut."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = _fast_ids(tokenizer_json).encode, np.array([end_id], "<u4").tobytes()
+        known, end = _fast_ids(tokenizer_json), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows, numbers, starts, pieces = [], [], [], []
             for row, value in enumerate(batch.column(1)):
-                ids = encode(value.as_py() or "") + end
+                ids = known.encode(value.as_py() or "") + end
                 n = len(ids) // 4
                 bounds = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
@@ -101,6 +101,7 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text:
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(numbers, pa.int32()),
                  pa.array(starts, pa.int64()), pa.array([len(p) // 4 for p in pieces], pa.int64()),
                  pa.array(pieces, pa.binary())], ["key", "piece", "start", "length", "ids"])
+        known.clear()  # idle workers live on beside those that run the next tasks
 
     kind = docs.schema[key].dataType.simpleString()
     return (docs.select(F.col(key), F.col(text))

@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 SMALL_BYTES = 32 << 20
 SPANS = "array<struct<start:bigint,end:bigint>>"
@@ -45,12 +44,15 @@ def by_document(ranges: DataFrame, target: str, least: int = 1) -> DataFrame:
     return ranges.sparkSession.read.parquet(target)
 
 
-def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+def without_spans(docs: DataFrame, spans: DataFrame, decoded: bool = False) -> DataFrame:
     """Documents without the bytes in ``spans`` (doc_id, spans), a written table.
 
-    Adds ``kept``, the remaining bytes, and the counts ``n_bytes``, ``n_removed`` and
-    ``n_spans`` (ranges that were cut, touching ones counted once)."""
-    @F.arrow_udf("kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
+    Adds ``kept``, the remaining bytes or, ``decoded``, their text without characters that a
+    cut left incomplete. Also adds the counts ``n_bytes``, ``n_removed`` and ``n_spans``
+    (ranges that were cut, touching ones counted once)."""
+    kind, spelled = (pa.string(), "string") if decoded else (pa.binary(), "binary")
+
+    @F.arrow_udf(f"kept {spelled}, n_bytes bigint, n_removed bigint, n_spans bigint")
     def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
         flat, lengths = lists.flatten(), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
         starts, ends = (flat.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
@@ -63,20 +65,17 @@ def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
             for a, b in ranges:
                 parts.append(data[at:a])
                 at = b
-            kept.append(b"".join([*parts, data[at:]]) if ranges else data)
+            left = b"".join([*parts, data[at:]]) if ranges else data
+            kept.append(left.decode(errors="ignore") if decoded else left)
             sizes.append(len(data))
             removed.append(sum(b - a for a, b in ranges))
             counts.append(len(ranges))
         return pa.StructArray.from_arrays(
-            [pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, counts))],
+            [pa.array(kept, kind), *(pa.array(x, pa.int64()) for x in (sizes, removed, counts))],
             ["kept", "n_bytes", "n_removed", "n_spans"])
 
     joined = docs.join(small(spans, "spans").withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left")
-    return (joined.withColumn("_cut", cut("text", F.coalesce("spans", F.array().cast(SPANS))))
+    # Called non-deterministic, so that a filter on its result doesn't cut each text once more.
+    once = cut.asNondeterministic()
+    return (joined.withColumn("_cut", once("text", F.coalesce("spans", F.array().cast(SPANS))))
             .select(*(docs[c] for c in docs.columns), "_cut.*"))
-
-
-@F.arrow_udf(StringType())
-def decoded(values: pa.Array) -> pa.Array:
-    """Text of UTF-8 bytes, without characters that a cut left incomplete."""
-    return pa.array([v.as_py().decode(errors="ignore") for v in values], pa.string())

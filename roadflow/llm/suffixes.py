@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.llm.grams import blocks, range_hashes, window_hashes
-from roadflow.llm.spans import by_document, decoded, small, without_spans
+from roadflow.llm.spans import by_document, small, without_spans
 from roadflow.session import work_dir
 
 LENGTH = 50
@@ -265,8 +265,8 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     incomplete go too, and so do documents of which nothing remains."""
     # Columns travel in a struct, so that none can clash with those of the cut.
     rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
-    cut = without_spans(rows, repeated_spans(docs, length))
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(decoded("kept"))
+    cut = without_spans(rows, repeated_spans(docs, length), decoded=True)
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept"))
     kept = cut.select("row", text.alias("text"), "n_removed").where("n_removed = 0 or text != ''")
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return kept.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

@@ -238,3 +238,8 @@ def test_rows_without_or_with_equal_ids_have_a_successor(spark, scratch):
     got = fingerprints.edit_robustness(spark, scratch).collect()
     assert sorted(r["doc_id"] or 0 for r in got) == [0, 0, 5, 5, 9]
     assert all(0.3 < r["near_edited"] < 1 for r in got)
+
+
+def test_a_filter_on_what_remains_does_not_cut_twice(docs, capsys):
+    suffixes.drop_repeated_strings(docs).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

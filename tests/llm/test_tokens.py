@@ -84,3 +84,14 @@ def test_packs_are_complete_and_close_to_the_least(longest):
         assert sorted(i for b in bins for i in b) == list(range(len(lengths)))
         assert all(sum(lengths[i] for i in b) <= 100 for b in bins)
         assert len(bins) <= 62
+
+
+def test_words_are_forgotten_when_a_task_ends(spark):
+    spec = bpe.read_tokenizer(packing.BYTE_TOKENIZER)
+    packing.cut_pieces(spark.createDataFrame([(1, "some words to remember")], "doc_id long, text string"), spec).collect()
+
+    def remembered(batches):
+        for batch in batches:
+            yield batch.assign(id=len(packing._fast_ids(spec)))
+
+    assert {r["id"] for r in spark.range(20).mapInPandas(remembered, "id long").collect()} == {0}
