@@ -4,8 +4,10 @@
    windows have equal anchors.  The windows of one anchor cover a short string.  Only hashes
    of anchors and strings travel at first.  A string alone with its anchor can't repeat;
    equal strings count once, with the smallest document, and all others lose theirs.
-2. Different strings with the same anchor can still share windows.  These are cut from the
-   texts, one copy of each, and meet in one shard.
+2. Different strings with the same anchor can still share windows, but only if they agree on
+   the bytes around it, as far as half a window reaches beyond it on one side.  Short hashes
+   of these bytes tell.  Such strings are cut from the texts, one copy of each, and meet in
+   one shard.
 3. Each shard sorts the suffixes of its strings by the difference-cover algorithm: it sorts
    the triples that start at two of three positions, recurses on their names until these
    are unique, and merges the remaining suffixes.  Neighbours in this order are compared
@@ -36,9 +38,9 @@ SENT_ANCHORS = 1 << 19  # anchors that are held before they are sent on
 _PLACE = np.uint64((1 << 28) - 1)
 
 
-def anchors(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchors(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of windows with the same anchor in texts that begin, and end, at ``at``: number of
-    the text, first and last window, and the anchor's hash."""
+    the text, first and last window, the anchor's hash and its place."""
     grams = window_hashes(data, ANCHOR)
     least = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
     span, width = length - ANCHOR + 1, 1
@@ -51,7 +53,20 @@ def anchors(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray,
     place = (least[inside] & _PLACE).astype(np.int64)
     new = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]])[:len(place)])
     first, last = inside[new], inside[np.append(new[1:], len(place)) - 1] if len(new) else inside[new]
-    return text[first], first, last, grams[place[new]]
+    return text[first], first, last, grams[place[new]], place[new]
+
+
+def _sides(data: np.ndarray, first: np.ndarray, stop: np.ndarray, place: np.ndarray, length: int) -> list[np.ndarray]:
+    """A byte each for the anchor with what precedes and with what follows it, as far as half a
+    window reaches beyond it; 0 where the string ends before that."""
+    half = (length - ANCHOR + 1) // 2
+    found = []
+    for begin, end in ((place - half, place + ANCHOR), (place, place + ANCHOR + half)):
+        inside = (begin >= first) & (end <= stop)
+        side = np.zeros(len(first), np.uint8)
+        side[inside] = range_hashes(data, begin[inside], end[inside]) % np.uint64(255) + np.uint64(1)
+        found.append(side)
+    return found
 
 
 def _bytes(numbers: np.ndarray, n: int) -> bytes:
@@ -66,18 +81,19 @@ def _numbers(data: np.ndarray, n: int) -> np.ndarray:
 
 
 _SENT = {"ids": np.int64, "counts": np.uint32, "names": np.uint8, "strings": np.uint8, "near": np.uint16,
-         "far": np.uint16, "more": np.uint8}
+         "far": np.uint16, "more": np.uint8, "before": np.uint8, "after": np.uint8}
 
 
 def _messages(length: int, buckets: int):
     """Per bucket of anchors, for some texts at a time: documents, how many anchors each has,
-    and for each anchor 40 more bits of its hash, 56 of its string's, and its run of windows,
-    which begins at ``far`` times 2^16 plus ``near``."""
+    and for each anchor 40 more bits of its hash, 56 of its string's, its run of windows,
+    which begins at ``far`` times 2^16 plus ``near``, and its sides."""
     def sent(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        docs, first, more, name, string = map(np.concatenate, zip(*found))
+        docs, first, more, name, string, before, after = map(np.concatenate, zip(*found))
         bucket = (name % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
-        docs, first, more, name, string = (x[order] for x in (docs, first, more, name, string))
+        docs, first, more, name, string, before, after = (
+            x[order] for x in (docs, first, more, name, string, before, after))
         ends = np.cumsum(np.bincount(bucket, minlength=buckets))
         out = []
         for k, (a, b) in enumerate(zip(np.append(0, ends), ends)):
@@ -85,7 +101,8 @@ def _messages(length: int, buckets: int):
                 owners = np.flatnonzero(np.append(True, docs[a + 1:b] != docs[a:b - 1]))
                 out.append((k, docs[a:b][owners].tobytes(), np.diff(owners, append=b - a).astype(np.uint32).tobytes(),
                             _bytes(name[a:b], 5), _bytes(string[a:b], 7), first[a:b].astype(np.uint16).tobytes(),
-                            (first[a:b] >> 16).astype(np.uint16).tobytes(), more[a:b].tobytes()))
+                            (first[a:b] >> 16).astype(np.uint16).tobytes(), more[a:b].tobytes(),
+                            before[a:b].tobytes(), after[a:b].tobytes()))
         return pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(zip(*out), [pa.int32(), *[pa.binary()] * len(_SENT)])], ["bucket", *_SENT])
 
@@ -94,10 +111,11 @@ def _messages(length: int, buckets: int):
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for row, data, at in blocks(batch.column(1)):
-                text, first, last, name = anchors(data, at, length)
+                text, first, last, name, where = anchors(data, at, length)
                 if len(first):
                     found.append((ids[row + text], first - at[text], (last - first).astype(np.uint8), name,
-                                  range_hashes(data, first, last + length)))
+                                  range_hashes(data, first, last + length),
+                                  *_sides(data, first, last + length, where, length)))
                     held += len(first)
                 if held >= SENT_ANCHORS:
                     yield sent(found)
@@ -110,18 +128,33 @@ def _messages(length: int, buckets: int):
 
 def _shared(table: pa.Table) -> pa.Table:
     """Runs of windows, as ranges of their starts, whose string a smaller document holds, and
-    ``unsure`` ones: those of the first document with a string whose anchor has others too."""
-    ids, counts, names, strings, near, far, more = (
+    ``unsure`` ones: those of the first document with a string that can share windows with others."""
+    ids, counts, names, strings, near, far, more, *sides = (
         np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in _SENT.items())
     name, string, owner = _numbers(names, 5), _numbers(strings, 7), np.repeat(ids, counts)
     order = np.lexsort((owner, string, name))
     name, string, own = name[order], string[order], owner[order]
     new_name = np.concatenate([[True], name[1:] != name[:-1]])
     new_string = new_name | np.concatenate([[True], string[1:] != string[:-1]])
-    leader = own[np.flatnonzero(new_string)][np.cumsum(new_string) - 1]
-    group = np.flatnonzero(new_name)
-    several = np.minimum.reduceat(leader, group) != np.maximum.reduceat(leader, group)
-    unsure = several[np.cumsum(new_name) - 1] & (own == leader)
+    del name, string
+    first = np.flatnonzero(new_string)
+    leader, anchor = own[first], np.flatnonzero(new_name[first])
+    several = np.minimum.reduceat(leader, anchor) != np.maximum.reduceat(leader, anchor)
+    rivals = np.flatnonzero(np.repeat(several, np.diff(anchor, append=len(first))))
+    alike = np.zeros(len(first), bool)  # whether another document's string has the same anchor and side
+    if len(rivals):
+        number = np.cumsum(new_name[first[rivals]])
+        for side in sides:
+            side = side[order[first[rivals]]]
+            key = number * 256 + side
+            by_key = np.argsort(key, kind="stable")
+            group = np.flatnonzero(np.concatenate([[True], np.diff(key[by_key]) > 0]))
+            docs = leader[rivals[by_key]]
+            several = np.minimum.reduceat(docs, group) != np.maximum.reduceat(docs, group)
+            alike[rivals[by_key]] |= np.repeat(several, np.diff(group, append=len(key))) & (side[by_key] > 0)
+    copies = np.diff(first, append=len(own))
+    leader = np.repeat(leader, copies)
+    unsure = np.repeat(alike, copies) & (own == leader)
     hit = np.flatnonzero(unsure | (own > leader))
     row = order[hit]
     start = near[row].astype(np.int64) + (far[row].astype(np.int64) << 16)
@@ -135,7 +168,7 @@ def _strings(length: int):
         for batch in batches:
             ids, spans = batch.column(0).to_numpy(), batch.column(2)
             for row, data, at in blocks(batch.column(1)):
-                text, first, last, name = anchors(data, at, length)
+                text, first, last, name, _ = anchors(data, at, length)
                 own = spans.slice(row, len(at) - 1)
                 base, stop = (np.repeat(x, own.value_lengths().to_numpy()) for x in (at[:-1], at[1:]))
                 # A range begins and ends with whole runs of windows; it can be another text's with the same id.

@@ -143,6 +143,13 @@ def test_only_strings_that_differ_around_an_anchor_are_compared():
     assert sum(r["end"] - r["start"] for r in runs if r["doc_id"] == 7) == len(text) - 49
 
 
+def test_strings_around_a_common_phrase_are_not_compared():
+    texts = [prose(k, 40) + " as far as anyone could tell " + prose(k + 50, 40) for k in range(8)]
+    rows = pa.record_batch([pa.array(range(8)), pa.array(texts)], ["doc_id", "text"])
+    found = suffixes._shared(pa.Table.from_batches(suffixes._messages(50, 1)(iter([rows]))))
+    assert found.num_rows == 0
+
+
 def test_texts_that_share_an_id_keep_their_own_bytes(spark):
     a, b, c = prose(11, 80), prose(12, 400), prose(13, 300)
     rows = [(1, a + b[:200]), (2, b[:180] + "." + c), (2, a[:120]), (3, c[20:200] + "?" + a)]
