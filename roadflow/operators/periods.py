answers_for_every_period: work out a platoon's distance once per start hour

Symptom: The job used 2,572 CPU seconds per GB of input and spilled, far more than its sums need.
Evidence: Two stages, with 57 seconds of task time, repeated each platoon's links for up to 300 periods a day and sorted the copies, once for the best values and once for the winners.
Fix: Count each link where a period first sees it and add up along the day, so only one distance per platoon and period is left; links are no longer repeated.
Effect: at 1 GB of input CPU 1281 -> 285 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 738 -> 201 MB; at 6 GB of input CPU 6390 -> 681 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 738 -> 503 MB; with hot keys, at 1 GB of input CPU 1300 -> 290 s, shuffle 0.14 -> 0.14 GB, spill 0.24 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 30 -> 6 s, peak JVM execution memory of a task 772 -> 201 MB.

@@ -2,12 +2,14 @@
 
 Rows are summed up by hour first; what lies exactly on an hour is kept apart, since a period
 includes both of its ends.  Each of a day's 300 periods then adds up its own hours, so no
-period reads the stores again.
+period reads the stores again.  There are far more platoons than links, and most are on the
+road for a short time only.  Their distances are worked out once for all periods that begin at
+the same hour and see the same of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadflow import schemas
@@ -44,6 +46,31 @@ def _in_periods(cells: DataFrame) -> DataFrame:
             .join(F.broadcast(_hours_of_periods(cells.sparkSession)), ["hour", "at_end"]))
 
 
+def _distances(cells: DataFrame, link_length: float) -> DataFrame:
+    """Distance of each platoon in every period that sees it."""
+    # A day has 49 steps: hour h itself is 2h, what follows it 2h + 1, and the next midnight 48.
+    own = F.struct("date", (2 * F.col("hour") + F.when(F.col("on_hour"), 0).otherwise(1)).alias("step"))
+    day_before = F.struct(F.date_sub("date", 1).alias("date"), F.lit(48).alias("step"))
+    midnight = F.col("on_hour") & (F.col("hour") == 0)
+    placed = (cells.withColumn("_at", F.explode(F.when(midnight, F.array(own, day_before)).otherwise(F.array(own))))
+              .select("name", "link", "last", "_at.*"))
+    # A link counts where a period sees it first: it is new to those that begin after its step before.
+    on_link = Window.partitionBy("name", "date", "link").orderBy("step")
+    steps = (placed.withColumn("before", F.lag("step", 1, -1).over(on_link))
+             .groupBy("name", "date", "step", "before").agg(F.count("*").alias("links"), F.max("last").alias("last")))
+    new = F.when(F.col("before") < 2 * F.col("from_hour"), F.col("links")).otherwise(0)
+    so_far = Window.partitionBy("name", "date", "from_hour").orderBy("step")
+    return (steps.withColumn("from_hour", F.explode(F.expr("sequence(0, least(23, int(step div 2)))")))
+            .groupBy("name", "date", "from_hour", "step").agg(F.sum(new).alias("links"), F.max("last").alias("last"))
+            .select("name", "date", "from_hour", F.sum("links").over(so_far).alias("links"),
+                    F.max("last").over(so_far).alias("last"),
+                    F.greatest(F.col("from_hour") + 1, F.ceil(F.col("step") / 2).cast("int")).alias("first"),
+                    (F.ceil(F.lead("step", 1, 49).over(so_far) / 2).cast("int") - 1).alias("until"))
+            # The distance stays the same until the platoon is seen again.
+            .where("first <= until").withColumn("to_hour", F.explode(F.sequence("first", "until")))
+            .withColumn("distance", F.col("links") * link_length - (link_length - F.col("last.position"))))
+
+
 def _winners(scores: DataFrame, question: str, who: str, value: str, largest: bool, digits: int | None = None) -> DataFrame:
     """Per period, every row with the extreme value."""
     shown = scores.where(F.col(value).isNotNull())
@@ -67,11 +94,8 @@ def answers_for_periods(positions: DataFrame, stats: DataFrame, link_length: flo
                                            F.try_divide(F.sum("speeds"), F.sum("samples")).alias("avg_speed")))
     timed, keys = _by_hour(positions.where("time is not null and name is not null and link is not null"), "name", "link")
     last = F.max(F.when(F.col("position").isNotNull(), F.struct("time", "position"))).alias("last")
-    # One shuffle by name before the hours are repeated for their periods serves all that follows.
-    routes = (_in_periods(timed.groupBy(*keys).agg(last).repartition(task_count(positions), "name"))
-              .groupBy(*PERIOD, "name", "link").agg(F.max("last").alias("last"))
-              .groupBy(*PERIOD, "name").agg(F.count("*").alias("links"), F.max("last").alias("last"))
-              .withColumn("distance", F.col("links") * link_length - (link_length - F.col("last.position"))))
+    # One shuffle by name serves all that follows.
+    routes = _distances(timed.groupBy(*keys).agg(last).repartition(task_count(positions), "name"), link_length)
     return (_winners(links, "least_used_link", "link", "vehicle_count", largest=False)
             .unionByName(_winners(links, "fastest_link", "link", "avg_speed", True, TIE_DIGITS))
             .unionByName(_winners(routes, "longest_route", "name", "distance", True)))

@@ -53,3 +53,11 @@ def test_hours_repeated_for_periods_are_not_shuffled(spark):
     plan = periods.answers_for_periods(positions, stats)._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "from_hour" in line]
     assert not [line for line in shuffles if "name#" in line]
+
+
+def test_a_platoons_links_are_not_repeated_for_periods(spark):
+    positions = spark.createDataFrame([], schemas.STORED_POSITION)
+    stats = spark.createDataFrame([], schemas.STORED_LINK_STATS)
+    plan = periods.answers_for_periods(positions, stats)._jdf.queryExecution().executedPlan().toString().splitlines()
+    repeated = [plan[i + 1] for i, line in enumerate(plan) if "Join" in line and "at_end#" in line]
+    assert repeated and not [line for line in repeated if "name#" in line]
