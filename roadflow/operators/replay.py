replay_into_live_consumer: cut the replay into slices once, when it is sorted

Symptom: The job read 14.68 million rows to send and consume a log of 1.8 million.
Evidence: Each slice was counted, sampled, shuffled and written again from the sorted messages, which had just been written; the first sort also encoded every message twice, once to find its ranges.
Fix: Write the sorted log straight into a folder for each slice and move it into the topic when the clock reaches it; encode messages after the sort. Files in a slice still have a bounded number of rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1164 -> 872 s, shuffle 1.69 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 1.85 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 5022 -> 2974 s, shuffle 9.70 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 25.24 -> 11.13 GB, longest task 53 -> 30 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 1184 -> 991 s, shuffle 1.66 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 1.82 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -67,13 +67,22 @@ def encode_messages(log: DataFrame, start: datetime = LOG_START) -> DataFrame:
     return pos.select(F.lit(None).cast("binary").alias("key"), position_json().alias("value"))
 
 
-def replay(log: DataFrame, start: datetime = LOG_START, step: float = schemas.STEP_SECONDS) -> DataFrame:
-    """Messages in sending order: on-grid, non-sentinel rows, ordered by tick."""
+def replay(log: DataFrame, start: datetime = LOG_START, step: float = schemas.STEP_SECONDS,
+           slice_ticks: int | None = None) -> DataFrame:
+    """Messages in sending order: on-grid, non-sentinel rows, ordered by tick.
+
+    ``slice_ticks`` adds the column ``slice``: so many ticks belong to one, named by the
+    number of the first."""
     rows = log.where(on_grid(F.col("t"), step) & not_sentinel(F.col("link")))
     sent = rows.select(F.col("t").alias("tick"), *position_columns(start))
-    # Order within a tick is free; sorting by the message too lets the range partitioner
-    # split a crowded tick over several tasks.
-    return sent.select("tick", position_json().alias("value")).orderBy("tick", "value")
+    slices = []
+    if slice_ticks is not None:
+        number = F.round(F.col("tick") / step).cast("long")
+        sent, slices = sent.withColumn("slice", number - number % slice_ticks), ["slice"]
+    # Order within a tick is free; sorting by the platoon too lets the range partitioner
+    # split a crowded tick over several tasks.  It looks at all rows before it deals them, so
+    # messages are encoded afterwards.
+    return sent.orderBy(*slices, "tick", "name", "position").select("tick", position_json().alias("value"), *slices)
 
 
 def idle_cutoff(log: DataFrame, step: float = schemas.STEP_SECONDS, max_idle: int = 5) -> DataFrame:

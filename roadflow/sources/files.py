@@ -57,11 +57,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"cannot move {source} to {target}")
 
 
-def age_by_name(spark: SparkSession, folder: str) -> None:
-    """Make the data files of a folder differ in age, the first by name being the oldest."""
+def age_by_name(spark: SparkSession, folder: str, since: int) -> int:
+    """Date the data files of a folder in the order of their names, a millisecond apart, from
+    ``since`` on, and return the time after the last."""
     system, place = _open(spark, folder)
     found = sorted((f for f in system.listStatus(place) if f.getPath().getName()[0] not in "._"),
                    key=lambda f: f.getPath().getName())
-    newest = max((f.getModificationTime() for f in found), default=0)
     for k, file in enumerate(found):
-        system.setTimes(file.getPath(), newest + k, -1)
+        system.setTimes(file.getPath(), since + k, -1)
+    return since + len(found)

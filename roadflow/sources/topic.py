@@ -12,20 +12,21 @@ from pyspark.sql import types as T
 
 
 def publish(messages: DataFrame, target: str, *, fmt: str = "parquet", options: dict | None = None,
-            extra: tuple[str, ...] = ()) -> None:
+            extra: tuple[str, ...] = (), folders: str | None = None) -> None:
     """Write (key, value) messages to a topic in one batch.
 
     Keys and values are sent as bytes.  ``extra`` columns (for example the replay tick)
-    are kept in a file-backed topic and dropped for a broker.
+    are kept in a file-backed topic and dropped for a broker.  Such a topic can have a folder
+    for each value of the column ``folders``.
     """
     out = messages.select(F.col("key").cast("binary").alias("key"),
                           F.col("value").cast("binary").alias("value"),
-                          *([] if fmt == "kafka" else list(extra)))
+                          *([] if fmt == "kafka" else [*extra, *([folders] if folders else [])]))
     writer = out.write.format(fmt).options(**(options or {}))
     if fmt == "kafka":
         writer.save()
     else:
-        writer.mode("append").save(target)
+        writer.mode("append").save(target, partitionBy=folders)
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

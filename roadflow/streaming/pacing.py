@@ -1,14 +1,16 @@
 """Replay of the trajectory log into a position topic at a set pace.
 
-Spark's rate source is the clock: it counts log ticks, so many for each interval, and a
-restart goes on with the next one.  Every micro-batch publishes its ticks as one slice, a
-folder that appears whole.  Its files hold one range of ticks after the other, as many as the
-rows need, and are aged in this order.  A file stream takes files by age, so it gets the ticks
-in order, however many files it takes at a time.
+The log is sorted and encoded once, into slices of as many ticks as are sent at a time.  Each
+is a folder with files of bounded size, one range of ticks after the other.  Spark's rate
+source is the clock: it counts log ticks, so many for each interval, and a restart goes on with
+the next one.  When it reaches the first tick of a slice, this moves into the topic and appears
+there whole.  Its files are dated in their order.  A file stream takes files by age, so it gets
+the ticks in order, however many files it takes at a time.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,28 +33,29 @@ class Replay:
         spark = log.sparkSession
         self.topic = f"{folder}/topic"
         files.make_folder(spark, self.topic)
-        # Sorted by tick, so that a slice reads only its own row groups.
-        ordered = f"{folder}/messages"
-        if not files.exists(spark, f"{ordered}/_SUCCESS"):
-            replay.replay(log, start, step).write.mode("overwrite").parquet(ordered)
-        messages = spark.read.schema("tick double, value string").parquet(ordered)
-        last = messages.agg(F.max("tick")).first()[0]
-        self._last = -1 if last is None else int(last // step)
+        slices = f"{folder}/slices"
+        if not files.exists(spark, slices):
+            draft = f"{folder}/drafts/{uuid.uuid4().hex}"
+            messages = replay.replay(log, start, step, pace * interval)
+            topic.publish(messages.withColumn("key", F.lit(None)), draft, extra=("tick",), folders="slice",
+                          options={"maxRecordsPerFile": session.TASK_ROWS})
+            files.move(spark, draft, slices)
+        waiting = sorted(int(name[6:]) for name in files.names(spark, slices) if name.startswith("slice="))
+        self._last = max(waiting, default=-1)
         self._sent = -1
+        self._dated = 0
 
         def publish(ticks: DataFrame, number: int) -> None:
             first, final = ticks.agg(F.min("value"), F.max("value")).first()
-            target = f"{self.topic}/slice={number:08d}"
-            if first is not None and first <= self._last and not files.exists(spark, f"{target}/_SUCCESS"):
-                rows = messages.where(F.col("tick").between(first * step, final * step))
-                draft = f"{folder}/drafts/{uuid.uuid4().hex}"
-                parts = rows.count() // session.TASK_ROWS + 1
-                # A crowded tick can be split over several files.
-                topic.publish(rows.repartitionByRange(parts, "tick", "value").sortWithinPartitions("tick")
-                              .select(F.lit(None).cast("binary").alias("key"), "value", "tick"), draft, extra=("tick",))
-                files.age_by_name(spark, draft)
-                files.move(spark, draft, target)
-            self._sent = self._sent if final is None else final
+            if final is None:
+                return
+            # A batch that is repeated after a crash finds only what it hasn't sent yet.
+            for name in (f"slice={tick}" for tick in waiting if first <= tick <= final):
+                if files.exists(spark, f"{slices}/{name}"):
+                    now = max(self._dated, int(time.time() * 1000))
+                    self._dated = files.age_by_name(spark, f"{slices}/{name}", now)
+                    files.move(spark, f"{slices}/{name}", f"{self.topic}/{name}")
+            self._sent = final
 
         clock = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=pace * interval, numPartitions=1).load()
         self.query: StreamingQuery = (

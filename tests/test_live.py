@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadflow import schemas, session
 from roadflow.operators import rangeq
 from roadflow.sources import files, segments
-from roadflow.streaming import live
+from roadflow.streaming import live, pacing
 from roadflow.streaming.pacing import Replay
 from roadflow.streaming.runner import topic_stream
 
@@ -135,3 +135,40 @@ def test_large_slices_are_sent_in_several_files_in_tick_order(spark, scratch, mo
     seen = [batch for batch in seen if batch]
     assert len(seen) > 3 and max(map(len, seen)) < 30
     assert sum(seen, []) == sorted(sum(seen, [])) and len(sum(seen, [])) == 60
+
+
+def _sent(spark, sender, scratch):
+    """The topic's message times, one file after the other."""
+    seen = []
+    reader = (sender.stream(spark, maxFilesPerTrigger="1").writeStream
+              .foreachBatch(lambda batch, _: seen.extend(json.loads(r["value"])["time"] for r in batch.collect()))
+              .option("checkpointLocation", scratch + "/reader").trigger(availableNow=True).start())
+    reader.awaitTermination()
+    return seen
+
+
+def test_replay_writes_each_message_once(spark, scratch, monkeypatch):
+    written, publish = [], pacing.topic.publish
+    monkeypatch.setattr(pacing.topic, "publish", lambda *args, **more: written.append(publish(*args, **more)))
+    log = spark.createDataFrame([(i, 5, "X", "Y", 5.0 * i, "A", 1.0, 1.0, 1.0) for i in range(9)], schemas.LOG)
+    sender = Replay(log, scratch, pace=3)
+    live.run_until([sender.query], sender.ended, every=0.1)
+    assert len(written) == 1 and len(_sent(spark, sender, scratch)) == 9
+
+
+def test_replay_goes_on_at_another_pace(spark, scratch):
+    rows = [(i or None, 5, "X", "Y", 5.0 * (i // 2), None, None, 1.0, 1.0) for i in range(80)]
+    log = spark.createDataFrame(rows, schemas.LOG).repartition(4)
+    sender = Replay(log, scratch, pace=4)
+    live.run_until([sender.query], lambda: sender._sent >= 0, every=0.05)
+    assert not sender.ended()
+    sender = Replay(log, scratch, pace=7)
+    live.run_until([sender.query], sender.ended, every=0.1)
+    sent = _sent(spark, sender, scratch)
+    assert len(sent) == 80 and sent == sorted(sent)
+
+
+def test_replay_of_an_empty_log_ends(spark, scratch):
+    sender = Replay(spark.createDataFrame([], schemas.LOG), scratch, pace=4)
+    live.run_until([sender.query], sender.ended, every=0.1)
+    assert not _sent(spark, sender, scratch)
