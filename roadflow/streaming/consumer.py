replay_into_live_consumer: parse each message once for the statistics

Symptom: The statistics of the live consumer took longer to decode a batch than the raw table, although they need fewer fields.
Evidence: The plan filtered rows without a time before decoding them, so that the filter parsed the JSON of each message by itself, three times, before it was parsed once more for its fields.
Fix: Set the watermark first and filter behind it. The filter then stays behind the decoding. All streaming statistics per link use this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1164 -> 872 s, shuffle 1.69 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 1.85 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 5022 -> 2974 s, shuffle 9.70 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 25.24 -> 11.13 GB, longest task 53 -> 30 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 1184 -> 991 s, shuffle 1.66 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 1.82 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -26,10 +26,12 @@ def link_stats(positions: DataFrame, delay: str = schemas.WATERMARK_DELAY) -> Da
     """Watermarked count of named rows and mean speed per link and exact instant.
 
     In append mode each group is emitted once, when the watermark passes its time.
-    Rows without a time are dropped first: their group could never be closed.
+    Rows without a time are dropped first: their group could never be closed.  The filter stands
+    behind the watermark, since it would move before the decoding otherwise and parse each
+    message for itself.
     """
-    return (positions.where(F.col("time").isNotNull())
-            .withWatermark("time", delay)
+    return (positions.withWatermark("time", delay)
+            .where(F.col("time").isNotNull())
             .groupBy("link", "time")
             .agg(F.count("name").alias("vcount"), F.avg("speed").alias("vspeed")))
 

@@ -172,3 +172,14 @@ def test_replay_of_an_empty_log_ends(spark, scratch):
     sender = Replay(spark.createDataFrame([], schemas.LOG), scratch, pace=4)
     live.run_until([sender.query], sender.ended, every=0.1)
     assert not _sent(spark, sender, scratch)
+
+
+def test_messages_without_a_time_leave_the_statistics_alone(spark, scratch):
+    topic, store = scratch + "/topic", scratch + "/store"
+    made_up = [None, "no message", '{"name": 1, "link": "A", "speed": 9.0}', '{"name": 1, "link": "A", "time": "31/02/2026 07:00:00"}']
+    spark.createDataFrame([(m and m.encode(),) for m in made_up], "value binary").write.parquet(topic)
+    _send(spark, topic, [(1, "A", 0, 10.0), (1, "A", 60, 10.0)])
+    queries = live.start(spark, topic_stream(spark, topic), store)
+    live.run_until(queries, live.all_read(queries))
+    assert _stats(spark, store) == [("A", 0, 1, 10.0)]
+    assert segments.read(spark, f"{store}/{live.RAW}").count() == 6

@@ -37,3 +37,10 @@ def test_decoding_parses_each_message_once(spark, data_root):
     from roadflow.plans import topic
     plan = _plan(topic.decode_positions(spark, f"{data_root}/sf0.001"))
     assert plan.count("from_json(") == 1
+
+
+def test_statistics_of_a_stream_parse_each_message_once(spark, data_root, capsys):
+    from roadflow.streaming import consumer, runner
+    messages = runner.topic_stream(spark, f"{data_root}/sf0.001", file_name="position_messages.parquet")
+    consumer.link_stats(consumer.decoded(messages)).explain()
+    assert capsys.readouterr().out.count("from_json(") == 1
